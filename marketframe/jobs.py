@@ -12,16 +12,20 @@ directly (see ``marketframe.plans.warehouse.current_tables``).
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe import session
+from marketframe.operators import feed_history, quality
 from marketframe.operators.bars import extract_raw_bars as _extract, trading_day
 from marketframe.operators.indicators import compute_features as _features
-from marketframe.plans import reports
+from marketframe.plans import dashboard, refresh, reports, upsert
 from marketframe.plans import warehouse as wh
-from marketframe.sources.tables import load_source
+from marketframe.sources.tables import load_source, table_path
+from marketframe.streaming import feed_stream
 
 
 @dataclass
@@ -145,3 +149,203 @@ def preview_features(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_return_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return reports.approx_return_quantiles(Pipeline(spark, source).prices())
+
+
+def dashboard_job(fn):
+    def job(spark: SparkSession, source: str) -> DataFrame:
+        return fn(*Pipeline(spark, source).tables())
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def portfolio_kpis(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard.portfolio_kpis(Pipeline(spark, source).prices())
+
+
+def ticker_kpis(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard.ticker_kpis(Pipeline(spark, source).prices())
+
+
+def ticker_trends(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard.ticker_trends(Pipeline(spark, source).prices())
+
+
+def return_histogram(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard.return_histogram(Pipeline(spark, source).prices())
+
+
+market_leaders = dashboard_job(dashboard.market_leaders)
+ticker_scorecard = dashboard_job(dashboard.ticker_scorecard)
+country_scorecard = dashboard_job(dashboard.country_scorecard)
+
+
+# --- quality checks ------------------------------------------------------------
+
+def input_check(spark: SparkSession, source: str) -> DataFrame:
+    """Required columns and rows of the landed feed, as landed (no schema)."""
+    return quality.input_check(spark, spark.read.parquet(table_path(source, "price_feed")))
+
+
+def invalid_closes(spark: SparkSession, source: str) -> DataFrame:
+    return quality.invalid_closes(Pipeline(spark, source).bars())
+
+
+def null_profile(spark: SparkSession, source: str) -> DataFrame:
+    return quality.null_profile(Pipeline(spark, source).bars())
+
+
+def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
+    return quality.duplicate_keys(Pipeline(spark, source).feed)
+
+
+def thin_series(spark: SparkSession, source: str) -> DataFrame:
+    return quality.thin_series(Pipeline(spark, source).features())
+
+
+def unknown_tickers(spark: SparkSession, source: str) -> DataFrame:
+    p = Pipeline(spark, source)
+    return quality.unknown_tickers(p.bars(), p.instruments)
+
+
+def company_name_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    p = Pipeline(spark, source)
+    return quality.company_name_mismatches(p.bars(), p.instruments)
+
+
+def ticker_coverage(spark: SparkSession, source: str) -> DataFrame:
+    return quality.ticker_coverage(Pipeline(spark, source).bars())
+
+
+def dataset_summary(spark: SparkSession, source: str) -> DataFrame:
+    return quality.dataset_summary(Pipeline(spark, source).bars())
+
+
+def stale_tickers(spark: SparkSession, source: str) -> DataFrame:
+    return quality.stale_tickers(Pipeline(spark, source).bars())
+
+
+def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
+    """The seven load checks over the candidate fact and dimension rows."""
+    return wh.constraint_violations(*Pipeline(spark, source).tables())
+
+
+# --- feed history and audit -------------------------------------------------------
+
+def late_arrivals(spark: SparkSession, source: str) -> DataFrame:
+    return feed_history.late_arrivals(Pipeline(spark, source).feed)
+
+
+def price_revisions(spark: SparkSession, source: str) -> DataFrame:
+    return feed_history.price_revisions(Pipeline(spark, source).feed)
+
+
+def fetch_failures(spark: SparkSession, source: str) -> DataFrame:
+    return feed_history.fetch_failures(load_source(spark, source, "fetch_errors"),
+                                       Pipeline(spark, source).feed)
+
+
+def ingest_summary(spark: SparkSession, source: str) -> DataFrame:
+    p = Pipeline(spark, source)
+    return feed_history.ingest_summary(p.feed, p.instruments)
+
+
+def catch_up_runs(spark: SparkSession, source: str) -> DataFrame:
+    return feed_history.catch_up_runs(Pipeline(spark, source).feed,
+                                      load_source(spark, source, "load_audit"))
+
+
+def run_health(spark: SparkSession, source: str) -> DataFrame:
+    return feed_history.run_health(load_source(spark, source, "load_audit"))
+
+
+def latest_good_load(spark: SparkSession, source: str) -> DataFrame:
+    return feed_history.latest_good_load(load_source(spark, source, "load_audit"))
+
+
+# --- warehouse refresh -----------------------------------------------------------
+
+def next_run_id(audit: DataFrame) -> int:
+    """The run id after the newest one in the audit history."""
+    top = audit.agg(F.max("run_id")).first()[0]
+    return 1 if top is None else int(top) + 1
+
+
+def _storage(spark: SparkSession, source: str, job: str) -> str:
+    """A job's own storage folder for this source, keyed by the feed's file
+    fingerprint so changed input never reuses stale state."""
+    key = source
+    feed = table_path(source, "price_feed")
+    if os.path.exists(feed):
+        st = os.stat(feed)
+        key = f"{source}|{st.st_size}|{st.st_mtime_ns}"
+    return f"{session.storage_root(spark)}/{session.source_key(key)}/{job}"
+
+
+def _refreshed(spark: SparkSession, source: str, job: str) -> refresh.RefreshResult:
+    p = Pipeline(spark, source)
+    run_id = next_run_id(load_source(spark, source, "load_audit"))
+    return refresh.run_daily_refresh(spark, p.feed, p.instruments, _storage(spark, source, job),
+                                     run_id, p.defaults.run_ts, p.defaults.as_of)
+
+
+def _loaded(spark: SparkSession, source: str, job: str) -> refresh.RefreshResult:
+    result = _refreshed(spark, source, job)
+    if result.status != "SUCCESS":
+        raise RuntimeError(result.audit.first()["notes"])
+    return result
+
+
+def run_daily_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """One refresh attempt; the audit row it appended."""
+    return _refreshed(spark, source, "run_daily_refresh").audit
+
+
+def load_stock_prices(spark: SparkSession, source: str) -> DataFrame:
+    """Refresh, then the stored fact table read back."""
+    result = _loaded(spark, source, "load_stock_prices")
+    return wh.read_run_tables(spark, result.location)[0]
+
+
+def build_stock_metadata(spark: SparkSession, source: str) -> DataFrame:
+    """Refresh, then the stored dimension table read back."""
+    result = _loaded(spark, source, "build_stock_metadata")
+    return wh.read_run_tables(spark, result.location)[1]
+
+
+def verify_load(spark: SparkSession, source: str) -> DataFrame:
+    result = _loaded(spark, source, "verify_load")
+    return wh.verify_load(spark, result.location, result.rows_inserted)
+
+
+def publish_dashboard_datasets(spark: SparkSession, source: str) -> DataFrame:
+    """Refresh, then write every dashboard dataset from the stored tables."""
+    root = _storage(spark, source, "publish_dashboard_datasets")
+    result = _loaded(spark, source, "publish_dashboard_datasets")
+    prices, metadata = wh.current_tables(spark, root)
+    out = f"{root}/dashboard/{os.path.basename(result.location)}"
+    return dashboard.publish_dashboard_datasets(prices, metadata, out)
+
+
+# --- incremental and streaming ------------------------------------------------------
+
+def upsert_feed_runs(spark: SparkSession, source: str) -> DataFrame:
+    """Merge every landed run not merged yet into the stored bars table."""
+    table = f"{_storage(spark, source, 'upsert_feed_runs')}/bars"
+    return upsert.upsert_feed_runs(spark, Pipeline(spark, source).feed, table)
+
+
+def stream_latest_bars(spark: SparkSession, source: str) -> DataFrame:
+    """Stream the landed feed into the current bars table; return the table."""
+    root = _storage(spark, source, "stream_latest_bars")
+    feed_stream.stream_latest_bars(spark, table_path(source, "price_feed"), f"{root}/bars",
+                                   f"{root}/checkpoint")
+    return feed_stream.current_bars(spark, f"{root}/bars")
+
+
+def stream_run_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Stream the landed feed into the row log; return the per-run report."""
+    root = _storage(spark, source, "stream_run_quality")
+    feed_stream.stream_run_quality(spark, table_path(source, "price_feed"), f"{root}/rows",
+                                   f"{root}/checkpoint")
+    return feed_stream.run_quality(spark, f"{root}/rows")

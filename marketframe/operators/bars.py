@@ -108,3 +108,39 @@ def extract_raw_bars(feed: DataFrame, as_of: dt.date | str | None = None,
     if as_of is None:
         as_of = default_as_of(feed)
     return newest_bars(lookback(normalized_feed(feed), as_of, days))
+
+
+#: Reference SQL (DuckDB) for the default bars: views ``price_feed`` and
+#: ``instruments``; the lookback ends the day after the newest trading day.
+BARS_CTE = """
+feed_rows AS (
+  SELECT ticker, company_name,
+         TRY_CAST(substr("Date", 1, 10) AS DATE) AS date,
+         round_even(CASE WHEN isnan("Open") THEN NULL ELSE "Open" END * 10000, 0) / 10000 AS open,
+         round_even(CASE WHEN isnan("High") THEN NULL ELSE "High" END * 10000, 0) / 10000 AS high,
+         round_even(CASE WHEN isnan("Low") THEN NULL ELSE "Low" END * 10000, 0) / 10000 AS low,
+         round_even(CASE WHEN isnan("Close") THEN NULL ELSE "Close" END * 10000, 0) / 10000 AS close,
+         CAST(trunc(coalesce(CASE WHEN isnan("Volume") THEN NULL ELSE "Volume" END, 0)) AS BIGINT) AS volume,
+         CASE WHEN isnan("Dividends") THEN NULL ELSE "Dividends" END AS dividends,
+         CASE WHEN isnan("Stock_Splits") THEN NULL ELSE "Stock_Splits" END AS stock_splits,
+         extracted_at,
+         CASE WHEN "Volume" IS NULL OR isnan("Volume") THEN 0 ELSE 1 END AS has_vol,
+         CASE WHEN "Volume" IS NULL OR isnan("Volume") THEN 0 ELSE "Volume" END AS vol
+  FROM price_feed
+),
+feed_window AS (
+  SELECT max(date) + 1 AS as_of FROM feed_rows
+),
+ranked_rows AS (
+  SELECT r.*, row_number() OVER (PARTITION BY ticker, date
+           ORDER BY extracted_at DESC, has_vol DESC, vol DESC, company_name DESC, open DESC,
+                    high DESC, low DESC, close DESC, volume DESC, dividends DESC,
+                    stock_splits DESC) AS rn
+  FROM feed_rows r, feed_window w
+  WHERE r.date >= w.as_of - 365 AND r.date < w.as_of
+),
+bars AS (
+  SELECT ticker, company_name, date, open, high, low, close, volume, dividends, stock_splits,
+         extracted_at
+  FROM ranked_rows WHERE rn = 1
+)"""

@@ -115,3 +115,60 @@ def compute_features(bars: DataFrame, universe: DataFrame,
     with the run time and enriched with country and exchange."""
     feats = drop_warmup(add_indicators(bars)).withColumn("transformed_at", run_stamp(run_ts))
     return add_market(feats, universe).select(*names(FEATURES))
+
+
+#: Reference SQL (DuckDB) for the default features, after ``BARS_CTE``; the
+#: run time is the newest extraction run.
+FEATURES_CTE = """
+run_clock AS (
+  SELECT max(extracted_at) AS run_ts FROM price_feed
+),
+ind1 AS (
+  SELECT b.*,
+    CAST(round_even(close * 10000, 0) AS BIGINT) AS ct,
+    round_even(100 * (close / nullif(lag(close) OVER w, 0) - 1) * 10000, 0) / 10000 AS daily_return_pct,
+    CAST(round_even(close * 10000, 0) AS BIGINT)
+      - lag(CAST(round_even(close * 10000, 0) AS BIGINT)) OVER w AS delta,
+    round_even(100 * (volume / nullif(lag(volume) OVER w, 0) - 1) * 100, 0) / 100 AS volume_change_pct,
+    round_even(100 * (close / nullif(first_value(close) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) - 1) * 10000, 0) / 10000 AS cumulative_return_pct,
+    round_even((high - low) * 10000, 0) / 10000 AS price_range
+  FROM bars b
+  WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+ind2 AS (
+  SELECT i.*,
+    CASE WHEN count(ct) OVER w7 = 7 THEN round_even(sum(ct) OVER w7 / 7, 0) / 10000 END AS ma_7,
+    CASE WHEN count(ct) OVER w21 = 21 THEN round_even(sum(ct) OVER w21 / 21, 0) / 10000 END AS ma_21,
+    CASE WHEN count(ct) OVER w50 = 50 THEN round_even(sum(ct) OVER w50 / 50, 0) / 10000 END AS ma_50,
+    CASE WHEN count(daily_return_pct) OVER w21 = 21
+         THEN round_even(stddev_samp(daily_return_pct) OVER w21 * 10000, 0) / 10000 END AS volatility_21,
+    CASE WHEN count(delta) OVER w14 = 14
+          AND sum(CASE WHEN delta < 0 THEN -delta ELSE 0 END) OVER w14 > 0
+         THEN round_even((100 - 100 / (1 + sum(CASE WHEN delta > 0 THEN delta ELSE 0 END) OVER w14
+                                        / sum(CASE WHEN delta < 0 THEN -delta ELSE 0 END) OVER w14)) * 100, 0) / 100
+    END AS rsi_14,
+    round_even(100 * price_range / nullif(close, 0) * 10000, 0) / 10000 AS price_range_pct
+  FROM ind1 i
+  WINDOW w7 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+         w21 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+),
+features AS (
+  SELECT i.ticker, i.company_name, i.date, i.open, i.high, i.low, i.close, i.volume,
+    i.dividends, i.stock_splits, i.extracted_at, i.daily_return_pct, i.ma_7, i.ma_21, i.ma_50,
+    i.volatility_21, i.rsi_14, i.price_range, i.price_range_pct, i.volume_change_pct,
+    i.cumulative_return_pct,
+    CASE WHEN i.ma_50 IS NULL THEN NULL WHEN i.close > i.ma_50 THEN 1 ELSE 0 END AS above_ma50,
+    CASE WHEN i.rsi_14 > 0 AND i.rsi_14 <= 30 THEN 'Oversold'
+         WHEN i.rsi_14 > 30 AND i.rsi_14 <= 50 THEN 'Neutral-Low'
+         WHEN i.rsi_14 > 50 AND i.rsi_14 <= 70 THEN 'Neutral-High'
+         WHEN i.rsi_14 > 70 AND i.rsi_14 <= 100 THEN 'Overbought' END AS rsi_zone,
+    CASE WHEN i.ma_7 IS NULL OR i.ma_21 IS NULL THEN 'Insufficient Data'
+         WHEN i.ma_7 > i.ma_21 THEN 'Buy' WHEN i.ma_7 < i.ma_21 THEN 'Sell'
+         ELSE 'Hold' END AS signal,
+    c.run_ts AS transformed_at, u.country, u.exchange
+  FROM ind2 i CROSS JOIN run_clock c
+  LEFT JOIN instruments u ON u.ticker = i.ticker
+  WHERE i.daily_return_pct IS NOT NULL
+)"""

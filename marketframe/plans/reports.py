@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from marketframe.functions.labels import BUY, SELL
 from marketframe.functions.rounding import (avg_rounded, mean_rounded, ratio_half_away,
                                             ticks, value_rounded)
+from marketframe.operators.bars import BARS_CTE
+from marketframe.operators.indicators import FEATURES_CTE
 from marketframe.operators.joins import latest_per_ticker, with_metadata, with_trading_days
+from marketframe.plans.warehouse import PRICES_CTE, with_ctes
 
 
 def _latest_with(prices: DataFrame, metadata: DataFrame, fact_cols, dim_cols) -> DataFrame:
@@ -239,3 +242,166 @@ def exact_mean(col: str, in_digits: int, out_digits: int):
     """Half-away exact mean aggregate (re-exported for the dashboard)."""
     t = ticks(col, in_digits)
     return mean_rounded(F.sum(t), F.count(t), in_digits, out_digits)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+# Each constant is a full query over the views price_feed and instruments.
+
+
+
+def _sql(query: str) -> str:
+    return with_ctes(BARS_CTE, FEATURES_CTE, PRICES_CTE, query=query)
+
+
+def _sql_mean(x: str, in_digits: int, out_digits: int) -> str:
+    """Exact mean of a column, rounded half away from zero, in DuckDB."""
+    t = f"CAST(round_even({x} * {10 ** in_digits}, 0) AS BIGINT)"
+    d = f"(count({x}) * {10 ** (in_digits - out_digits)})"
+    return (f"CASE WHEN count({x}) > 0 THEN sign(sum({t})) * ((2 * abs(sum({t})) + {d}) "
+            f"// (2 * {d})) / {float(10 ** out_digits)} END")
+
+
+def _sql_round(x: str, in_digits: int, out_digits: int) -> str:
+    t = f"CAST(round_even({x} * {10 ** in_digits}, 0) AS BIGINT)"
+    d = 10 ** (in_digits - out_digits)
+    return f"sign({t}) * ((2 * abs({t}) + {d}) // {2 * d}) / {float(10 ** out_digits)}"
+
+
+PORTFOLIO_SNAPSHOT_SQL = _sql("""
+SELECT l.ticker, m.company_name, m.exchange, m.country, l.close, l.cumulative_return_pct,
+       l.volatility_21, l.rsi_14, l.signal
+FROM latest l JOIN metadata m ON m.ticker = l.ticker
+ORDER BY l.cumulative_return_pct DESC NULLS LAST, l.ticker""")
+
+BEST_PERFORMERS_SQL = _sql("""
+SELECT l.ticker, m.company_name, m.country, m.exchange, l.cumulative_return_pct
+FROM latest l JOIN metadata m ON m.ticker = l.ticker
+ORDER BY l.cumulative_return_pct DESC NULLS LAST, l.ticker""")
+
+WORST_PERFORMERS_SQL = _sql("""
+SELECT l.ticker, m.company_name, m.country, m.exchange, l.cumulative_return_pct
+FROM latest l JOIN metadata m ON m.ticker = l.ticker
+ORDER BY l.cumulative_return_pct ASC NULLS FIRST, l.ticker""")
+
+CURRENT_RSI_SQL = _sql("""
+SELECT l.ticker, m.company_name, m.exchange, m.country, l.rsi_14, l.rsi_zone, l.signal
+FROM latest l JOIN metadata m ON m.ticker = l.ticker
+ORDER BY l.rsi_14 DESC NULLS LAST, l.ticker""")
+
+VOLATILITY_RANKING_SQL = _sql("""
+SELECT l.ticker, m.company_name, m.country, m.sector, l.volatility_21
+FROM latest l JOIN metadata m ON m.ticker = l.ticker
+ORDER BY l.volatility_21 DESC NULLS LAST, l.ticker""")
+
+COUNTRY_RETURNS_SQL = _sql(f"""
+SELECT m.country,
+  {_sql_mean('l.cumulative_return_pct', 4, 2)} AS avg_return_pct,
+  {_sql_round('min(l.cumulative_return_pct)', 4, 2)} AS min_return_pct,
+  {_sql_round('max(l.cumulative_return_pct)', 4, 2)} AS max_return_pct
+FROM latest l JOIN metadata m ON m.ticker = l.ticker GROUP BY m.country""")
+
+COUNTRY_VOLATILITY_SQL = _sql(f"""
+SELECT m.country,
+  {_sql_mean('l.volatility_21', 4, 4)} AS avg_volatility,
+  min(l.volatility_21) AS min_volatility, max(l.volatility_21) AS max_volatility
+FROM latest l JOIN metadata m ON m.ticker = l.ticker GROUP BY m.country""")
+
+COUNTRY_RSI_ZONES_SQL = _sql("""
+SELECT m.country, p.rsi_zone, count(*) AS day_count
+FROM prices p JOIN metadata m ON m.ticker = p.ticker
+WHERE p.rsi_zone IS NOT NULL
+GROUP BY m.country, p.rsi_zone ORDER BY m.country, day_count DESC, p.rsi_zone""")
+
+MONTHLY_COUNTRY_RETURNS_SQL = _sql(f"""
+SELECT m.country, strftime(p.date, '%Y-%m') AS month,
+  {_sql_mean('p.daily_return_pct', 4, 4)} AS avg_daily_return
+FROM prices p JOIN metadata m ON m.ticker = p.ticker
+GROUP BY m.country, month ORDER BY m.country, month""")
+
+SIGNAL_COUNTS_SQL = _sql("""
+SELECT p.ticker, m.company_name, m.country, m.exchange, p.signal, count(*) AS signal_count
+FROM prices p JOIN metadata m ON m.ticker = p.ticker
+WHERE p.signal IN ('Buy', 'Sell')
+GROUP BY p.ticker, m.company_name, m.country, m.exchange, p.signal
+ORDER BY p.ticker, p.signal""")
+
+PRICE_VS_AVERAGE_SQL = _sql("""
+SELECT l.ticker, m.company_name, m.country, l.close AS latest_close,
+  m.avg_close AS historical_avg_close,
+  CASE WHEN m.avg_close <> 0 THEN
+    sign(10000 * (CAST(round_even(l.close * 10000, 0) AS BIGINT) - CAST(round_even(m.avg_close * 10000, 0) AS BIGINT)) * sign(m.avg_close))
+    * ((2 * abs(10000 * (CAST(round_even(l.close * 10000, 0) AS BIGINT) - CAST(round_even(m.avg_close * 10000, 0) AS BIGINT)))
+        + abs(CAST(round_even(m.avg_close * 10000, 0) AS BIGINT)))
+       // (2 * abs(CAST(round_even(m.avg_close * 10000, 0) AS BIGINT)))) / 100.0 END AS pct_vs_avg,
+  (SELECT count(*) FROM prices q WHERE q.ticker = l.ticker) AS trading_days
+FROM latest l JOIN metadata m ON m.ticker = l.ticker
+ORDER BY pct_vs_avg DESC NULLS LAST, l.ticker""")
+
+TOP_MOVES_SQL = _sql("""
+SELECT ticker, date, daily_return_pct, volatility_21 FROM (
+  SELECT ticker, date, daily_return_pct, volatility_21,
+         rank() OVER (PARTITION BY ticker ORDER BY abs(daily_return_pct) DESC) AS rk
+  FROM prices WHERE daily_return_pct IS NOT NULL) WHERE rk <= 3
+ORDER BY ticker, rk, date""")
+
+SIGNAL_CHANGE_POINTS_SQL = _sql("""
+SELECT ticker, signal, date,
+       row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS days_in_current_signal
+FROM (
+  SELECT ticker, signal, date,
+         lag(signal) OVER (PARTITION BY ticker ORDER BY date) AS prev,
+         row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn,
+         max(date) OVER (PARTITION BY ticker) AS last_date
+  FROM prices)
+WHERE (rn > 1 AND signal IS DISTINCT FROM prev) OR date = last_date
+ORDER BY ticker, days_in_current_signal""")
+
+CURRENT_SIGNAL_STREAK_SQL = _sql("""
+SELECT l.ticker, l.signal,
+  coalesce((SELECT min(p.date) FROM prices p WHERE p.ticker = l.ticker AND p.date >
+     coalesce((SELECT max(q.date) FROM prices q WHERE q.ticker = l.ticker
+               AND q.signal IS DISTINCT FROM l.signal), DATE '0001-01-01')), l.date) AS since_date,
+  (SELECT count(*) FROM prices p WHERE p.ticker = l.ticker AND p.date >
+     coalesce((SELECT max(q.date) FROM prices q WHERE q.ticker = l.ticker
+               AND q.signal IS DISTINCT FROM l.signal), DATE '0001-01-01')) AS days_in_current_signal
+FROM latest l""")
+
+LATEST_PER_TICKER_SQL = _sql("""
+SELECT ticker, company_name, date, open, high, low, close, volume, dividends, stock_splits,
+  daily_return_pct, ma_7, ma_21, ma_50, volatility_21, rsi_14, price_range, price_range_pct,
+  volume_change_pct, cumulative_return_pct, above_ma50, rsi_zone, signal, transformed_at,
+  loaded_at FROM latest""")
+
+LATEST_SIGNAL_DISTRIBUTION_SQL = _sql("""
+SELECT signal, count(*) AS tickers FROM latest GROUP BY signal ORDER BY tickers DESC, signal""")
+
+SIGNAL_DISTRIBUTION_SQL = _sql("""
+SELECT signal, count(*) AS rows FROM prices GROUP BY signal ORDER BY rows DESC, signal""")
+
+RSI_ZONE_DISTRIBUTION_SQL = _sql("""
+SELECT rsi_zone, count(*) AS rows FROM prices WHERE rsi_zone IS NOT NULL
+GROUP BY rsi_zone ORDER BY rows DESC, rsi_zone""")
+
+
+def _sql_even(x: str, in_digits: int, out_digits: int) -> str:
+    """Exact mean rounded half to even (DuckDB), NULL when no values."""
+    t = f"CAST(round_even({x} * {10 ** in_digits}, 0) AS BIGINT)"
+    d = 10 ** (in_digits - out_digits)
+    return (f"CASE WHEN count({x}) > 0 THEN round_even(CAST(sum({t}) AS DOUBLE) / "
+            f"(count({x}) * {d}), 0) / {float(10 ** out_digits)} END")
+
+
+FEATURE_SUMMARY_SQL = _sql(f"""
+SELECT ticker, count(*) AS trading_days,
+  {_sql_even('daily_return_pct', 4, 2)} AS avg_daily_return,
+  {_sql_even('volatility_21', 4, 2)} AS avg_volatility,
+  {_sql_even('rsi_14', 2, 2)} AS avg_rsi,
+  round_even(CAST(round_even(arg_max(cumulative_return_pct, CASE WHEN cumulative_return_pct
+    IS NOT NULL THEN date END) * 10000, 0) AS BIGINT) / 100.0, 0) / 100 AS cumulative_return,
+  count(*) FILTER (WHERE signal = 'Buy') AS buy_signals,
+  count(*) FILTER (WHERE signal = 'Sell') AS sell_signals
+FROM features GROUP BY ticker""")
+
+PREVIEW_FEATURES_SQL = _sql("""
+SELECT ticker, date, close, daily_return_pct, ma_7, ma_21, rsi_14, volatility_21, signal,
+       rsi_zone FROM features ORDER BY ticker, date LIMIT 5""")

@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketframe.functions.rounding import mean_rounded, ticks
 from marketframe.operators.indicators import run_stamp
@@ -120,8 +121,9 @@ def write_run_tables(prices: DataFrame, metadata: DataFrame, location: str) -> i
     the write, not by a second pass.
     """
     obs = Observation("stock_prices_write")
-    (prices.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .orderBy("ticker", "date")
+    # observed above the sort: the range-partition sampling pass runs only
+    # the plan below the exchange, so every row is counted once
+    (prices.orderBy("ticker", "date").observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("errorifexists").parquet(f"{location}/stock_prices"))
     metadata.orderBy("ticker").write.mode("errorifexists").parquet(f"{location}/stock_metadata")
     return int(obs.get["rows"])
@@ -147,7 +149,7 @@ def verify_load(spark: SparkSession, location: str, rows_inserted: int) -> DataF
         "matches boolean")
 
 
-AUDIT_STORED = ETL_AUDIT.add("location", "string")
+AUDIT_STORED = T.StructType(ETL_AUDIT.fields + [T.StructField("location", T.StringType(), True)])
 
 
 def append_audit(spark: SparkSession, root: str, record: dict) -> DataFrame:
@@ -183,3 +185,40 @@ def current_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 
 def now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
+
+
+#: Reference SQL (DuckDB) for the default fact and dimension rows, after
+#: ``BARS_CTE`` and ``FEATURES_CTE``.
+PRICES_CTE = """
+prices AS (
+  SELECT f.ticker, f.company_name, f.date, f.open, f.high, f.low, f.close, f.volume,
+    f.dividends, f.stock_splits, f.daily_return_pct, f.ma_7, f.ma_21, f.ma_50,
+    f.volatility_21, f.rsi_14, f.price_range, f.price_range_pct, f.volume_change_pct,
+    f.cumulative_return_pct, f.above_ma50, f.rsi_zone, f.signal, f.transformed_at,
+    f.transformed_at AS loaded_at
+  FROM features f
+),
+metadata AS (
+  SELECT p.ticker, p.company_name,
+    coalesce(u.exchange, 'Unknown') AS exchange, coalesce(u.country, 'Unknown') AS country,
+    coalesce(u.sector, 'Unknown') AS sector,
+    p.first_date, p.last_date, p.total_records, p.avg_close, p.avg_volume, p.loaded_at
+  FROM (
+    SELECT ticker, company_name, min(date) AS first_date, max(date) AS last_date,
+      count(close) AS total_records,
+      round_even(sum(CAST(round_even(close * 10000, 0) AS BIGINT)) / count(close), 0) / 10000 AS avg_close,
+      CAST(round_even(sum(volume) / count(volume), 0) AS DOUBLE) AS avg_volume,
+      max(loaded_at) AS loaded_at
+    FROM prices GROUP BY ticker, company_name
+  ) p LEFT JOIN instruments u ON u.ticker = p.ticker
+),
+latest AS (
+  SELECT * FROM (
+    SELECT p.*, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS latest_rn
+    FROM prices p) WHERE latest_rn = 1
+)"""
+
+
+def with_ctes(*fragments: str, query: str) -> str:
+    """Join CTE fragments into one ``WITH`` query."""
+    return "WITH " + ",".join(f.strip("\n") for f in fragments) + "\n" + query
