@@ -110,9 +110,8 @@ def extract_raw_bars(feed: DataFrame, as_of: dt.date | str | None = None,
     return newest_bars(lookback(normalized_feed(feed), as_of, days))
 
 
-#: Reference SQL (DuckDB) for the default bars: views ``price_feed`` and
-#: ``instruments``; the lookback ends the day after the newest trading day.
-BARS_CTE = """
+#: Reference SQL (DuckDB): landed rows normalised, over the view ``price_feed``.
+FEED_ROWS_CTE = """
 feed_rows AS (
   SELECT ticker, company_name,
          TRY_CAST(substr("Date", 1, 10) AS DATE) AS date,
@@ -127,7 +126,10 @@ feed_rows AS (
          CASE WHEN "Volume" IS NULL OR isnan("Volume") THEN 0 ELSE 1 END AS has_vol,
          CASE WHEN "Volume" IS NULL OR isnan("Volume") THEN 0 ELSE "Volume" END AS vol
   FROM price_feed
-),
+)"""
+
+#: Reference SQL (DuckDB): the lookback bars, after ``FEED_ROWS_CTE``.
+LOOKBACK_BARS_CTE = """
 feed_window AS (
   SELECT max(date) + 1 AS as_of FROM feed_rows
 ),
@@ -144,3 +146,30 @@ bars AS (
          extracted_at
   FROM ranked_rows WHERE rn = 1
 )"""
+
+
+#: Reference SQL (DuckDB): every key's newest-run row, no lookback, after
+#: ``FEED_ROWS_CTE``.
+ALL_BARS_CTE = """
+all_ranked AS (
+  SELECT r.*, row_number() OVER (PARTITION BY ticker, date
+           ORDER BY extracted_at DESC, has_vol DESC, vol DESC, company_name DESC, open DESC,
+                    high DESC, low DESC, close DESC, volume DESC, dividends DESC,
+                    stock_splits DESC) AS rn
+  FROM feed_rows r WHERE r.date IS NOT NULL
+),
+all_bars AS (
+  SELECT ticker, company_name, date, open, high, low, close, volume, dividends, stock_splits,
+         extracted_at
+  FROM all_ranked WHERE rn = 1
+)"""
+
+#: The default bars, reference SQL (DuckDB) CTEs.
+BARS_CTE = FEED_ROWS_CTE.rstrip() + "," + LOOKBACK_BARS_CTE
+
+#: Reference SQL (DuckDB) of the default extraction.
+EXTRACT_RAW_BARS_SQL = "WITH " + BARS_CTE.strip("\n") + "\nSELECT * FROM bars"
+
+#: Reference SQL (DuckDB) of the merged bars table (every key ever landed).
+ALL_BARS_SQL = "WITH " + FEED_ROWS_CTE.strip("\n") + "," + ALL_BARS_CTE.strip("\n") + \
+    "\nSELECT * FROM all_bars"

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions import sqltext as sq
 from marketframe.functions.rounding import avg_rounded
-from marketframe.operators.bars import normalized_feed, trading_day, winner_struct
+from marketframe.operators.bars import (FEED_ROWS_CTE, normalized_feed, trading_day,
+                                        winner_struct)
 
 
 def run_index(feed: DataFrame) -> DataFrame:
@@ -146,3 +148,77 @@ def latest_good_load(audit: DataFrame) -> DataFrame:
     return (audit.where(F.col("status") == "SUCCESS")
             .orderBy(F.col("run_timestamp").desc(), F.col("run_id").desc()).limit(1)
             .select("run_id", "run_timestamp", "source_through", "rows_loaded"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_KEYS = """
+keys AS (
+  SELECT ticker, TRY_CAST(substr("Date", 1, 10) AS DATE) AS date,
+         min(extracted_at) AS first_seen_at
+  FROM price_feed GROUP BY 1, 2
+),
+runs AS (SELECT DISTINCT extracted_at AS run FROM price_feed),
+expected AS (
+  SELECT k.*, (SELECT min(run) FROM runs WHERE CAST(run AS DATE) > k.date) AS expected_at
+  FROM keys k
+)"""
+
+LATE_ARRIVALS_SQL = sq.with_ctes(_KEYS, query="""
+SELECT ticker, date, expected_at, first_seen_at,
+  (SELECT count(*) FROM runs WHERE run >= e.expected_at AND run < e.first_seen_at) AS runs_late
+FROM expected e WHERE expected_at IS NOT NULL AND first_seen_at > expected_at""")
+
+PRICE_REVISIONS_SQL = sq.with_ctes(FEED_ROWS_CTE, """
+per_run AS (
+  SELECT * FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY ticker, date, extracted_at
+      ORDER BY has_vol DESC, vol DESC, company_name DESC, open DESC, high DESC, low DESC,
+               close DESC, volume DESC, dividends DESC, stock_splits DESC) AS rn
+    FROM feed_rows r WHERE date IS NOT NULL) WHERE rn = 1
+),
+per_key AS (
+  SELECT ticker, date,
+    arg_min({'c': close, 'v': volume}, extracted_at) AS f,
+    arg_max({'c': close, 'v': volume}, extracted_at) AS l,
+    min(extracted_at) AS first_extracted_at, max(extracted_at) AS last_extracted_at,
+    count(*) AS fetches
+  FROM per_run GROUP BY ticker, date
+)""", query="""
+SELECT ticker, date, first_extracted_at, last_extracted_at, f.c AS first_close,
+       l.c AS last_close, f.v AS first_volume, l.v AS last_volume, fetches
+FROM per_key
+WHERE fetches >= 2 AND (f.c IS DISTINCT FROM l.c OR f.v IS DISTINCT FROM l.v)""")
+
+FETCH_FAILURES_SQL = """
+SELECT e.ticker, count(*) AS failures, min(e.extracted_at) AS first_failed_at,
+  max(e.extracted_at) AS last_failed_at, list_sort(list(DISTINCT e.error_kind)) AS kinds,
+  sum(e.attempts) AS attempts,
+  coalesce((SELECT count(*) FROM price_feed p WHERE p.ticker = e.ticker), 0) AS delivered_rows
+FROM fetch_errors e GROUP BY e.ticker"""
+
+INGEST_SUMMARY_SQL = """
+SELECT i.ticker, CASE WHEN count(p.ticker) > 0 THEN 'SUCCESS' ELSE 'FAILED' END AS status,
+       count(p.ticker) AS rows
+FROM instruments i LEFT JOIN price_feed p
+  ON p.ticker = i.ticker AND p.extracted_at = (SELECT max(extracted_at) FROM price_feed)
+GROUP BY i.ticker"""
+
+CATCH_UP_RUNS_SQL = """
+WITH w AS (SELECT max(source_through) AS w FROM load_audit WHERE status = 'SUCCESS')
+SELECT extracted_at, count(*) AS feed_rows, count(DISTINCT ticker) AS tickers,
+       min(TRY_CAST(substr("Date", 1, 10) AS DATE)) AS first_date,
+       max(TRY_CAST(substr("Date", 1, 10) AS DATE)) AS last_date
+FROM price_feed, w WHERE w.w IS NULL OR extracted_at > w.w GROUP BY extracted_at"""
+
+RUN_HEALTH_SQL = f"""
+SELECT strftime(run_timestamp, '%Y-%m') AS month, count(*) AS attempts,
+  count(*) FILTER (WHERE status = 'SUCCESS') AS successes,
+  count(*) FILTER (WHERE status = 'FAILED') AS failures,
+  {sq.mean_half_away('duration_secs', 6, 1)} AS avg_duration_secs,
+  max(duration_secs) AS max_duration_secs
+FROM load_audit GROUP BY month"""
+
+LATEST_GOOD_LOAD_SQL = """
+SELECT run_id, run_timestamp, source_through, rows_loaded FROM load_audit
+WHERE status = 'SUCCESS' ORDER BY run_timestamp DESC, run_id DESC LIMIT 1"""

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from marketframe.functions import labels
 from marketframe.functions.rounding import half_even, ticks
+from marketframe.functions.sqltext import with_ctes
+from marketframe.operators.bars import BARS_CTE
 from marketframe.operators.joins import lookup_join
 from marketframe.schemas import FEATURES, names
 
@@ -172,3 +174,7 @@ features AS (
   LEFT JOIN instruments u ON u.ticker = i.ticker
   WHERE i.daily_return_pct IS NOT NULL
 )"""
+
+
+#: Reference SQL (DuckDB) of the default features.
+COMPUTE_FEATURES_SQL = with_ctes(BARS_CTE, FEATURES_CTE, query="SELECT * FROM features")

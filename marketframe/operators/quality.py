@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions import sqltext as sq
 from marketframe.functions.rounding import ratio_half_even
-from marketframe.operators.bars import trading_day
+from marketframe.operators.bars import BARS_CTE, trading_day
+from marketframe.operators.indicators import FEATURES_CTE
 from marketframe.operators.joins import BROADCAST_ROW_LIMIT
 from marketframe.schemas import FEED_REQUIRED
 
@@ -159,3 +161,80 @@ def company_name_mismatches(bars: DataFrame, universe: DataFrame) -> DataFrame:
             .select("ticker", "universe_name", "feed_names",
                     F.forall("feed_names", lambda n: _trim_fold(n) == _trim_fold(u))
                     .alias("cosmetic")))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+def _on_bars(query: str) -> str:
+    return sq.with_ctes(BARS_CTE, query=query)
+
+
+def _on_features(query: str) -> str:
+    return sq.with_ctes(BARS_CTE, FEATURES_CTE, query=query)
+
+
+_REQUIRED_VALUES = ", ".join(f"('{c}')" for c in FEED_REQUIRED)
+
+INPUT_CHECK_SQL = f"""
+WITH required(name) AS (VALUES {_REQUIRED_VALUES}),
+present AS (SELECT lower(column_name) AS c FROM information_schema.columns
+            WHERE table_name = 'price_feed'),
+missing AS (SELECT coalesce(list_sort(list(name)), []) AS m FROM required
+            WHERE lower(name) NOT IN (SELECT c FROM present)),
+total AS (SELECT count(*) AS n FROM price_feed)
+SELECT m AS missing_columns, n AS row_count, (len(m) > 0 OR n = 0) AS fatal
+FROM missing, total"""
+
+INVALID_CLOSES_SQL = _on_bars("""
+SELECT ticker, count(*) AS invalid_rows FROM bars WHERE close <= 0 GROUP BY ticker""")
+
+_BAR_COLUMNS = ("ticker", "company_name", "date", "open", "high", "low", "close", "volume",
+                "dividends", "stock_splits", "extracted_at")
+
+NULL_PROFILE_SQL = _on_bars(
+    "SELECT column_name, null_count,\n"
+    "  CASE WHEN n > 0 THEN round_even(10000.0 * null_count / n, 0) / 100 END AS null_pct,\n"
+    "  coalesce(CASE WHEN n > 0 THEN round_even(10000.0 * null_count / n, 0) / 100 END > 5,"
+    " false) AS warning\nFROM (\n" + "\n  UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+        f"count(*) AS n FROM bars" for c in _BAR_COLUMNS) + ")")
+
+DUPLICATE_KEYS_SQL = """
+WITH versions AS (
+  SELECT ticker, TRY_CAST(substr("Date", 1, 10) AS DATE) AS date, extracted_at, count(*) AS n
+  FROM price_feed
+  GROUP BY ticker, company_name, "Date", "Open", "High", "Low", "Close", "Volume", "Dividends",
+           "Stock_Splits", extracted_at
+)
+SELECT ticker, date, extracted_at, sum(n) AS copies, sum(n) - 1 AS surplus,
+       count(*) AS versions
+FROM versions GROUP BY ticker, date, extracted_at HAVING sum(n) > 1"""
+
+THIN_SERIES_SQL = _on_features("""
+SELECT ticker, count(*) AS rows FROM features GROUP BY ticker HAVING count(*) < 50""")
+
+TICKER_COVERAGE_SQL = _on_bars("""
+SELECT ticker, count(*) AS rows, min(date) AS first_date, max(date) AS last_date
+FROM bars GROUP BY ticker""")
+
+DATASET_SUMMARY_SQL = _on_bars("""
+SELECT count(*) AS rows, count(DISTINCT ticker) AS tickers, min(date) AS first_date,
+       max(date) AS last_date, list_sort(list(DISTINCT ticker)) AS ticker_list FROM bars""")
+
+STALE_TICKERS_SQL = _on_bars("""
+SELECT ticker, max(date) AS last_date,
+       CAST(date_diff('day', max(date), (SELECT max(date) FROM bars)) AS INTEGER) AS days_behind
+FROM bars GROUP BY ticker HAVING max(date) < (SELECT max(date) FROM bars)""")
+
+UNKNOWN_TICKERS_SQL = _on_bars("""
+SELECT ticker, count(*) AS bars, min(date) AS first_date, max(date) AS last_date
+FROM bars WHERE ticker NOT IN (SELECT ticker FROM instruments) GROUP BY ticker""")
+
+COMPANY_NAME_MISMATCHES_SQL = _on_bars(r"""
+SELECT b.ticker, i.company_name AS universe_name,
+  list_sort(list(DISTINCT b.company_name)) AS feed_names,
+  bool_and(lower(regexp_replace(b.company_name, '^\s+|\s+$', '', 'g'))
+           = lower(regexp_replace(i.company_name, '^\s+|\s+$', '', 'g'))) AS cosmetic
+FROM bars b JOIN instruments i ON i.ticker = b.ticker
+GROUP BY b.ticker, i.company_name
+HAVING bool_or(b.company_name IS DISTINCT FROM i.company_name)""")

@@ -6,10 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions import sqltext as sq
 from marketframe.functions.labels import BUY, SELL
 from marketframe.functions.rounding import avg_rounded, mean_rounded, ticks
+from marketframe.operators.bars import BARS_CTE
+from marketframe.operators.indicators import FEATURES_CTE
 from marketframe.operators.joins import latest_per_ticker, with_metadata
 from marketframe.plans import reports
+from marketframe.plans.warehouse import PRICES_CTE
 
 
 def _chosen(prices: DataFrame, tickers) -> DataFrame:
@@ -158,3 +162,70 @@ def publish_dashboard_datasets(prices: DataFrame, metadata: DataFrame, location:
     finally:
         cached.unpersist()
     return spark.createDataFrame(out, "dataset string, path string, rows bigint")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+def _sql(query: str) -> str:
+    return sq.with_ctes(BARS_CTE, FEATURES_CTE, PRICES_CTE, query=query)
+
+
+PORTFOLIO_KPIS_SQL = _sql(f"""
+SELECT count(*) FILTER (WHERE signal = 'Buy') AS current_buy_signals,
+       {sq.mean_half_away('volatility_21', 4, 4)} AS average_volatility FROM latest""")
+
+_KPIS = f"""
+SELECT l.ticker, l.close AS latest_close, l.cumulative_return_pct AS latest_cumulative_return_pct,
+  l.volatility_21 AS latest_volatility_21, l.signal AS latest_signal, a.avg_daily_return
+FROM latest l JOIN (SELECT ticker, {sq.mean_half_away('daily_return_pct', 4, 4)} AS avg_daily_return
+                    FROM prices GROUP BY ticker) a ON a.ticker = l.ticker"""
+
+TICKER_KPIS_SQL = _sql(_KPIS)
+
+TICKER_TRENDS_SQL = _sql("""
+SELECT ticker, date, close, ma_7, ma_21, ma_50, rsi_14, volatility_21 FROM prices
+ORDER BY ticker, date""")
+
+RETURN_HISTOGRAM_SQL = _sql("""
+SELECT ticker, floor(daily_return_pct / 0.5) * 0.5 AS bin_start, count(*) AS day_count
+FROM prices WHERE daily_return_pct IS NOT NULL GROUP BY ALL""")
+
+MARKET_LEADERS_SQL = _sql("""
+SELECT * FROM (SELECT 'best_performer' AS metric, l.ticker, m.company_name,
+                      l.cumulative_return_pct AS value
+               FROM latest l JOIN metadata m ON m.ticker = l.ticker
+               WHERE l.cumulative_return_pct IS NOT NULL
+               ORDER BY value DESC, l.ticker LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'most_volatile' AS metric, l.ticker, m.company_name,
+                      l.volatility_21 AS value
+               FROM latest l JOIN metadata m ON m.ticker = l.ticker
+               WHERE l.volatility_21 IS NOT NULL
+               ORDER BY value DESC, l.ticker LIMIT 1)""")
+
+COUNTRY_SCORECARD_SQL = _sql(f"""
+SELECT m.country, count(*) AS tickers,
+  {sq.mean_half_away('l.cumulative_return_pct', 4, 2)} AS avg_return_pct,
+  {sq.mean_half_away('l.volatility_21', 4, 4)} AS avg_volatility,
+  count(*) FILTER (WHERE l.signal = 'Buy') AS buy_tickers,
+  count(*) FILTER (WHERE l.signal = 'Sell') AS sell_tickers
+FROM latest l JOIN metadata m ON m.ticker = l.ticker GROUP BY m.country""")
+
+
+def _strip_order(query: str) -> str:
+    head, _, _ = query.rpartition("ORDER BY")
+    return head if head else query
+
+
+def _body(full: str) -> str:
+    """The final SELECT of a composed reference query, without its ORDER BY."""
+    return _strip_order(full[full.rindex("\nSELECT"):])
+
+
+TICKER_SCORECARD_SQL = _sql(f"""
+SELECT t.ticker, v.company_name, v.country, v.latest_close, v.pct_vs_avg, v.trading_days,
+       k.avg_daily_return, s.signal, s.since_date, s.days_in_current_signal
+FROM (SELECT DISTINCT ticker FROM prices) t
+LEFT JOIN ({_body(reports.PRICE_VS_AVERAGE_SQL)}) v ON v.ticker = t.ticker
+LEFT JOIN ({_KPIS}) k ON k.ticker = t.ticker
+LEFT JOIN ({_body(reports.CURRENT_SIGNAL_STREAK_SQL)}) s ON s.ticker = t.ticker""")

@@ -16,7 +16,8 @@ from marketframe.functions.rounding import (avg_rounded, mean_rounded, ratio_hal
 from marketframe.operators.bars import BARS_CTE
 from marketframe.operators.indicators import FEATURES_CTE
 from marketframe.operators.joins import latest_per_ticker, with_metadata, with_trading_days
-from marketframe.plans.warehouse import PRICES_CTE, with_ctes
+from marketframe.functions import sqltext as sq
+from marketframe.plans.warehouse import PRICES_CTE
 
 
 def _latest_with(prices: DataFrame, metadata: DataFrame, fact_cols, dim_cols) -> DataFrame:
@@ -250,21 +251,7 @@ def exact_mean(col: str, in_digits: int, out_digits: int):
 
 
 def _sql(query: str) -> str:
-    return with_ctes(BARS_CTE, FEATURES_CTE, PRICES_CTE, query=query)
-
-
-def _sql_mean(x: str, in_digits: int, out_digits: int) -> str:
-    """Exact mean of a column, rounded half away from zero, in DuckDB."""
-    t = f"CAST(round_even({x} * {10 ** in_digits}, 0) AS BIGINT)"
-    d = f"(count({x}) * {10 ** (in_digits - out_digits)})"
-    return (f"CASE WHEN count({x}) > 0 THEN sign(sum({t})) * ((2 * abs(sum({t})) + {d}) "
-            f"// (2 * {d})) / {float(10 ** out_digits)} END")
-
-
-def _sql_round(x: str, in_digits: int, out_digits: int) -> str:
-    t = f"CAST(round_even({x} * {10 ** in_digits}, 0) AS BIGINT)"
-    d = 10 ** (in_digits - out_digits)
-    return f"sign({t}) * ((2 * abs({t}) + {d}) // {2 * d}) / {float(10 ** out_digits)}"
+    return sq.with_ctes(BARS_CTE, FEATURES_CTE, PRICES_CTE, query=query)
 
 
 PORTFOLIO_SNAPSHOT_SQL = _sql("""
@@ -295,14 +282,14 @@ ORDER BY l.volatility_21 DESC NULLS LAST, l.ticker""")
 
 COUNTRY_RETURNS_SQL = _sql(f"""
 SELECT m.country,
-  {_sql_mean('l.cumulative_return_pct', 4, 2)} AS avg_return_pct,
-  {_sql_round('min(l.cumulative_return_pct)', 4, 2)} AS min_return_pct,
-  {_sql_round('max(l.cumulative_return_pct)', 4, 2)} AS max_return_pct
+  {sq.mean_half_away('l.cumulative_return_pct', 4, 2)} AS avg_return_pct,
+  {sq.round_half_away('min(l.cumulative_return_pct)', 4, 2)} AS min_return_pct,
+  {sq.round_half_away('max(l.cumulative_return_pct)', 4, 2)} AS max_return_pct
 FROM latest l JOIN metadata m ON m.ticker = l.ticker GROUP BY m.country""")
 
 COUNTRY_VOLATILITY_SQL = _sql(f"""
 SELECT m.country,
-  {_sql_mean('l.volatility_21', 4, 4)} AS avg_volatility,
+  {sq.mean_half_away('l.volatility_21', 4, 4)} AS avg_volatility,
   min(l.volatility_21) AS min_volatility, max(l.volatility_21) AS max_volatility
 FROM latest l JOIN metadata m ON m.ticker = l.ticker GROUP BY m.country""")
 
@@ -314,7 +301,7 @@ GROUP BY m.country, p.rsi_zone ORDER BY m.country, day_count DESC, p.rsi_zone"""
 
 MONTHLY_COUNTRY_RETURNS_SQL = _sql(f"""
 SELECT m.country, strftime(p.date, '%Y-%m') AS month,
-  {_sql_mean('p.daily_return_pct', 4, 4)} AS avg_daily_return
+  {sq.mean_half_away('p.daily_return_pct', 4, 4)} AS avg_daily_return
 FROM prices p JOIN metadata m ON m.ticker = p.ticker
 GROUP BY m.country, month ORDER BY m.country, month""")
 
@@ -383,19 +370,11 @@ SELECT rsi_zone, count(*) AS rows FROM prices WHERE rsi_zone IS NOT NULL
 GROUP BY rsi_zone ORDER BY rows DESC, rsi_zone""")
 
 
-def _sql_even(x: str, in_digits: int, out_digits: int) -> str:
-    """Exact mean rounded half to even (DuckDB), NULL when no values."""
-    t = f"CAST(round_even({x} * {10 ** in_digits}, 0) AS BIGINT)"
-    d = 10 ** (in_digits - out_digits)
-    return (f"CASE WHEN count({x}) > 0 THEN round_even(CAST(sum({t}) AS DOUBLE) / "
-            f"(count({x}) * {d}), 0) / {float(10 ** out_digits)} END")
-
-
 FEATURE_SUMMARY_SQL = _sql(f"""
 SELECT ticker, count(*) AS trading_days,
-  {_sql_even('daily_return_pct', 4, 2)} AS avg_daily_return,
-  {_sql_even('volatility_21', 4, 2)} AS avg_volatility,
-  {_sql_even('rsi_14', 2, 2)} AS avg_rsi,
+  {sq.mean_half_even('daily_return_pct', 4, 2)} AS avg_daily_return,
+  {sq.mean_half_even('volatility_21', 4, 2)} AS avg_volatility,
+  {sq.mean_half_even('rsi_14', 2, 2)} AS avg_rsi,
   round_even(CAST(round_even(arg_max(cumulative_return_pct, CASE WHEN cumulative_return_pct
     IS NOT NULL THEN date END) * 10000, 0) AS BIGINT) / 100.0, 0) / 100 AS cumulative_return,
   count(*) FILTER (WHERE signal = 'Buy') AS buy_signals,

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.functions.rounding import mean_rounded, ticks
-from marketframe.operators.indicators import run_stamp
+from marketframe.functions.sqltext import with_ctes
+from marketframe.operators.bars import BARS_CTE
+from marketframe.operators.indicators import FEATURES_CTE, run_stamp
 from marketframe.operators.joins import with_attributes
 from marketframe.schemas import ETL_AUDIT, STOCK_METADATA, STOCK_PRICES, names
 
@@ -219,6 +221,24 @@ latest AS (
 )"""
 
 
-def with_ctes(*fragments: str, query: str) -> str:
-    """Join CTE fragments into one ``WITH`` query."""
-    return "WITH " + ",".join(f.strip("\n") for f in fragments) + "\n" + query
+def _on_prices(query: str) -> str:
+    return with_ctes(BARS_CTE, FEATURES_CTE, PRICES_CTE, query=query)
+
+
+#: Reference SQL (DuckDB) of the default extraction, features and tables.
+LOAD_STOCK_PRICES_SQL = _on_prices("SELECT * FROM prices")
+BUILD_STOCK_METADATA_SQL = _on_prices("SELECT * FROM metadata")
+VERIFY_LOAD_SQL = _on_prices("""
+SELECT (SELECT count(*) FROM prices) AS rows_inserted, (SELECT count(*) FROM prices) AS rows_verified,
+  (SELECT count(*) FROM metadata) AS metadata_rows,
+  (SELECT count(DISTINCT ticker) FROM prices) AS tickers,
+  (SELECT count(*) FROM metadata) = (SELECT count(DISTINCT ticker) FROM prices) AS matches""")
+CONSTRAINT_VIOLATIONS_SQL = _on_prices("""
+SELECT check_name, violations, violations > 0 AS fatal FROM (
+  SELECT 'null_ticker' AS check_name, count(*) FILTER (WHERE ticker IS NULL) AS violations FROM prices
+  UNION ALL SELECT 'null_company_name', count(*) FILTER (WHERE company_name IS NULL) FROM prices
+  UNION ALL SELECT 'null_date', count(*) FILTER (WHERE date IS NULL) FROM prices
+  UNION ALL SELECT 'null_close', count(*) FILTER (WHERE close IS NULL) FROM prices
+  UNION ALL SELECT 'null_loaded_at', count(*) FILTER (WHERE loaded_at IS NULL) FROM prices
+  UNION ALL SELECT 'duplicate_price_key', count(*) - count(DISTINCT (ticker, date)) FROM prices
+  UNION ALL SELECT 'duplicate_metadata_ticker', count(*) - count(DISTINCT ticker) FROM metadata)""")

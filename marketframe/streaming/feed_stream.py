@@ -118,3 +118,19 @@ def batch_run_quality(feed: DataFrame) -> DataFrame:
     """The same report computed in one batch pass over the whole feed."""
     cols = [f.name for f in schemas.FEED.fields]
     return _fold(feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")))
+
+
+#: Reference SQL (DuckDB): the per-run quality report over the whole feed.
+STREAM_RUN_QUALITY_SQL = """
+WITH distinct_rows AS (
+  SELECT ticker, "Close", "Volume", extracted_at, count(*) AS copies
+  FROM price_feed
+  GROUP BY ticker, company_name, "Date", "Open", "High", "Low", "Close", "Volume", "Dividends",
+           "Stock_Splits", extracted_at
+)
+SELECT extracted_at, sum(copies) AS rows, count(DISTINCT ticker) AS tickers,
+  coalesce(sum(copies) FILTER (WHERE "Close" IS NULL OR isnan("Close")), 0) AS null_close,
+  coalesce(sum(copies) FILTER (WHERE "Close" = 0), 0) AS zero_close,
+  coalesce(sum(copies) FILTER (WHERE "Volume" IS NULL OR isnan("Volume")), 0) AS null_volume,
+  sum(copies) - count(*) AS repeated_rows
+FROM distinct_rows GROUP BY extracted_at"""
