@@ -111,20 +111,22 @@ def extract_raw_bars(feed: DataFrame, as_of: dt.date | str | None = None,
 
 
 #: Reference SQL (DuckDB): landed rows normalised, over the view ``price_feed``.
+#: NaN is detected through its text form: DuckDB can fold ``isnan`` to false
+#: from Parquet min/max statistics, which leave NaN out.
 FEED_ROWS_CTE = """
 feed_rows AS (
   SELECT ticker, company_name,
          TRY_CAST(substr("Date", 1, 10) AS DATE) AS date,
-         round_even(CASE WHEN isnan("Open") THEN NULL ELSE "Open" END * 10000, 0) / 10000 AS open,
-         round_even(CASE WHEN isnan("High") THEN NULL ELSE "High" END * 10000, 0) / 10000 AS high,
-         round_even(CASE WHEN isnan("Low") THEN NULL ELSE "Low" END * 10000, 0) / 10000 AS low,
-         round_even(CASE WHEN isnan("Close") THEN NULL ELSE "Close" END * 10000, 0) / 10000 AS close,
-         CAST(trunc(coalesce(CASE WHEN isnan("Volume") THEN NULL ELSE "Volume" END, 0)) AS BIGINT) AS volume,
-         CASE WHEN isnan("Dividends") THEN NULL ELSE "Dividends" END AS dividends,
-         CASE WHEN isnan("Stock_Splits") THEN NULL ELSE "Stock_Splits" END AS stock_splits,
+         round_even(CASE WHEN (lower(CAST("Open" AS VARCHAR)) LIKE '%nan') THEN NULL ELSE "Open" END * 10000, 0) / 10000 AS open,
+         round_even(CASE WHEN (lower(CAST("High" AS VARCHAR)) LIKE '%nan') THEN NULL ELSE "High" END * 10000, 0) / 10000 AS high,
+         round_even(CASE WHEN (lower(CAST("Low" AS VARCHAR)) LIKE '%nan') THEN NULL ELSE "Low" END * 10000, 0) / 10000 AS low,
+         round_even(CASE WHEN (lower(CAST("Close" AS VARCHAR)) LIKE '%nan') THEN NULL ELSE "Close" END * 10000, 0) / 10000 AS close,
+         CAST(trunc(coalesce(CASE WHEN (lower(CAST("Volume" AS VARCHAR)) LIKE '%nan') THEN NULL ELSE "Volume" END, 0)) AS BIGINT) AS volume,
+         CASE WHEN (lower(CAST("Dividends" AS VARCHAR)) LIKE '%nan') THEN NULL ELSE "Dividends" END AS dividends,
+         CASE WHEN (lower(CAST("Stock_Splits" AS VARCHAR)) LIKE '%nan') THEN NULL ELSE "Stock_Splits" END AS stock_splits,
          extracted_at,
-         CASE WHEN "Volume" IS NULL OR isnan("Volume") THEN 0 ELSE 1 END AS has_vol,
-         CASE WHEN "Volume" IS NULL OR isnan("Volume") THEN 0 ELSE "Volume" END AS vol
+         CASE WHEN "Volume" IS NULL OR (lower(CAST("Volume" AS VARCHAR)) LIKE '%nan') THEN 0 ELSE 1 END AS has_vol,
+         CASE WHEN "Volume" IS NULL OR (lower(CAST("Volume" AS VARCHAR)) LIKE '%nan') THEN 0 ELSE "Volume" END AS vol
   FROM price_feed
 )"""
 

@@ -73,21 +73,24 @@ def return_histogram(prices: DataFrame, bin_width: float = 0.5) -> DataFrame:
 def market_leaders(prices: DataFrame, metadata: DataFrame) -> DataFrame:
     """The best-performing and the most volatile ticker by their latest rows.
 
-    NULLs never win and ties go to the smallest ticker; each pick is a top-1
-    (a bounded per-partition sort), then the two rows are joined to names.
+    NULLs never win and ties go to the smallest ticker (then the smallest
+    name, should a ticker carry two); each pick is a top-1, a bounded
+    per-partition sort.
     """
     latest = latest_per_ticker(prices.select("ticker", "date", "cumulative_return_pct",
                                              "volatility_21"))
 
+    named = with_metadata(latest, metadata, ["company_name"])
+
     def leader(metric: str, col: str) -> DataFrame:
-        return (latest.where(F.col(col).isNotNull())
-                .orderBy(F.col(col).desc(), F.col("ticker").asc()).limit(1)
-                .select(F.lit(metric).alias("metric"), "ticker", F.col(col).alias("value")))
+        return (named.where(F.col(col).isNotNull())
+                .orderBy(F.col(col).desc(), F.col("ticker").asc(), F.col("company_name").asc())
+                .limit(1)
+                .select(F.lit(metric).alias("metric"), "ticker", "company_name",
+                        F.col(col).alias("value")))
 
-    both = leader("best_performer", "cumulative_return_pct").unionByName(
+    return leader("best_performer", "cumulative_return_pct").unionByName(
         leader("most_volatile", "volatility_21"))
-    return (with_metadata(both, metadata, ["company_name"])
-            .select("metric", "ticker", "company_name", "value"))
 
 
 def ticker_scorecard(prices: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -195,13 +198,13 @@ SELECT * FROM (SELECT 'best_performer' AS metric, l.ticker, m.company_name,
                       l.cumulative_return_pct AS value
                FROM latest l JOIN metadata m ON m.ticker = l.ticker
                WHERE l.cumulative_return_pct IS NOT NULL
-               ORDER BY value DESC, l.ticker LIMIT 1)
+               ORDER BY value DESC, l.ticker, m.company_name LIMIT 1)
 UNION ALL
 SELECT * FROM (SELECT 'most_volatile' AS metric, l.ticker, m.company_name,
                       l.volatility_21 AS value
                FROM latest l JOIN metadata m ON m.ticker = l.ticker
                WHERE l.volatility_21 IS NOT NULL
-               ORDER BY value DESC, l.ticker LIMIT 1)""")
+               ORDER BY value DESC, l.ticker, m.company_name LIMIT 1)""")
 
 COUNTRY_SCORECARD_SQL = _sql(f"""
 SELECT m.country, count(*) AS tickers,

@@ -129,8 +129,8 @@ WITH distinct_rows AS (
            "Stock_Splits", extracted_at
 )
 SELECT extracted_at, sum(copies) AS rows, count(DISTINCT ticker) AS tickers,
-  coalesce(sum(copies) FILTER (WHERE "Close" IS NULL OR isnan("Close")), 0) AS null_close,
+  coalesce(sum(copies) FILTER (WHERE "Close" IS NULL OR (lower(CAST("Close" AS VARCHAR)) LIKE '%nan')), 0) AS null_close,
   coalesce(sum(copies) FILTER (WHERE "Close" = 0), 0) AS zero_close,
-  coalesce(sum(copies) FILTER (WHERE "Volume" IS NULL OR isnan("Volume")), 0) AS null_volume,
+  coalesce(sum(copies) FILTER (WHERE "Volume" IS NULL OR (lower(CAST("Volume" AS VARCHAR)) LIKE '%nan')), 0) AS null_volume,
   sum(copies) - count(*) AS repeated_rows
 FROM distinct_rows GROUP BY extracted_at"""
