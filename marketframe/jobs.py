@@ -37,6 +37,17 @@ class Defaults:
     run_ts: dt.datetime
 
 
+_DEFAULTS: dict[tuple, Defaults] = {}
+
+
+def _fingerprint(path: str) -> tuple | None:
+    """(path, size, mtime) of a local landed table, None elsewhere."""
+    if not os.path.exists(path):
+        return None
+    st = os.stat(path)
+    return (path, st.st_size, st.st_mtime_ns)
+
+
 def feed_defaults(feed: DataFrame) -> Defaults:
     row = feed.agg(F.max(trading_day("Date")).alias("d"),
                    F.max("extracted_at").alias("ts")).first()
@@ -56,8 +67,15 @@ class Pipeline:
 
     @property
     def defaults(self) -> Defaults:
+        """Computed once per landed feed file (one small aggregate)."""
         if self._defaults is None:
-            self._defaults = feed_defaults(self.feed)
+            key = _fingerprint(table_path(self.source, "price_feed"))
+            if key is not None and key in _DEFAULTS:
+                self._defaults = _DEFAULTS[key]
+            else:
+                self._defaults = feed_defaults(self.feed)
+                if key is not None:
+                    _DEFAULTS[key] = self._defaults
         return self._defaults
 
     def bars(self) -> DataFrame:

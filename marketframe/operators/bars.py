@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.rounding import half_even, nan_to_null
@@ -63,21 +63,32 @@ def winner_struct() -> Column:
     return F.struct("extracted_at", "_vol_rank", *_VALUE_COLS)
 
 
+def winner_order() -> list[Column]:
+    """``winner_struct``'s order as sort keys, best row first.
+
+    Descending with NULLs last is the order ``max`` gives a struct (a NULL
+    field loses to any value)."""
+    return [F.col(c).desc_nulls_last() for c in ["extracted_at", "_vol_rank", *_VALUE_COLS]]
+
+
 def newest_bars(normalized: DataFrame) -> DataFrame:
     """One bar per (ticker, date): the newest fetch wins.
 
-    Input is ``normalized_feed`` output.  Rows with no parseable day are not
-    bars and are left out.
+    Input is ``normalized_feed`` output.  Exact repeats are removed first by
+    a hash aggregate on the whole row, whose map-side step collapses large
+    groups of copies before any shuffle and whose key spreads a busy ticker
+    over many tasks.  What remains per ticker is at most a few versions per
+    trading day, so the per-ticker window that keeps each day's best version
+    is bounded by the calendar.  Its sort, (ticker, date, best first), also
+    serves every later window ordered by date, so indicators add no sort.
+
+    Rows with no parseable day are not bars and are left out.
     """
-    win = (normalized.where(F.col("date").isNotNull())
-           .groupBy("ticker", "date").agg(F.max(winner_struct()).alias("w")))
-    return win.select(
-        "ticker",
-        F.col("w.company_name").alias("company_name"),
-        "date",
-        *[F.col(f"w.{c}").alias(c) for c in _VALUE_COLS[1:]],
-        F.col("w.extracted_at").alias("extracted_at"),
-    )
+    versions = normalized.where(F.col("date").isNotNull()).distinct()
+    best_first = Window.partitionBy("ticker").orderBy(F.col("date"), *winner_order())
+    ranked = versions.withColumn("_prev_day", F.lag("date").over(best_first))
+    first = ranked.where(F.col("_prev_day").isNull() | (F.col("_prev_day") != F.col("date")))
+    return first.select("ticker", "company_name", "date", *_VALUE_COLS[1:], "extracted_at")
 
 
 def default_as_of(feed: DataFrame) -> dt.date:

@@ -5,22 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest dimension, in rows, that a lookup join broadcasts.  A universe of
-#: listings has a natural bound (every listing on earth is a few million
-#: rows); beyond the limit the join falls back to a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Left join a small table read from storage onto facts.
-
-    The dimension is counted first (a metadata-sized scan); it is broadcast
-    only when the count proves it small, otherwise Spark's planner and
-    adaptive execution choose the join.
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join a dimension read from storage onto facts.
+
+    No broadcast hint: Spark broadcasts the dimension only when its size
+    estimate is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive
+    execution re-checks the real size at run time).  Beyond it the join is a
+    sort-merge join, and because facts coming out of the per-ticker windows
+    are already hash-partitioned by ticker, only the dimension is shuffled.
     """
-    small = dim.count() <= row_limit
-    return facts.join(F.broadcast(dim) if small else dim, key, how)
+    return facts.join(dim, key, how)
 
 
 def with_attributes(summary: DataFrame, universe: DataFrame,

@@ -10,7 +10,6 @@ from marketframe.functions import sqltext as sq
 from marketframe.functions.rounding import ratio_half_even
 from marketframe.operators.bars import BARS_CTE, trading_day
 from marketframe.operators.indicators import FEATURES_CTE
-from marketframe.operators.joins import BROADCAST_ROW_LIMIT
 from marketframe.schemas import FEED_REQUIRED
 
 
@@ -131,8 +130,8 @@ def stale_tickers(bars: DataFrame) -> DataFrame:
 
 
 def _universe_keys(universe: DataFrame, cols=("ticker",)) -> DataFrame:
-    dim = universe.select(*cols)
-    return F.broadcast(dim) if dim.count() <= BROADCAST_ROW_LIMIT else dim
+    """Universe columns for a lookup; Spark broadcasts them when small."""
+    return universe.select(*cols)
 
 
 def unknown_tickers(bars: DataFrame, universe: DataFrame) -> DataFrame:

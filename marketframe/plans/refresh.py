@@ -48,10 +48,12 @@ def extract_stage(feed: DataFrame, universe: DataFrame, exports: str, as_of=None
     """Check the landed feed, write the per-ticker and combined bar exports
     and return the combined export's path with the ingest summary."""
     quality.require_input(feed, schemas.FEED_REQUIRED, "price_feed")
-    bars = extract_raw_bars(feed, as_of, days)
-    write_bars_by_ticker(bars, f"{exports}/bars_by_ticker", fmt="csv")
     path = f"{exports}/bars"
-    write_sorted(bars, path, fmt)
+    write_sorted(extract_raw_bars(feed, as_of, days), path, fmt)
+    # the per-ticker folders come from the stored export: the bars are
+    # derived once, and the export is already clustered by ticker
+    stored = read_export(feed.sparkSession, path, schemas.BARS, schemas.BARS_REQUIRED, fmt)
+    write_bars_by_ticker(stored, f"{exports}/bars_by_ticker", fmt="csv", clustered=True)
     summary = ingest_summary(feed, universe)
     require_some_success(summary)
     return path, summary

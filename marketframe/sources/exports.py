@@ -32,14 +32,18 @@ def ticker_folder_key(ticker="ticker"):
 
 
 def write_bars_by_ticker(bars: DataFrame, path: str, fmt: str = "csv",
-                         mode: str = "errorifexists") -> None:
+                         mode: str = "errorifexists", clustered: bool = False) -> None:
     """One folder per ticker, ``ticker_key=<ticker with '.' as '_'>``.
 
     Rows are clustered by the folder key first so each task writes few
-    folders; within a folder rows are in date order.
+    folders (skipped when ``clustered``: the input already holds each
+    ticker in one partition, as a sorted export does); within a folder rows
+    are in date order.
     """
     keyed = bars.withColumn("ticker_key", ticker_folder_key())
-    out = keyed.repartition("ticker_key").sortWithinPartitions("ticker_key", "date")
+    if not clustered:
+        keyed = keyed.repartition("ticker_key")
+    out = keyed.sortWithinPartitions("ticker_key", "date")
     writer = out.write.mode(mode).partitionBy("ticker_key")
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
