@@ -243,6 +243,15 @@ def stale_tickers(spark: SparkSession, source: str) -> DataFrame:
     return quality.stale_tickers(Pipeline(spark, source).bars())
 
 
+def corporate_actions(spark: SparkSession, source: str) -> DataFrame:
+    return quality.corporate_actions(Pipeline(spark, source).bars())
+
+
+def exchange_coverage(spark: SparkSession, source: str) -> DataFrame:
+    p = Pipeline(spark, source)
+    return quality.exchange_coverage(p.bars(), p.instruments)
+
+
 def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     """The seven load checks over the candidate fact and dimension rows."""
     return wh.constraint_violations(*Pipeline(spark, source).tables())

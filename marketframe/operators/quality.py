@@ -237,3 +237,40 @@ SELECT b.ticker, i.company_name AS universe_name,
 FROM bars b JOIN instruments i ON i.ticker = b.ticker
 GROUP BY b.ticker, i.company_name
 HAVING bool_or(b.company_name IS DISTINCT FROM i.company_name)""")
+
+
+def corporate_actions(bars: DataFrame) -> DataFrame:
+    """Bars carrying a cash dividend or a split, the days on which providers
+    re-adjust earlier prices; one row per (ticker, date)."""
+    div, split = F.col("dividends"), F.col("stock_splits")
+    return (bars.where((div != 0) | (split != 0))
+            .select("ticker", "date", "close", "dividends", "stock_splits",
+                    F.when((div != 0) & (split != 0), "dividend+split")
+                    .when(split != 0, "split").otherwise("dividend").alias("action")))
+
+
+def exchange_coverage(bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """Per exchange: listings in the universe, listings with bars, and the
+    newest bar among them.  Both sides are reduced to one row per ticker
+    before the join."""
+    latest = bars.groupBy("ticker").agg(F.max("date").alias("last_date"))
+    listed = universe.select("ticker", "exchange")
+    return (listed.join(latest, "ticker", "left").groupBy("exchange")
+            .agg(F.count(F.lit(1)).alias("listings"),
+                 F.count("last_date").alias("listings_with_bars"),
+                 F.max("last_date").alias("newest_bar")))
+
+
+CORPORATE_ACTIONS_SQL = _on_bars("""
+SELECT ticker, date, close, dividends, stock_splits,
+  CASE WHEN dividends <> 0 AND stock_splits <> 0 THEN 'dividend+split'
+       WHEN stock_splits <> 0 THEN 'split' ELSE 'dividend' END AS action
+FROM bars WHERE dividends <> 0 OR stock_splits <> 0""")
+
+EXCHANGE_COVERAGE_SQL = _on_bars("""
+SELECT i.exchange, count(*) AS listings, count(l.last_date) AS listings_with_bars,
+       max(l.last_date) AS newest_bar
+FROM instruments i
+LEFT JOIN (SELECT ticker, max(date) AS last_date FROM bars GROUP BY ticker) l
+  ON l.ticker = i.ticker
+GROUP BY i.exchange""")

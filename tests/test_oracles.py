@@ -64,6 +64,8 @@ CASES = {
     "market_leaders": (jobs.market_leaders, dashboard.MARKET_LEADERS_SQL),
     "ticker_scorecard": (jobs.ticker_scorecard, dashboard.TICKER_SCORECARD_SQL),
     "country_scorecard": (jobs.country_scorecard, dashboard.COUNTRY_SCORECARD_SQL),
+    "corporate_actions": (jobs.corporate_actions, quality.CORPORATE_ACTIONS_SQL),
+    "exchange_coverage": (jobs.exchange_coverage, quality.EXCHANGE_COVERAGE_SQL),
 }
 
 ORDERED = {"portfolio_snapshot", "best_performers", "worst_performers", "current_rsi",
