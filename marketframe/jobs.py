@@ -18,12 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe import session
+from marketframe import schemas, session
 from marketframe.operators import feed_history, quality
 from marketframe.operators.bars import extract_raw_bars as _extract, trading_day
 from marketframe.operators.indicators import compute_features as _features
 from marketframe.plans import dashboard, refresh, reports, upsert
 from marketframe.plans import warehouse as wh
+from marketframe.sources.exports import read_export
 from marketframe.sources.tables import load_source, table_path
 from marketframe.streaming import feed_stream
 
@@ -61,10 +62,17 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, source: str):
         self.spark, self.source = spark, source
-        self.feed = load_source(spark, source, "price_feed")
         self.instruments = load_source(spark, source, "instruments")
+        self._feed: DataFrame | None = None
         self._defaults: Defaults | None = None
 
+    @property
+    def feed(self) -> DataFrame:
+        """The landed feed, read (and its columns checked) on first use."""
+        if self._feed is None:
+            self._feed = load_source(self.spark, self.source, "price_feed")
+        return self._feed
+
     @property
     def defaults(self) -> Defaults:
         """Computed once per landed feed file (one small aggregate)."""
@@ -99,11 +107,23 @@ class Pipeline:
 # --- extraction and features -------------------------------------------------
 
 def extract_raw_bars(spark: SparkSession, source: str) -> DataFrame:
-    return Pipeline(spark, source).bars()
+    """The extraction stage: checked read of the landed feed, the combined
+    and per-ticker bar exports and the ingest summary; returns the stored
+    combined export."""
+    p = Pipeline(spark, source)
+    exports = refresh.new_exports(_storage(spark, source, "extract_raw_bars"))
+    path, _ = refresh.extract_stage(p.feed, p.instruments, exports, p.defaults.as_of)
+    return read_export(spark, path, schemas.BARS, schemas.BARS_REQUIRED)
 
 
 def compute_features(spark: SparkSession, source: str) -> DataFrame:
-    return Pipeline(spark, source).features()
+    """Extraction then the transform stage: features derived from the stored
+    bar export, quality warnings, and the features export, read back."""
+    p = Pipeline(spark, source)
+    exports = refresh.new_exports(_storage(spark, source, "compute_features"))
+    bars_path, _ = refresh.extract_stage(p.feed, p.instruments, exports, p.defaults.as_of)
+    path, _ = refresh.transform_stage(spark, bars_path, p.instruments, p.defaults.run_ts, exports)
+    return read_export(spark, path, schemas.FEATURES, schemas.FEATURES_REQUIRED)
 
 
 # --- reports -----------------------------------------------------------------
@@ -312,8 +332,17 @@ def _storage(spark: SparkSession, source: str, job: str) -> str:
 def _refreshed(spark: SparkSession, source: str, job: str) -> refresh.RefreshResult:
     p = Pipeline(spark, source)
     run_id = next_run_id(load_source(spark, source, "load_audit"))
-    return refresh.run_daily_refresh(spark, p.feed, p.instruments, _storage(spark, source, job),
-                                     run_id, p.defaults.run_ts, p.defaults.as_of)
+    try:
+        defaults = p.defaults
+    except Exception:  # an unreadable feed: the attempt fails in its extract stage
+        defaults = Defaults(None, session_now())
+    return refresh.run_daily_refresh(spark, lambda: p.feed, p.instruments,
+                                     _storage(spark, source, job), run_id, defaults.run_ts,
+                                     defaults.as_of)
+
+
+def session_now() -> dt.datetime:
+    return dt.datetime.now().replace(microsecond=0)
 
 
 def _loaded(spark: SparkSession, source: str, job: str) -> refresh.RefreshResult:

@@ -10,6 +10,7 @@ tables readers use change only when an attempt succeeds.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -26,6 +27,9 @@ from marketframe.plans import warehouse as wh
 from marketframe.sources.exports import read_export, write_bars_by_ticker, write_sorted
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class RefreshResult:
     """What a refresh attempt did; ``audit`` is the row it appended."""
@@ -45,8 +49,9 @@ class StageFailed(RuntimeError):
 
 def extract_stage(feed: DataFrame, universe: DataFrame, exports: str, as_of=None,
                   days: int = 365, fmt: str = "parquet") -> tuple[str, DataFrame]:
-    """Check the landed feed, write the per-ticker and combined bar exports
-    and return the combined export's path with the ingest summary."""
+    """Check the landed feed, write the combined and per-ticker bar exports,
+    record which universe tickers delivered bars in the newest run (failing
+    when none did) and return the combined export's path with that summary."""
     quality.require_input(feed, schemas.FEED_REQUIRED, "price_feed")
     path = f"{exports}/bars"
     write_sorted(extract_raw_bars(feed, as_of, days), path, fmt)
@@ -55,6 +60,7 @@ def extract_stage(feed: DataFrame, universe: DataFrame, exports: str, as_of=None
     stored = read_export(feed.sparkSession, path, schemas.BARS, schemas.BARS_REQUIRED, fmt)
     write_bars_by_ticker(stored, f"{exports}/bars_by_ticker", fmt="csv", clustered=True)
     summary = ingest_summary(feed, universe)
+    summary.write.mode("errorifexists").parquet(f"{exports}/ingest_summary")
     require_some_success(summary)
     return path, summary
 
@@ -76,6 +82,9 @@ def transform_stage(spark: SparkSession, bars_path: str, universe: DataFrame, ru
         "duplicate_keys": bars.groupBy("ticker", "date").count().where("count > 1").count(),
         "thin_series": quality.thin_series(stored).count(),
     }
+    for check, found in warnings.items():
+        if found:
+            log.warning("transform: %s: %d finding(s); all rows kept", check, found)
     return path, warnings
 
 
@@ -96,20 +105,30 @@ def load_stage(spark: SparkSession, features_path: str, universe: DataFrame, run
     return location, rows, verified
 
 
-def run_daily_refresh(spark: SparkSession, feed: DataFrame, universe: DataFrame, root: str,
+def new_exports(root: str, run_id: int | None = None) -> str:
+    """A fresh exports folder for one attempt."""
+    run = "" if run_id is None else f"run_id={int(run_id)}/"
+    return f"{root.rstrip('/')}/exports/{run}attempt={uuid.uuid4().hex}"
+
+
+def run_daily_refresh(spark: SparkSession, feed, universe: DataFrame, root: str,
                       run_id: int, run_ts: dt.datetime, as_of=None, days: int = 365,
                       fmt: str = "parquet") -> RefreshResult:
     """One refresh attempt; returns its outcome and the appended audit row.
 
+    ``feed`` is the landed feed, or a function that reads it (so that a feed
+    which cannot be read fails the extract stage and is audited).
     ``failed_tickers`` are universe tickers without feed rows in the newest
     run; ``tickers`` are the distinct fact tickers (of the new tables on
     success, of the candidate features when a later stage failed).
     """
     started = time.monotonic()
-    exports = f"{root.rstrip('/')}/exports/run_id={int(run_id)}/attempt={uuid.uuid4().hex}"
+    exports = new_exports(root, run_id)
     phase, location, rows, warnings = "extract", None, 0, {}
     summary = tickers = None
     try:
+        if callable(feed):
+            feed = feed()
         bars_path, summary = extract_stage(feed, universe, exports, as_of, days, fmt)
         phase = "transform"
         features_path, warnings = transform_stage(spark, bars_path, universe, run_ts, exports,
@@ -127,7 +146,12 @@ def run_daily_refresh(spark: SparkSession, feed: DataFrame, universe: DataFrame,
     except Exception as exc:  # every failure is audited, then reported
         status, notes, failed_phase, rows, location = "FAILED", f"{phase} failed: {exc}", \
             phase, 0, None
-    failed = _failed_tickers(feed, universe) if summary is None else _failed_from(summary, feed)
+    if summary is not None:
+        failed = _failed_from(summary)
+    elif isinstance(feed, DataFrame):
+        failed = _failed_tickers(feed, universe)
+    else:
+        failed = []
     record = {
         "run_id": int(run_id), "phase": "load", "run_timestamp": run_ts,
         "rows_loaded": int(rows), "tickers": tickers or [], "status": status,
@@ -144,13 +168,15 @@ def _sorted_tickers(df: DataFrame) -> list[str]:
 
 
 def _failed_tickers(feed: DataFrame, universe: DataFrame) -> list[str]:
+    """Universe tickers without rows in the newest run, or [] when the feed
+    itself is unusable."""
     try:
-        return _failed_from(ingest_summary(feed, universe), feed)
+        return _failed_from(ingest_summary(feed, universe))
     except Exception:
         return []
 
 
-def _failed_from(summary: DataFrame, feed: DataFrame) -> list[str]:
+def _failed_from(summary: DataFrame) -> list[str]:
     row = (summary.where(F.col("status") == "FAILED")
            .agg(F.array_sort(F.collect_list("ticker"))).first())
     return list(row[0] or [])

@@ -44,8 +44,22 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return conform(spark.read.parquet(path), schema)
 
 
+class MissingColumns(RuntimeError):
+    """A landed table lacks required columns."""
+
+
 def read_price_feed(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.FEED)
+    """The landed feed with the declared schema.
+
+    Required columns are checked against the file's own columns (ignoring
+    case) before conforming, which would otherwise fill them with NULLs.
+    """
+    raw = spark.read.parquet(path)
+    present = {c.lower() for c in raw.columns}
+    missing = sorted(c for c in schemas.FEED_REQUIRED if c.lower() not in present)
+    if missing:
+        raise MissingColumns(f"price_feed lacks required columns: {', '.join(missing)}")
+    return conform(raw, schemas.FEED)
 
 
 def read_instruments(spark: SparkSession, path: str) -> DataFrame:
@@ -62,8 +76,9 @@ def read_load_audit(spark: SparkSession, path: str) -> DataFrame:
 
 def load_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one of the landed tables of a source folder by name."""
+    if name == "price_feed":
+        return read_price_feed(spark, table_path(source, name))
     readers = {
-        "price_feed": schemas.FEED,
         "instruments": schemas.INSTRUMENTS,
         "fetch_errors": schemas.FETCH_ERRORS,
         "load_audit": schemas.LOAD_AUDIT,

@@ -69,3 +69,17 @@ def test_rerun_with_same_run_id_supersedes_partial_output(spark, scratch, inputs
 def test_verify_load_job(spark, small_source):
     row = jobs.verify_load(spark, small_source).first()
     assert row.matches and row.rows_inserted == row.rows_verified
+
+
+def test_landed_file_missing_a_column_is_an_audited_extract_failure(spark, scratch, small_source):
+    source = tempfile.mkdtemp(prefix="src-", dir=scratch)
+    spark.read.parquet(f"{small_source}/price_feed.parquet").drop("Close").write.parquet(
+        f"{source}/price_feed.parquet")
+    for name in ("instruments", "load_audit", "fetch_errors"):
+        spark.read.parquet(f"{small_source}/{name}.parquet").write.parquet(
+            f"{source}/{name}.parquet")
+    row = jobs.run_daily_refresh(spark, source).first()
+    assert (row.status, row.failed_phase, row.rows_loaded) == ("FAILED", "extract", 0)
+    assert "Close" in row.notes
+    check = jobs.input_check(spark, source).first()
+    assert check.missing_columns == ["Close"] and check.fatal
