@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.rounding import half_even, nan_to_null
+from marketframe.schemas import BARS
 
 
 def trading_day(date_text: Column | str = "Date") -> Column:
@@ -91,6 +92,25 @@ def newest_bars(normalized: DataFrame) -> DataFrame:
     return first.select("ticker", "company_name", "date", *_VALUE_COLS[1:], "extracted_at")
 
 
+def normalize_columns(history: DataFrame, listed=None) -> DataFrame:
+    """Provider-style history to bar column names: lower case, spaces as
+    ``_``, ``ticker`` and ``company_name`` first, keeping only the listed
+    columns that exist (``stock_splits`` included when supplied)."""
+    listed = listed or [f.name for f in BARS.fields]
+    renamed = history.toDF(*[c.strip().lower().replace(" ", "_") for c in history.columns])
+    keep = [c for c in listed if c in renamed.columns]
+    return renamed.select(*keep)
+
+
+def combine_bars(*frames: DataFrame) -> DataFrame:
+    """Union bar sets by column name, keeping duplicates; a column missing
+    from a set reads NULL there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def default_as_of(feed: DataFrame) -> dt.date:
     """The day after the newest trading day in the feed."""
     newest = feed.agg(F.max(trading_day("Date")).alias("d")).first()["d"]

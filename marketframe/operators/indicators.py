@@ -44,40 +44,76 @@ def _full(col: Column, n: int) -> Column:
     return F.count(col).over(_last(n)) == n
 
 
+def daily_return(close: str = "close") -> Column:
+    """``100 * (close / previous close - 1)``, half even at 4 decimals."""
+    prior = F.lag(close).over(by_ticker())
+    return half_even(F.lit(100.0) * (F.try_divide(F.col(close), prior) - F.lit(1.0)), 4)
+
+
+def moving_average(n: int, close_ticks: str = "_close_ticks") -> Column:
+    """Mean of the last n closes (from exact ticks), half even at 4 decimals."""
+    mean_ticks = F.try_divide(F.sum(close_ticks).over(_last(n)), F.lit(float(n)))
+    return F.when(_full(F.col(close_ticks), n), F.rint(mean_ticks) / F.lit(1e4))
+
+
+def volatility(n: int = VOLATILITY_WINDOW, returns: str = "daily_return_pct") -> Column:
+    """Sample standard deviation of the last n rounded returns (not
+    annualised), half even at 4 decimals."""
+    ret = F.col(returns)
+    return F.when(_full(ret, n), half_even(F.stddev_samp(ret).over(_last(n)), 4))
+
+
+def close_change(close_ticks: str = "_close_ticks") -> Column:
+    """Tick change from the previous close (NULL when either is NULL)."""
+    return F.col(close_ticks) - F.lag(close_ticks).over(by_ticker())
+
+
+def rsi(period: int = RSI_PERIOD, change: str = "_delta") -> Column:
+    """``100 - 100 / (1 + gain / loss)`` from simple means of the last
+    ``period`` close changes, half even at 2 decimals; NULL without losses."""
+    d = F.col(change)
+    gains = F.sum(F.greatest(d, F.lit(0))).over(_last(period))
+    losses = F.sum(F.greatest(-d, F.lit(0))).over(_last(period))
+    value = half_even(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.try_divide(gains, losses)), 2)
+    return F.when(_full(d, period) & (losses > 0), value)
+
+
+def volume_change(volume: str = "volume") -> Column:
+    """``100 * (volume / previous volume - 1)``, half even at 2 decimals;
+    NULL after a zero-volume bar."""
+    prior = F.lag(volume).over(by_ticker())
+    return half_even(F.lit(100.0) * (F.try_divide(F.col(volume), prior) - F.lit(1.0)), 2)
+
+
+def cumulative_return(close: str = "close") -> Column:
+    """Return since the ticker's first bar (even if that close is NULL),
+    half even at 4 decimals."""
+    first_close = F.first(close, ignorenulls=False).over(
+        by_ticker().rowsBetween(Window.unboundedPreceding, 0))
+    return half_even(F.lit(100.0) * (F.try_divide(F.col(close), first_close) - F.lit(1.0)), 4)
+
+
 def add_indicators(bars: DataFrame, ma_windows=MA_WINDOWS, volatility_window=VOLATILITY_WINDOW,
                    rsi_period=RSI_PERIOD) -> DataFrame:
-    """Append the 13 indicator columns to bars, per ticker in date order."""
-    w = by_ticker()
-    t = "_close_ticks"
-    df = bars.withColumn(t, ticks("close", 4))
-    prior_close = F.lag("close").over(w)
-    prior_volume = F.lag("volume").over(w)
-    delta = F.col(t) - F.lag(t).over(w)
-    first_close = F.first("close", ignorenulls=False).over(
-        w.rowsBetween(Window.unboundedPreceding, 0))
+    """Append the 13 indicator columns to bars, per ticker in date order.
+
+    Three layers of ``withColumns`` on one window specification; Spark
+    evaluates them in a single sorted pass per ticker partition.
+    """
+    df = bars.withColumn("_close_ticks", ticks("close", 4))
     step1 = {
-        "daily_return_pct": half_even(
-            F.lit(100.0) * (F.try_divide(F.col("close"), prior_close) - F.lit(1.0)), 4),
-        "_delta": delta,
-        "volume_change_pct": half_even(
-            F.lit(100.0) * (F.try_divide(F.col("volume"), prior_volume) - F.lit(1.0)), 2),
-        "cumulative_return_pct": half_even(
-            F.lit(100.0) * (F.try_divide(F.col("close"), first_close) - F.lit(1.0)), 4),
+        "daily_return_pct": daily_return(),
+        "_delta": close_change(),
+        "volume_change_pct": volume_change(),
+        "cumulative_return_pct": cumulative_return(),
         "price_range": labels.price_range(F.col("high"), F.col("low")),
     }
     for n in ma_windows:
-        mean_ticks = F.try_divide(F.sum(t).over(_last(n)), F.lit(float(n)))
-        step1[f"ma_{n}"] = F.when(_full(F.col(t), n), F.rint(mean_ticks) / F.lit(1e4))
+        step1[f"ma_{n}"] = moving_average(n)
     df = df.withColumns(step1)
-
-    gains = F.sum(F.greatest(F.col("_delta"), F.lit(0))).over(_last(rsi_period))
-    losses = F.sum(F.greatest(-F.col("_delta"), F.lit(0))).over(_last(rsi_period))
-    rsi = half_even(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.try_divide(gains, losses)), 2)
-    ret = F.col("daily_return_pct")
-    vol = F.stddev_samp(ret).over(_last(volatility_window))
     df = df.withColumns({
-        f"volatility_{volatility_window}": F.when(_full(ret, volatility_window), half_even(vol, 4)),
-        f"rsi_{rsi_period}": F.when(_full(F.col("_delta"), rsi_period) & (losses > 0), rsi),
+        f"volatility_{volatility_window}": volatility(volatility_window),
+        f"rsi_{rsi_period}": rsi(rsi_period),
         "price_range_pct": labels.price_range_pct(F.col("price_range"), F.col("close")),
     })
     long_ma, short_ma, mid_ma = (f"ma_{max(ma_windows)}", f"ma_{min(ma_windows)}",
@@ -87,7 +123,7 @@ def add_indicators(bars: DataFrame, ma_windows=MA_WINDOWS, volatility_window=VOL
         "rsi_zone": labels.rsi_zone(F.col(f"rsi_{rsi_period}")),
         "signal": labels.signal(F.col(short_ma), F.col(mid_ma)),
     })
-    return df.drop(t, "_delta")
+    return df.drop("_close_ticks", "_delta")
 
 
 def drop_warmup(features: DataFrame) -> DataFrame:
