@@ -27,13 +27,14 @@ def run_index(feed: DataFrame) -> DataFrame:
         .alias("prev_run"))
 
 
-def expected_runs(runs: DataFrame, first_day) -> DataFrame:
-    """For each calendar day from ``first_day``, the earliest run whose own
-    calendar date is after it.  Run i covers the days from the previous run's
-    date up to the day before its own date."""
-    start = F.when(F.col("prev_run").isNull(), first_day).otherwise(F.to_date("prev_run"))
+def expected_runs(runs: DataFrame) -> DataFrame:
+    """For each calendar day from the first run's date on, the earliest run
+    whose own calendar date is after it.  Run i (i >= 1) covers the days from
+    run i-1's date up to the day before its own date; days before the first
+    run's date expect the first run and are handled by the caller."""
+    start = F.to_date("prev_run")
     end = F.date_sub(F.to_date("run"), 1)
-    return (runs.where(start <= end)
+    return (runs.where(F.col("prev_run").isNotNull() & (start <= end))
             .select(F.explode(F.sequence(start, end)).alias("date"),
                     F.col("run").alias("expected_at"), F.col("idx").alias("expected_idx")))
 
@@ -42,16 +43,24 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
     """Bars whose first arrival came after the first run following their day.
 
     ``runs_late`` counts the runs in between: the difference of run positions.
+    The run list and the day-to-run map are bounded by the schedule and the
+    calendar, so both are broadcast; the per-key minimum is a partial
+    aggregate.
     """
     keys = (feed.select("ticker", trading_day("Date").alias("date"), "extracted_at")
             .where(F.col("date").isNotNull())
             .groupBy("ticker", "date").agg(F.min("extracted_at").alias("first_seen_at")))
     runs = run_index(feed)
-    first_day = keys.agg(F.min("date")).scalar()
-    calendar = F.broadcast(expected_runs(runs, first_day))
+    calendar = F.broadcast(expected_runs(runs))
+    first_run = runs.where(F.col("idx") == 0).select("run").scalar()
     seen = F.broadcast(runs.select(F.col("run").alias("first_seen_at"),
                                    F.col("idx").alias("first_idx")))
-    late = keys.join(calendar, "date").where(F.col("first_seen_at") > F.col("expected_at"))
+    early = F.col("date") < F.to_date(first_run)
+    with_expected = keys.join(calendar, "date", "left").withColumns({
+        "expected_at": F.when(early, first_run).otherwise(F.col("expected_at")),
+        "expected_idx": F.when(early, F.lit(0)).otherwise(F.col("expected_idx"))})
+    late = with_expected.where(F.col("expected_at").isNotNull()
+                               & (F.col("first_seen_at") > F.col("expected_at")))
     return late.join(seen, "first_seen_at").select(
         "ticker", "date", "expected_at", "first_seen_at",
         (F.col("first_idx") - F.col("expected_idx")).cast("long").alias("runs_late"))
