@@ -147,6 +147,7 @@ country_rsi_zones = _report(reports.country_rsi_zones)
 monthly_country_returns = _report(reports.monthly_country_returns)
 signal_counts = _report(reports.signal_counts)
 price_vs_average = _report(reports.price_vs_average)
+sector_returns = _report(reports.sector_returns)
 
 
 def top_moves(spark: SparkSession, source: str) -> DataFrame:
@@ -272,6 +273,11 @@ def exchange_coverage(spark: SparkSession, source: str) -> DataFrame:
     return quality.exchange_coverage(p.bars(), p.instruments)
 
 
+def split_basis_breaks(spark: SparkSession, source: str) -> DataFrame:
+    p = Pipeline(spark, source)
+    return quality.split_basis_breaks(p.feed, p.bars())
+
+
 def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     """The seven load checks over the candidate fact and dimension rows."""
     return wh.constraint_violations(*Pipeline(spark, source).tables())

@@ -274,3 +274,40 @@ FROM instruments i
 LEFT JOIN (SELECT ticker, max(date) AS last_date FROM bars GROUP BY ticker) l
   ON l.ticker = i.ticker
 GROUP BY i.exchange""")
+
+
+def split_basis_breaks(feed: DataFrame, bars: DataFrame) -> DataFrame:
+    """Bars still on the price basis from before a split.
+
+    Providers adjust history for the splits known at fetch time.  A split
+    at day s first arrives in run R; a bar dated before s whose newest
+    fetch is older than R was never re-adjusted, so its prices sit on the
+    old basis and returns jump at the split.  One row per split with such
+    bars.  Splits are rare, so the join of bars to a ticker's splits pairs
+    each bar with only a handful of events.
+    """
+    events = (feed.where(F.col("Stock_Splits").isNotNull() & ~F.isnan("Stock_Splits")
+                         & (F.col("Stock_Splits") != 0))
+              .groupBy("ticker", trading_day("Date").alias("split_date"))
+              .agg(F.min("extracted_at").alias("split_seen_at"),
+                   F.max_by("Stock_Splits", "extracted_at").alias("split_ratio")))
+    stale = (bars.select("ticker", "date", "extracted_at").join(events, "ticker")
+             .where((F.col("date") < F.col("split_date"))
+                    & (F.col("extracted_at") < F.col("split_seen_at"))))
+    return stale.groupBy("ticker", "split_date", "split_ratio", "split_seen_at").agg(
+        F.count(F.lit(1)).alias("stale_bars"), F.min("date").alias("first_stale_date"),
+        F.max("date").alias("last_stale_date"))
+
+
+SPLIT_BASIS_BREAKS_SQL = _on_bars("""
+SELECT b.ticker, e.split_date, e.split_ratio, e.split_seen_at, count(*) AS stale_bars,
+       min(b.date) AS first_stale_date, max(b.date) AS last_stale_date
+FROM bars b JOIN (
+  SELECT ticker, TRY_CAST(substr("Date", 1, 10) AS DATE) AS split_date,
+         min(extracted_at) AS split_seen_at, arg_max("Stock_Splits", extracted_at) AS split_ratio
+  FROM price_feed
+  WHERE "Stock_Splits" IS NOT NULL AND NOT (lower(CAST("Stock_Splits" AS VARCHAR)) LIKE '%nan')
+    AND "Stock_Splits" <> 0
+  GROUP BY 1, 2) e ON e.ticker = b.ticker
+WHERE b.date < e.split_date AND b.extracted_at < e.split_seen_at
+GROUP BY b.ticker, e.split_date, e.split_ratio, e.split_seen_at""")

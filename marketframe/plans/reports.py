@@ -384,3 +384,21 @@ FROM features GROUP BY ticker""")
 PREVIEW_FEATURES_SQL = _sql("""
 SELECT ticker, date, close, daily_return_pct, ma_7, ma_21, rsi_14, volatility_21, signal,
        rsi_zone FROM features ORDER BY ticker, date LIMIT 5""")
+
+
+def sector_returns(prices: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Per sector of the dimension ('Unknown' included): tickers and the
+    unweighted mean latest cumulative return (2 decimals) and volatility
+    (4 decimals), half away from zero on exact values."""
+    rows = _latest_with(prices, metadata, ["cumulative_return_pct", "volatility_21"], ["sector"])
+    return rows.groupBy("sector").agg(
+        F.count(F.lit(1)).alias("tickers"),
+        avg_rounded("cumulative_return_pct", 4, 2).alias("avg_return_pct"),
+        avg_rounded("volatility_21", 4, 4).alias("avg_volatility"))
+
+
+SECTOR_RETURNS_SQL = _sql(f"""
+SELECT m.sector, count(*) AS tickers,
+  {sq.mean_half_away('l.cumulative_return_pct', 4, 2)} AS avg_return_pct,
+  {sq.mean_half_away('l.volatility_21', 4, 4)} AS avg_volatility
+FROM latest l JOIN metadata m ON m.ticker = l.ticker GROUP BY m.sector""")

@@ -66,6 +66,8 @@ CASES = {
     "country_scorecard": (jobs.country_scorecard, dashboard.COUNTRY_SCORECARD_SQL),
     "corporate_actions": (jobs.corporate_actions, quality.CORPORATE_ACTIONS_SQL),
     "exchange_coverage": (jobs.exchange_coverage, quality.EXCHANGE_COVERAGE_SQL),
+    "split_basis_breaks": (jobs.split_basis_breaks, quality.SPLIT_BASIS_BREAKS_SQL),
+    "sector_returns": (jobs.sector_returns, reports.SECTOR_RETURNS_SQL),
 }
 
 ORDERED = {"portfolio_snapshot", "best_performers", "worst_performers", "current_rsi",
