@@ -129,16 +129,32 @@ def lookback(bars: DataFrame, as_of: dt.date | str, days: int = 365) -> DataFram
     return bars.where((F.col("date") >= F.date_sub(end, days)) & (F.col("date") < end))
 
 
+def landed_day_range(feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Keep landed rows whose trading day d has ``start <= d < end``, as a
+    range on the ``Date`` text that Parquet can use to skip row groups.
+
+    Exact: a day parses only from zero-padded ISO text, so every row with a
+    day has text starting with that day, and comparing the text with the
+    ISO bounds orders it like the day itself.
+    """
+    return feed.where((F.col("Date") >= F.lit(start.isoformat()))
+                      & (F.col("Date") < F.lit(end.isoformat())))
+
+
 def extract_raw_bars(feed: DataFrame, as_of: dt.date | str | None = None,
                      days: int = 365) -> DataFrame:
     """Landed rows to normalised daily bars within a lookback window.
 
-    The day filter is applied to the landed rows before the reduction, so
-    Spark pushes it below the shuffle; it only depends on the row's own day.
+    The window is applied to the landed rows before the reduction: once as
+    a text range pushed into the Parquet scan, once exactly on the parsed
+    day.  It depends only on each row's own day.
     """
     if as_of is None:
         as_of = default_as_of(feed)
-    return newest_bars(lookback(normalized_feed(feed), as_of, days))
+    if isinstance(as_of, str):
+        as_of = dt.date.fromisoformat(as_of)
+    pre = landed_day_range(feed, as_of - dt.timedelta(days=days), as_of)
+    return newest_bars(lookback(normalized_feed(pre), as_of, days))
 
 
 #: Reference SQL (DuckDB): landed rows normalised, over the view ``price_feed``.

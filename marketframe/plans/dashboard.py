@@ -150,20 +150,17 @@ def publish_dashboard_datasets(prices: DataFrame, metadata: DataFrame, location:
     """Write every dashboard dataset under ``location/<name>`` and return one
     row per dataset with its row count (observed during the write).
 
-    ``prices`` is persisted once so the sixteen writes share one read of the
-    fact rows; it is released afterwards.
+    Pass the stored tables: each dataset then scans only the fact columns it
+    needs from files sorted by (ticker, date), which is cheaper than caching
+    all 25 columns of a large fact table.
     """
     spark = prices.sparkSession
-    cached = prices.persist()
-    try:
-        out = []
-        for name, df in dashboard_datasets(cached, metadata).items():
-            obs = Observation(f"publish_{name}")
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(
-                f"{location}/{name}")
-            out.append((name, f"{location}/{name}", int(obs.get["rows"])))
-    finally:
-        cached.unpersist()
+    out = []
+    for name, df in dashboard_datasets(prices, metadata).items():
+        obs = Observation(f"publish_{name}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(
+            f"{location}/{name}")
+        out.append((name, f"{location}/{name}", int(obs.get["rows"])))
     return spark.createDataFrame(out, "dataset string, path string, rows bigint")
 
 
