@@ -27,5 +27,10 @@ def test_scan_reads_only_needed_columns(spark, small_source):
 
 
 def test_universe_lookup_is_broadcast(spark, small_source):
-    df = jobs.compute_features(spark, small_source)
+    df = jobs.Pipeline(spark, small_source).features()
     assert "BroadcastHashJoin" in _plan(df) or "BroadcastExchange" in _plan(df)
+
+
+def test_lookback_reaches_the_parquet_scan(spark, small_source):
+    plan = _plan(jobs.Pipeline(spark, small_source).bars())
+    assert "GreaterThanOrEqual(Date," in plan and "LessThan(Date," in plan
