@@ -93,6 +93,37 @@ def duplicate_keys(feed: DataFrame) -> DataFrame:
                     (F.col("copies") - 1).alias("surplus"), "versions"))
 
 
+def _pct_half_even(part: int, whole: int) -> float:
+    """``100 * part / whole`` rounded half to even at 2 decimals, exactly."""
+    q, r = divmod(10000 * int(part), int(whole))
+    if 2 * r > whole or (2 * r == whole and q % 2):
+        q += 1
+    return q / 100
+
+
+def bar_warnings(bars: DataFrame, threshold: float = 5.0) -> dict[str, int]:
+    """The warning-level checks on bars in one pass: bars with a close of
+    zero or below, columns over ``threshold`` percent NULL, and surplus rows
+    of repeated (ticker, date) keys.  Per-key partial counts first, so the
+    final single row only sums them."""
+    cols = list(bars.columns)
+    per_key = bars.groupBy("ticker", "date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("close") <= 0).alias("_bad"),
+        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_null{i}") for i, c in enumerate(cols)])
+    row = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("_bad"), F.lit(0)).alias("invalid"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("surplus"),
+        *[F.coalesce(F.sum(f"_null{i}"), F.lit(0)).alias(f"null{i}")
+          for i in range(len(cols))]).first()
+    rows = row["rows"]
+    over = sum(1 for i in range(len(cols))
+               if rows and _pct_half_even(row[f"null{i}"], rows) > threshold)
+    return {"invalid_closes": int(row["invalid"]), "null_columns": over,
+            "duplicate_keys": int(row["surplus"])}
+
+
 def thin_series(features: DataFrame, min_rows: int = 50) -> DataFrame:
     """Tickers with fewer than ``min_rows`` feature rows; they stay in the data."""
     return (features.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows"))

@@ -76,12 +76,7 @@ def transform_stage(spark: SparkSession, bars_path: str, universe: DataFrame, ru
     write_sorted(feats, path, fmt)
     stored = read_export(spark, path, schemas.FEATURES, schemas.FEATURES_REQUIRED, fmt,
                          "features")
-    warnings = {
-        "invalid_closes": quality.invalid_closes(bars).count(),
-        "null_columns": quality.null_profile(bars).where("warning").count(),
-        "duplicate_keys": bars.groupBy("ticker", "date").count().where("count > 1").count(),
-        "thin_series": quality.thin_series(stored).count(),
-    }
+    warnings = {**quality.bar_warnings(bars), "thin_series": quality.thin_series(stored).count()}
     for check, found in warnings.items():
         if found:
             log.warning("transform: %s: %d finding(s); all rows kept", check, found)

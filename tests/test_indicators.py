@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe import jobs
 from marketframe.operators import quality
 from marketframe.operators.bars import newest_bars, normalized_feed, trading_day
 from marketframe.operators.indicators import add_indicators, compute_features
@@ -178,3 +179,12 @@ def test_newest_fetch_wins_and_largest_volume_breaks_ties(spark):
     ])
     bar = newest_bars(normalized_feed(feed)).first()
     assert (bar.close, bar.volume, bar.extracted_at) == (1.0002, 7, r2)
+
+
+def test_bar_warnings_agree_with_the_separate_checks(spark, small_source):
+    bars = jobs.Pipeline(spark, small_source).bars()
+    dup = bars.unionByName(bars.limit(3))
+    got = quality.bar_warnings(dup)
+    assert got["invalid_closes"] == sum(r.invalid_rows for r in quality.invalid_closes(dup).collect())
+    assert got["null_columns"] == quality.null_profile(dup).where("warning").count()
+    assert got["duplicate_keys"] == 3
