@@ -72,26 +72,38 @@ def winner_order() -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in ["extracted_at", "_vol_rank", *_VALUE_COLS]]
 
 
-def newest_bars(normalized: DataFrame) -> DataFrame:
-    """One bar per (ticker, date): the newest fetch wins.
-
-    Input is ``normalized_feed`` output.  Exact repeats are removed first by
-    a hash aggregate on the whole row, whose map-side step collapses large
-    groups of copies before any shuffle and whose key spreads a busy ticker
-    over many tasks.  What remains per ticker is at most a few versions per
-    trading day, so the per-ticker window that keeps each day's best version
-    is bounded by the calendar.  Its sort, (ticker, date, best first), also
-    serves every later window ordered by date, so indicators add no sort.
-
-    Rows with no parseable day are not bars and are left out.
+def best_versions(normalized: DataFrame) -> DataFrame:
+    """Keep each (ticker, date)'s best row of ``normalized_feed`` output, in
+    ``winner_order``.
+
+    A per-ticker window sorted by (date, best first).  Its sort also serves
+    every later window ordered by date, so the indicators add no sort.
     """
-    versions = normalized.where(F.col("date").isNotNull()).distinct()
     best_first = Window.partitionBy("ticker").orderBy(F.col("date"), *winner_order())
-    ranked = versions.withColumn("_prev_day", F.lag("date").over(best_first))
+    ranked = normalized.withColumn("_prev_day", F.lag("date").over(best_first))
     first = ranked.where(F.col("_prev_day").isNull() | (F.col("_prev_day") != F.col("date")))
     return first.select("ticker", "company_name", "date", *_VALUE_COLS[1:], "extracted_at")
 
 
+def newest_bars(feed: DataFrame, as_of: dt.date | None = None, days: int = 365) -> DataFrame:
+    """One bar per (ticker, date) from landed rows: the newest fetch wins.
+
+    Exact repeats are dropped first with a hash aggregate on the landed row:
+    its map-side step collapses large groups of copies before any shuffle,
+    and its whole-row key spreads a busy ticker over many tasks.  The rows
+    are normalised after that shuffle, in parallel.  What remains per
+    ticker is at most a few versions per trading day, so the per-ticker
+    window that keeps each day's best version is bounded by the calendar.
+
+    With ``as_of`` only days in ``[as_of - days, as_of)`` are kept.  Rows
+    with no parseable day are not bars and are left out.
+    """
+    normalized = normalized_feed(feed.distinct()).where(F.col("date").isNotNull())
+    if as_of is not None:
+        normalized = lookback(normalized, as_of, days)
+    return best_versions(normalized)
+
+
 def normalize_columns(history: DataFrame, listed=None) -> DataFrame:
     """Provider-style history to bar column names: lower case, spaces as
     ``_``, ``ticker`` and ``company_name`` first, keeping only the listed
@@ -154,7 +166,7 @@ def extract_raw_bars(feed: DataFrame, as_of: dt.date | str | None = None,
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     pre = landed_day_range(feed, as_of - dt.timedelta(days=days), as_of)
-    return newest_bars(lookback(normalized_feed(pre), as_of, days))
+    return newest_bars(pre, as_of, days)
 
 
 #: Reference SQL (DuckDB): landed rows normalised, over the view ``price_feed``.

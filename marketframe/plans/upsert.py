@@ -137,4 +137,4 @@ def upsert_feed_runs(spark: SparkSession, feed: DataFrame, table: str,
 
 def full_rebuild(feed: DataFrame) -> DataFrame:
     """What the merged table must equal: every key's newest-run row."""
-    return newest_bars(normalized_feed(feed))
+    return newest_bars(feed)

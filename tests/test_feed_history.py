@@ -3,7 +3,7 @@
 import datetime as dt
 
 from marketframe.operators import feed_history, quality
-from marketframe.operators.bars import newest_bars, normalized_feed
+from marketframe.operators.bars import newest_bars
 from marketframe import schemas
 
 R = [dt.datetime(2025, 1, d, 6, 0, 0) for d in (7, 8, 9, 10, 13)]  # runs, Tue..Mon
@@ -48,7 +48,7 @@ def test_split_basis_breaks_find_bars_never_readjusted(spark):
         ("AA", 7, 50.5, 1.0, 0.0, R[2]),     # Jan 7 re-fetched after the split: adjusted
         ("AA", 9, 51.5, 1.0, 0.0, R[3]),
     ])
-    bars = newest_bars(normalized_feed(feed))
+    bars = newest_bars(feed)
     rows = quality.split_basis_breaks(feed, bars).collect()
     assert [(r.split_date.day, r.split_ratio, r.stale_bars, r.first_stale_date.day)
             for r in rows] == [(8, 2.0, 1, 6)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe import jobs
 from marketframe.operators import quality
-from marketframe.operators.bars import newest_bars, normalized_feed, trading_day
+from marketframe.operators.bars import newest_bars, trading_day
 from marketframe.operators.indicators import add_indicators, compute_features
 from marketframe.operators.joins import with_attributes
 from marketframe.plans import reports
@@ -177,7 +177,7 @@ def test_newest_fetch_wins_and_largest_volume_breaks_ties(spark):
         ("AB", "AB Co", "2025-01-07 00:00:00-05:00", 1.0, 1.0, 1.0, 1.00016, 7.9, r2),
         ("AB", "AB Co", "2025-01-07 00:00:00-05:00", 1.0, 1.0, 1.0, float("nan"), None, r2),
     ])
-    bar = newest_bars(normalized_feed(feed)).first()
+    bar = newest_bars(feed).first()
     assert (bar.close, bar.volume, bar.extracted_at) == (1.0002, 7, r2)
 
 

@@ -1,7 +1,7 @@
 """Plan shape: the indicator pass shuffles once and stays on the JVM."""
 
 from marketframe import jobs
-from marketframe.operators.bars import newest_bars, normalized_feed
+from marketframe.operators.bars import newest_bars
 from marketframe.operators.indicators import add_indicators
 from marketframe.sources.tables import load_source
 
@@ -12,7 +12,7 @@ def _plan(df):
 
 def test_indicators_share_one_exchange_and_use_no_python(spark, small_source):
     feed = load_source(spark, small_source, "price_feed")
-    bars = newest_bars(normalized_feed(feed))
+    bars = newest_bars(feed)
     plan = _plan(add_indicators(bars))
     # one exchange for the (ticker, date) reduction, one for the ticker windows
     assert plan.count("Exchange hashpartitioning") == 2
