@@ -92,8 +92,7 @@ def load_stage(spark: SparkSession, features_path: str, universe: DataFrame, run
     prices = wh.conform_prices(feats, run_ts)
     metadata = wh.build_stock_metadata(prices, universe, run_ts)
     wh.check_constraints(prices, metadata)
-    location = wh.attempt_path(root, run_id)
-    rows = wh.write_run_tables(prices, metadata, location)
+    location, rows = wh.reload_tables(prices, metadata, root, run_id)
     verified = wh.verify_load(spark, location, rows).first().asDict()
     if not verified["matches"]:
         raise RuntimeError(f"verification failed: {verified}")

@@ -131,6 +131,17 @@ def write_run_tables(prices: DataFrame, metadata: DataFrame, location: str) -> i
     return int(obs.get["rows"])
 
 
+def reload_tables(prices: DataFrame, metadata: DataFrame, root: str, run_id: int) -> tuple[str, int]:
+    """Write a run's full fact and dimension tables to a fresh attempt folder.
+
+    Returns (folder, fact rows).  Nothing readers use changes until a
+    SUCCESS audit row names the folder (``append_audit``); the audit log is
+    kept across reloads.
+    """
+    location = attempt_path(root, run_id)
+    return location, write_run_tables(prices, metadata, location)
+
+
 def read_run_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     prices = spark.read.schema(STOCK_PRICES).parquet(f"{location}/stock_prices")
     metadata = spark.read.schema(STOCK_METADATA).parquet(f"{location}/stock_metadata")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketframe import schemas
 from marketframe.operators.quality import InputError, missing_columns
 
 CSV_OPTIONS = {
@@ -90,3 +91,25 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, required,
     return df.select(*[
         (F.col(f"`{present[f.name.lower()]}`").try_cast(f.dataType) if f.name.lower() in present
          else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
+def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The combined bar export (a file or a folder of part files), date
+    parsed; a missing path or required column stops the stage."""
+    return read_export(spark, path, schemas.BARS, schemas.BARS_REQUIRED, "csv", "bars")
+
+
+def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The features export; empty fields read as NULL."""
+    return read_export(spark, path, schemas.FEATURES, schemas.FEATURES_REQUIRED, "csv",
+                       "features")
+
+
+def write_bars_csv(bars: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """The combined bar export, sorted by ticker and date."""
+    write_sorted(bars.select(*schemas.names(schemas.BARS)), path, "csv", mode)
+
+
+def write_features_csv(features: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """The features export: the 27 feature columns, sorted by ticker and date."""
+    write_sorted(features.select(*schemas.names(schemas.FEATURES)), path, "csv", mode)

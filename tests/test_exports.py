@@ -8,7 +8,8 @@ import pytest
 
 from marketframe import schemas
 from marketframe.operators.quality import InputError
-from marketframe.sources.exports import read_export, write_bars_by_ticker, write_sorted
+from marketframe.sources.exports import (read_bars_csv, read_export, write_bars_by_ticker,
+                                         write_bars_csv, write_sorted)
 
 RUN = dt.datetime(2025, 3, 3, 6, 0, 0)
 # made-up bars with awkward names: padding, commas, quotes, non-ASCII letters
@@ -53,3 +54,13 @@ def test_optional_columns_may_be_absent(spark, scratch):
     back = read_export(spark, path, schemas.BARS, schemas.BARS_REQUIRED, "csv")
     assert back.columns == schemas.names(schemas.BARS)
     assert {r.stock_splits for r in back.collect()} == {None}
+
+
+def test_named_csv_readers_and_writers(spark, scratch):
+    bars = spark.createDataFrame(ROWS, schemas.BARS)
+    path = tempfile.mkdtemp(prefix="csv-", dir=scratch) + "/bars"
+    write_bars_csv(bars, path)
+    assert read_bars_csv(spark, path).collect() == sorted(bars.collect(),
+                                                          key=lambda r: (r.ticker, r.date))
+    with pytest.raises(Exception):
+        read_bars_csv(spark, path + "-missing")

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -68,19 +69,34 @@ def test_stream_latest_bars_survives_restart(spark, small_source, scratch):
     assert len(files) >= 6
     q = feed_stream.stream_latest_bars(spark, landing, table, ckpt, available_now=False,
                                        max_files_per_trigger=1)
-    q.processAllAvailable()
-    q.stop()
+    _stop_after_first_batch(q)
+    partial = feed_stream.current_bars(spark, table).count()
+    assert 0 < partial < upsert.full_rebuild(feed).count()
     # restart from the checkpoint: nothing is skipped or repeated
     feed_stream.stream_latest_bars(spark, landing, table, ckpt, max_files_per_trigger=2)
     assert _rows(feed_stream.current_bars(spark, table)) == _rows(upsert.full_rebuild(feed))
 
 
+def _stop_after_first_batch(query, timeout=120):
+    """Stop a running query once its first micro-batch is committed."""
+    deadline = time.time() + timeout
+    while time.time() < deadline:
+        progress = query.recentProgress
+        if progress and progress[-1]["numInputRows"] > 0:
+            break
+        time.sleep(0.2)
+    query.stop()
+
+
 def test_stream_run_quality_matches_batch(spark, small_source, scratch):
     feed = load_source(spark, small_source, "price_feed")
     landing = _split_landing(spark, feed, scratch)
     log, ckpt = _table(scratch, "qlog"), _table(scratch, "qckpt")
+    q = feed_stream.stream_run_quality(spark, landing, log, ckpt, available_now=False,
+                                       max_files_per_trigger=1)
+    _stop_after_first_batch(q)
     feed_stream.stream_run_quality(spark, landing, log, ckpt, max_files_per_trigger=2)
-    feed_stream.stream_run_quality(spark, landing, log, ckpt)  # restart: nothing new
+    feed_stream.stream_run_quality(spark, landing, log, ckpt)  # restart again: nothing new
     landed = spark.read.parquet(landing)
     assert _rows(feed_stream.run_quality(spark, log)) == _rows(
         feed_stream.batch_run_quality(landed))
