@@ -128,26 +128,52 @@ def compute_features(spark: SparkSession, source: str) -> DataFrame:
 
 # --- reports -----------------------------------------------------------------
 
-def _report(fn):
-    def job(spark: SparkSession, source: str) -> DataFrame:
-        return fn(*Pipeline(spark, source).tables())
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
-
-
-portfolio_snapshot = _report(reports.portfolio_snapshot)
-best_performers = _report(reports.best_performers)
-worst_performers = _report(reports.worst_performers)
-current_rsi = _report(reports.current_rsi)
-volatility_ranking = _report(reports.volatility_ranking)
-country_returns = _report(reports.country_returns)
-country_volatility = _report(reports.country_volatility)
-country_rsi_zones = _report(reports.country_rsi_zones)
-monthly_country_returns = _report(reports.monthly_country_returns)
-signal_counts = _report(reports.signal_counts)
-price_vs_average = _report(reports.price_vs_average)
-sector_returns = _report(reports.sector_returns)
+def portfolio_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    return reports.portfolio_snapshot(*Pipeline(spark, source).tables())
+
+
+def best_performers(spark: SparkSession, source: str) -> DataFrame:
+    return reports.best_performers(*Pipeline(spark, source).tables())
+
+
+def worst_performers(spark: SparkSession, source: str) -> DataFrame:
+    return reports.worst_performers(*Pipeline(spark, source).tables())
+
+
+def current_rsi(spark: SparkSession, source: str) -> DataFrame:
+    return reports.current_rsi(*Pipeline(spark, source).tables())
+
+
+def volatility_ranking(spark: SparkSession, source: str) -> DataFrame:
+    return reports.volatility_ranking(*Pipeline(spark, source).tables())
+
+
+def country_returns(spark: SparkSession, source: str) -> DataFrame:
+    return reports.country_returns(*Pipeline(spark, source).tables())
+
+
+def country_volatility(spark: SparkSession, source: str) -> DataFrame:
+    return reports.country_volatility(*Pipeline(spark, source).tables())
+
+
+def country_rsi_zones(spark: SparkSession, source: str) -> DataFrame:
+    return reports.country_rsi_zones(*Pipeline(spark, source).tables())
+
+
+def monthly_country_returns(spark: SparkSession, source: str) -> DataFrame:
+    return reports.monthly_country_returns(*Pipeline(spark, source).tables())
+
+
+def signal_counts(spark: SparkSession, source: str) -> DataFrame:
+    return reports.signal_counts(*Pipeline(spark, source).tables())
+
+
+def price_vs_average(spark: SparkSession, source: str) -> DataFrame:
+    return reports.price_vs_average(*Pipeline(spark, source).tables())
+
+
+def sector_returns(spark: SparkSession, source: str) -> DataFrame:
+    return reports.sector_returns(*Pipeline(spark, source).tables())
 
 
 def top_moves(spark: SparkSession, source: str) -> DataFrame:
@@ -190,14 +216,6 @@ def approx_return_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return reports.approx_return_quantiles(Pipeline(spark, source).prices())
 
 
-def dashboard_job(fn):
-    def job(spark: SparkSession, source: str) -> DataFrame:
-        return fn(*Pipeline(spark, source).tables())
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
-
-
 def portfolio_kpis(spark: SparkSession, source: str) -> DataFrame:
     return dashboard.portfolio_kpis(Pipeline(spark, source).prices())
 
@@ -214,9 +232,17 @@ def return_histogram(spark: SparkSession, source: str) -> DataFrame:
     return dashboard.return_histogram(Pipeline(spark, source).prices())
 
 
-market_leaders = dashboard_job(dashboard.market_leaders)
-ticker_scorecard = dashboard_job(dashboard.ticker_scorecard)
-country_scorecard = dashboard_job(dashboard.country_scorecard)
+def market_leaders(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard.market_leaders(*Pipeline(spark, source).tables())
+
+
+def ticker_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard.ticker_scorecard(*Pipeline(spark, source).tables())
+
+
+def country_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard.country_scorecard(*Pipeline(spark, source).tables())
+
 
 
 # --- quality checks ------------------------------------------------------------
