@@ -23,6 +23,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,17 +39,14 @@ STORED = T.StructType(BARS.fields + [T.StructField("_has_volume", T.BooleanType(
                                      T.StructField("_raw_volume", T.DoubleType(), True)])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(spark, path):
+    """A log table, or an empty one before its first write."""
+    try:
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def current_months(spark: SparkSession, table: str) -> DataFrame:

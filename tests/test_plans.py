@@ -19,6 +19,13 @@ def test_indicators_share_one_exchange_and_use_no_python(spark, small_source):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_repeats_collapse_before_the_first_shuffle(spark, small_source):
+    plan = _plan(jobs.Pipeline(spark, small_source).bars())
+    below_first_exchange = plan.split("Exchange hashpartitioning")[-1]
+    assert "HashAggregate" in below_first_exchange  # the map-side (partial) step
+    assert "SortAggregate" not in plan
+
+
 def test_scan_reads_only_needed_columns(spark, small_source):
     df = jobs.ticker_coverage(spark, small_source)
     plan = df._jdf.queryExecution().executedPlan().toString()
