@@ -60,6 +60,19 @@ def ratio_half_even(num: Column, den: Column) -> Column:
     return F.when(d != 0, q + F.when(up, F.lit(1)).otherwise(F.lit(0)))
 
 
+def _scaled(q: Column, negative: Column, digits: int) -> Column:
+    """``q / 10^digits`` as a double; a negative value that rounds to zero
+    is -0.0, as floating-point and decimal rounding both give it."""
+    return F.when((q == 0) & negative, F.lit(-0.0)).otherwise(q / F.lit(float(10 ** digits)))
+
+
+def ratio_rounded(num: Column, den: Column, digits: int, mode: str = "half_away") -> Column:
+    """The exact ratio of two longs in units of ``10^-digits``, rounded, as a
+    double with ``digits`` decimals.  NULL when the denominator is 0."""
+    fn = ratio_half_away if mode == "half_away" else ratio_half_even
+    return _scaled(fn(num, den), (num * F.signum(den)) < 0, digits)
+
+
 def mean_rounded(tick_sum: Column, count: Column, in_digits: int, out_digits: int,
                  mode: str = "half_away") -> Column:
     """Round the exact mean ``tick_sum / count`` of values with ``in_digits``
@@ -71,8 +84,7 @@ def mean_rounded(tick_sum: Column, count: Column, in_digits: int, out_digits: in
     if out_digits > in_digits:
         raise ValueError("out_digits must not exceed in_digits")
     den = count.cast("long") * F.lit(10 ** (in_digits - out_digits)).cast("long")
-    fn = ratio_half_away if mode == "half_away" else ratio_half_even
-    return fn(tick_sum.cast("long"), den) / F.lit(float(10 ** out_digits))
+    return ratio_rounded(tick_sum.cast("long"), den, out_digits, mode)
 
 
 def value_rounded(col: Column | str, in_digits: int, out_digits: int,

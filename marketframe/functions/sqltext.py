@@ -18,18 +18,20 @@ def ticks(x: str, digits: int) -> str:
 
 
 def mean_half_away(x: str, in_digits: int, out_digits: int) -> str:
-    """Exact mean of a column, rounded half away from zero."""
+    """Exact mean of a column, rounded half away from zero (a negative mean
+    rounding to zero gives -0.0)."""
     t = ticks(x, in_digits)
     d = f"(count({x}) * {10 ** (in_digits - out_digits)})"
-    return (f"CASE WHEN count({x}) > 0 THEN sign(sum({t})) * ((2 * abs(sum({t})) + {d}) "
-            f"// (2 * {d})) / {float(10 ** out_digits)} END")
+    return (f"CASE WHEN count({x}) > 0 THEN sign(sum({t})) * CAST((2 * abs(sum({t})) + {d}) "
+            f"// (2 * {d}) AS DOUBLE) / {float(10 ** out_digits)} END")
 
 
 def round_half_away(x: str, in_digits: int, out_digits: int) -> str:
     """One value rounded exactly, half away from zero."""
     t = ticks(x, in_digits)
     d = 10 ** (in_digits - out_digits)
-    return f"sign({t}) * ((2 * abs({t}) + {d}) // {2 * d}) / {float(10 ** out_digits)}"
+    return (f"sign({t}) * CAST((2 * abs({t}) + {d}) // {2 * d} AS DOUBLE) / "
+            f"{float(10 ** out_digits)}")
 
 
 def mean_half_even(x: str, in_digits: int, out_digits: int) -> str:

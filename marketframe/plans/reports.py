@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.labels import BUY, SELL
-from marketframe.functions.rounding import (avg_rounded, ratio_half_away,
-                                            ticks, value_rounded)
+from marketframe.functions.rounding import avg_rounded, ratio_rounded, ticks, value_rounded
 from marketframe.operators.bars import BARS_CTE
 from marketframe.operators.indicators import FEATURES_CTE
 from marketframe.operators.joins import latest_per_ticker, with_metadata, with_trading_days
@@ -124,7 +123,7 @@ def price_vs_average(prices: DataFrame, metadata: DataFrame) -> DataFrame:
     latest = latest_per_ticker(with_trading_days(prices.select("ticker", "date", "close")))
     df = with_metadata(latest, metadata, ["company_name", "country", "avg_close"])
     c, a = ticks("close", 4), ticks("avg_close", 4)
-    pct = ratio_half_away(F.lit(10000) * (c - a), a) / F.lit(100.0)
+    pct = ratio_rounded(F.lit(10000) * (c - a), a, 2)
     return (df.select("ticker", "company_name", "country", F.col("close").alias("latest_close"),
                       F.col("avg_close").alias("historical_avg_close"),
                       pct.alias("pct_vs_avg"), F.col("trading_days").cast("long"))
@@ -311,9 +310,9 @@ SELECT l.ticker, m.company_name, m.country, l.close AS latest_close,
   m.avg_close AS historical_avg_close,
   CASE WHEN m.avg_close <> 0 THEN
     sign(10000 * (CAST(round_even(l.close * 10000, 0) AS BIGINT) - CAST(round_even(m.avg_close * 10000, 0) AS BIGINT)) * sign(m.avg_close))
-    * ((2 * abs(10000 * (CAST(round_even(l.close * 10000, 0) AS BIGINT) - CAST(round_even(m.avg_close * 10000, 0) AS BIGINT)))
+    * CAST((2 * abs(10000 * (CAST(round_even(l.close * 10000, 0) AS BIGINT) - CAST(round_even(m.avg_close * 10000, 0) AS BIGINT)))
         + abs(CAST(round_even(m.avg_close * 10000, 0) AS BIGINT)))
-       // (2 * abs(CAST(round_even(m.avg_close * 10000, 0) AS BIGINT)))) / 100.0 END AS pct_vs_avg,
+       // (2 * abs(CAST(round_even(m.avg_close * 10000, 0) AS BIGINT))) AS DOUBLE) / 100.0 END AS pct_vs_avg,
   (SELECT count(*) FROM prices q WHERE q.ticker = l.ticker) AS trading_days
 FROM latest l JOIN metadata m ON m.ticker = l.ticker
 ORDER BY pct_vs_avg DESC NULLS LAST, l.ticker""")

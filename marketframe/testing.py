@@ -26,7 +26,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return 0.0 if v == 0 else v
+        if v == 0 and math.copysign(1.0, v) < 0:
+            return "-0.0"  # keep the sign of zero visible to comparisons
+        return v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
