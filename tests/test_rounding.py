@@ -1,3 +1,4 @@
+import math
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
@@ -43,3 +44,13 @@ def test_mean_of_ticks_is_exact(spark):
     assert row.a == 0.0002 and row.e == 0.0002
     df2 = spark.createDataFrame([(0.0001,), (0.0004,)], "x double")
     assert df2.agg(R.avg_rounded("x", 4, 4, "half_even")).first()[0] == 0.0002
+
+
+def test_negative_value_rounding_to_zero_keeps_its_sign(spark):
+    df = spark.createDataFrame([(-0.0001,), (0.0001,)], "x double")
+    row = df.agg(R.avg_rounded("x", 4, 2).alias("a")).first()
+    assert row.a == 0.0 and math.copysign(1.0, row.a) == 1.0  # mean 0 exactly
+    neg = spark.createDataFrame([(-0.0001,), (-0.0002,)], "x double")
+    for mode in ("half_away", "half_even"):
+        v = neg.agg(R.avg_rounded("x", 4, 2, mode)).first()[0]
+        assert v == 0.0 and math.copysign(1.0, v) == -1.0
