@@ -1,6 +1,6 @@
-"""Text helpers for the reference SQL kept beside each job (DuckDB dialect).
+"""Text helpers for the oracle SQL kept beside each job (DuckDB dialect).
 
-The reference queries restate what each job returns in plain SQL over the
+The oracle queries restate what each job returns in plain SQL over the
 landed tables; tests run them in DuckDB and compare.  These helpers spell the
 exact rounding rules once.
 """

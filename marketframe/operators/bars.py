@@ -169,7 +169,7 @@ def extract_raw_bars(feed: DataFrame, as_of: dt.date | str | None = None,
     return newest_bars(pre, as_of, days)
 
 
-#: Reference SQL (DuckDB): landed rows normalised, over the view ``price_feed``.
+#: Oracle SQL (DuckDB): landed rows normalised, over the view ``price_feed``.
 #: NaN is detected through its text form: DuckDB can fold ``isnan`` to false
 #: from Parquet min/max statistics, which leave NaN out.
 FEED_ROWS_CTE = """
@@ -189,7 +189,7 @@ feed_rows AS (
   FROM price_feed
 )"""
 
-#: Reference SQL (DuckDB): the lookback bars, after ``FEED_ROWS_CTE``.
+#: Oracle SQL (DuckDB): the lookback bars, after ``FEED_ROWS_CTE``.
 LOOKBACK_BARS_CTE = """
 feed_window AS (
   SELECT max(date) + 1 AS as_of FROM feed_rows
@@ -209,7 +209,7 @@ bars AS (
 )"""
 
 
-#: Reference SQL (DuckDB): every key's newest-run row, no lookback, after
+#: Oracle SQL (DuckDB): every key's newest-run row, no lookback, after
 #: ``FEED_ROWS_CTE``.
 ALL_BARS_CTE = """
 all_ranked AS (
@@ -225,12 +225,12 @@ all_bars AS (
   FROM all_ranked WHERE rn = 1
 )"""
 
-#: The default bars, reference SQL (DuckDB) CTEs.
+#: The default bars, oracle SQL (DuckDB) CTEs.
 BARS_CTE = FEED_ROWS_CTE.rstrip() + "," + LOOKBACK_BARS_CTE
 
-#: Reference SQL (DuckDB) of the default extraction.
+#: Oracle SQL (DuckDB) of the default extraction.
 EXTRACT_RAW_BARS_SQL = "WITH " + BARS_CTE.strip("\n") + "\nSELECT * FROM bars"
 
-#: Reference SQL (DuckDB) of the merged bars table (every key ever landed).
+#: Oracle SQL (DuckDB) of the merged bars table (every key ever landed).
 ALL_BARS_SQL = "WITH " + FEED_ROWS_CTE.strip("\n") + "," + ALL_BARS_CTE.strip("\n") + \
     "\nSELECT * FROM all_bars"

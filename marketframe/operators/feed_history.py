@@ -159,7 +159,7 @@ def latest_good_load(audit: DataFrame) -> DataFrame:
             .select("run_id", "run_timestamp", "source_through", "rows_loaded"))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- oracle SQL (DuckDB) ---------------------------------------------------
 
 _KEYS = """
 keys AS (

@@ -193,7 +193,7 @@ def company_name_mismatches(bars: DataFrame, universe: DataFrame) -> DataFrame:
                     .alias("cosmetic")))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- oracle SQL (DuckDB) ---------------------------------------------------
 
 def _on_bars(query: str) -> str:
     return sq.with_ctes(BARS_CTE, query=query)

@@ -164,7 +164,7 @@ def publish_dashboard_datasets(prices: DataFrame, metadata: DataFrame, location:
     return spark.createDataFrame(out, "dataset string, path string, rows bigint")
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- oracle SQL (DuckDB) ---------------------------------------------------
 
 def _sql(query: str) -> str:
     return sq.with_ctes(BARS_CTE, FEATURES_CTE, PRICES_CTE, query=query)
@@ -218,7 +218,7 @@ def _strip_order(query: str) -> str:
 
 
 def _body(full: str) -> str:
-    """The final SELECT of a composed reference query, without its ORDER BY."""
+    """The final SELECT of a composed oracle query, without its ORDER BY."""
     return _strip_order(full[full.rindex("\nSELECT"):])
 
 

@@ -1,4 +1,4 @@
-"""Helpers for checking jobs against reference SQL run in DuckDB."""
+"""Helpers for checking jobs against oracle SQL run in DuckDB."""
 
 from __future__ import annotations
 

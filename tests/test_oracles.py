@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run in DuckDB over the same tables."""
+"""Each job against its oracle SQL, run in DuckDB over the same tables."""
 
 import pytest
 
@@ -78,7 +78,7 @@ ORDERED = {"portfolio_snapshot", "best_performers", "worst_performers", "current
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, small_source, name):
+def test_job_matches_oracle_sql(spark, small_source, name):
     job, sql = CASES[name]
     got = testing.spark_rows(job(spark, small_source))
     want = testing.rows_of(testing.duckdb_query(small_source, sql))
