@@ -8,13 +8,13 @@ keyed by ticker is aggregated with partial (map-side) aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions import sqltext as sq
 from marketframe.functions.rounding import avg_rounded
 from marketframe.operators.bars import (FEED_ROWS_CTE, normalized_feed, trading_day,
-                                        winner_struct)
+                                        winner_order)
 
 
 def run_index(feed: DataFrame) -> DataFrame:
@@ -70,25 +70,36 @@ def price_revisions(feed: DataFrame) -> DataFrame:
     """Bars whose close or volume changed between their first and newest fetch.
 
     Each run's row for a key is chosen exactly as in extraction (largest
-    volume, then the full row); the earliest and newest of those per key are
-    then compared.  Both steps are partial aggregates.
+    volume, then the full row).  Plan: a hash ``distinct`` of the landed rows
+    (repeats collapse map-side), one exchange on ticker and one sort by
+    (date, run, best first); the per-run pick and the earliest and newest
+    run per day are windows over that same sort.
     """
-    n = normalized_feed(feed).where(F.col("date").isNotNull())
-    per_run = n.groupBy("ticker", "date", "extracted_at").agg(F.max(winner_struct()).alias("w"))
-    run_row = F.struct("extracted_at", F.col("w.close").alias("close"),
-                       F.col("w.volume").alias("volume"))
-    per_key = per_run.groupBy("ticker", "date").agg(
-        F.min(run_row).alias("f"), F.max(run_row).alias("l"),
-        F.count(F.lit(1)).alias("fetches"))
-    changed = (~F.col("f.close").eqNullSafe(F.col("l.close"))) | \
-              (~F.col("f.volume").eqNullSafe(F.col("l.volume")))
-    return (per_key.where((F.col("fetches") >= 2) & changed)
-            .select("ticker", "date",
-                    F.col("f.extracted_at").alias("first_extracted_at"),
-                    F.col("l.extracted_at").alias("last_extracted_at"),
-                    F.col("f.close").alias("first_close"), F.col("l.close").alias("last_close"),
-                    F.col("f.volume").alias("first_volume"),
-                    F.col("l.volume").alias("last_volume"), "fetches"))
+    n = normalized_feed(feed.distinct()).where(F.col("date").isNotNull())
+    order = Window.partitionBy("ticker").orderBy("date", F.col("extracted_at").asc(),
+                                                 *winner_order()[1:])
+    prev = F.lag(F.struct("date", "extracted_at")).over(order)
+    run_rows = n.withColumn("_p", prev).where(
+        F.col("_p").isNull() | (F.col("_p.date") != F.col("date"))
+        | (F.col("_p.extracted_at") != F.col("extracted_at")))
+    day = Window.partitionBy("ticker", "date")
+    runs = day.orderBy("extracted_at").rowsBetween(Window.unboundedPreceding,
+                                                   Window.unboundedFollowing)
+    per_key = run_rows.select(
+        "ticker", "date", "extracted_at", "close", "volume",
+        F.first("extracted_at").over(runs).alias("first_extracted_at"),
+        F.first("close").over(runs).alias("first_close"),
+        F.first("volume").over(runs).alias("first_volume"),
+        F.last("extracted_at").over(runs).alias("_newest"),
+        F.count(F.lit(1)).over(runs).alias("fetches"))
+    newest = per_key.where(F.col("extracted_at") == F.col("_newest"))
+    changed = (~F.col("first_close").eqNullSafe(F.col("close"))) | \
+              (~F.col("first_volume").eqNullSafe(F.col("volume")))
+    return (newest.where((F.col("fetches") >= 2) & changed)
+            .select("ticker", "date", "first_extracted_at",
+                    F.col("extracted_at").alias("last_extracted_at"), "first_close",
+                    F.col("close").alias("last_close"), "first_volume",
+                    F.col("volume").alias("last_volume"), "fetches"))
 
 
 def fetch_failures(errors: DataFrame, feed: DataFrame) -> DataFrame:
