@@ -57,24 +57,17 @@ _VALUE_COLS = ["company_name", "open", "high", "low", "close", "volume", "divide
                "stock_splits"]
 
 
-def winner_struct() -> Column:
-    """Total order on the rows of one key: newest run, then largest Volume,
-    then the remaining values, so the winner is the same whatever the order
-    or partitioning of the input."""
-    return F.struct("extracted_at", "_vol_rank", *_VALUE_COLS)
-
-
 def winner_order() -> list[Column]:
-    """``winner_struct``'s order as sort keys, best row first.
-
-    Descending with NULLs last is the order ``max`` gives a struct (a NULL
-    field loses to any value)."""
+    """Total order on the rows of one key, as sort keys with the best row
+    first: newest run, then largest Volume (NULL and NaN lowest), then the
+    remaining values, so the winner is the same whatever the order or
+    partitioning of the input.  A NULL value ranks below any other."""
     return [F.col(c).desc_nulls_last() for c in ["extracted_at", "_vol_rank", *_VALUE_COLS]]
 
 
-def best_versions(normalized: DataFrame) -> DataFrame:
+def best_versions(normalized: DataFrame, keep=()) -> DataFrame:
     """Keep each (ticker, date)'s best row of ``normalized_feed`` output, in
-    ``winner_order``.
+    ``winner_order``; ``keep`` names extra columns to carry along.
 
     A per-ticker window sorted by (date, best first).  Its sort also serves
     every later window ordered by date, so the indicators add no sort.
@@ -82,7 +75,8 @@ def best_versions(normalized: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("ticker").orderBy(F.col("date"), *winner_order())
     ranked = normalized.withColumn("_prev_day", F.lag("date").over(best_first))
     first = ranked.where(F.col("_prev_day").isNull() | (F.col("_prev_day") != F.col("date")))
-    return first.select("ticker", "company_name", "date", *_VALUE_COLS[1:], "extracted_at")
+    return first.select("ticker", "company_name", "date", *_VALUE_COLS[1:], "extracted_at",
+                        *keep)
 
 
 def newest_bars(feed: DataFrame, as_of: dt.date | None = None, days: int = 365) -> DataFrame:

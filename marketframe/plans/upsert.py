@@ -11,8 +11,9 @@ writes them to a fresh folder, and only then appends its manifest and run
 rows.  A batch stopped before that leaves an unreferenced folder and nothing
 else, so restarting simply applies it again.
 
-The merge keeps, per key, the maximum of (extraction run, volume rank, row
-values): the same total order extraction uses.  A maximum is commutative and
+The merge keeps, per key, the best row by (extraction run, volume rank, row
+values): the same total order extraction uses, applied by the same hash
+``distinct`` and per-ticker window.  Taking the best is commutative and
 idempotent, so runs may come in any order and in batches of any size, and a
 run applied twice changes nothing.  Each stored row keeps its raw-volume rank
 so rows of one run split over several batches still tie-break exactly.
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketframe.operators.bars import newest_bars, normalized_feed, winner_struct
+from marketframe.operators.bars import best_versions, newest_bars, normalized_feed
 from marketframe.schemas import BARS, names
 
 MANIFEST = "batch string, seq bigint, month string, path string"
@@ -96,8 +97,7 @@ def merge_rows(spark: SparkSession, normalized: DataFrame, table: str,
                     "_vol_rank": F.struct(F.col("_has_volume").alias("has"),
                                           F.col("_raw_volume").alias("v")),
                     "month": F.date_format("date", "yyyy-MM")}).drop(*_HIDDEN))
-        merged = (incoming.groupBy("ticker", "date").agg(F.max(winner_struct()).alias("w"))
-                  .select("ticker", "date", "w.*")
+        merged = (best_versions(incoming.distinct(), keep=["_vol_rank"])
                   .withColumns({"_has_volume": F.col("_vol_rank.has"),
                                 "_raw_volume": F.col("_vol_rank.v"),
                                 "month": F.date_format("date", "yyyy-MM")})
