@@ -203,7 +203,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
 
     marks = written(keyed.select(F.col(doc).alias("doc"), F.col(text_col).alias("text"))
                     .mapInPandas(lambda parts: anchors_of(parts, window), "doc long, anchor long"))
-    repeated = marks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # written first, so that the join deals out both sides and Spark can split a very common anchor
+    repeated = written(marks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     wanted = (marks.join(repeated, "anchor", "left_semi")
               .groupBy(F.col("doc").alias(wanted_doc)).agg(F.collect_set("anchor").alias(anchors)))
 
