@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = _smallest_neighbour(large)
         small = (large.join(least, F.col("u") == F.col("node")).where("v != least")
                  .select(F.col("v").alias("u"), F.col("least").alias("v")))
-        edges = stored(small.union(least.select(F.col("node").alias("u"), F.col("least").alias("v"))).distinct())
+        edges = stored(small.union(least.select(F.col("node").alias("u"), F.col("least").alias("v")))
+                       .distinct())
         # an order-independent digest of the edges tells whether anything changed
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:

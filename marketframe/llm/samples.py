@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def sample_ids(labelled: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
     """Up to ``per_label`` ids of every label, in the order of a hash of the id.
 
     Rows with a null id or label take no part.  The result is small enough to
-    broadcast: its size is bounded by ``per_label`` and the number of labels.
+    broadcast: its size is bounded by ``per_label`` and the number of labels,
+    which must be few, as for languages.  Every task passes on no more than
+    ``per_label`` rows of a label.
     """
-    order = Window.partitionBy(label_col).orderBy(F.xxhash64(id_col), id_col)
-    return (labelled.select(id_col, label_col).where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-            .withColumn("at", F.row_number().over(order)).where(F.col("at") <= per_label).drop("at"))
+    rows = labelled.select(id_col, label_col).where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
+    labels = sorted(r[0] for r in rows.select(label_col).distinct().collect())
+    samples = [rows.where(F.col(label_col) == label).orderBy(F.xxhash64(id_col), id_col).limit(per_label)
+               for label in labels]
+    return reduce(DataFrame.union, samples, rows.limit(0))

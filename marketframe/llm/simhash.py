@@ -25,7 +25,7 @@ from marketframe.llm.steps import fresh, stored
 
 SEED = 42
 #: Fingerprints that one task joins at a time, and node pairs that it walks at once.
-SHARD_ROWS = 200_000
+SHARD_ROWS = 50_000
 FRONTIER = 1 << 20
 _AGREEING = 3
 
@@ -92,21 +92,24 @@ def merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
-def trie_components(values: np.ndarray, start: int, max_bits: int) -> np.ndarray:
-    """Component of each value of a sorted, distinct array whose first ``start`` bits must agree.
+def trie_components(trie: np.ndarray, values: np.ndarray, starts: np.ndarray, max_bits: int) -> np.ndarray:
+    """Component of each value among those of the same trie with the same start.
 
-    The trie is implied by the order: a node is a range of values.  The limit is
+    ``trie`` numbers the trie of every value and ``starts`` its first bits that must
+    agree.  Values are distinct and sorted in each trie, and the tries are in
+    order.  A trie is implied by the order: a node is a range of values.  The limit is
     raised bit by bit, and node pairs that already lie in one component are left
     out, so a dense group costs no more than its links need.
     """
     ones = np.zeros((65, len(values) + 1), np.int32)
-    for depth in range(start, 64):
+    for depth in range(int(starts.min()), 64):
         np.cumsum((values >> np.uint64(63 - depth)) & np.uint64(1), out=ones[depth, 1:])
     labels = np.arange(len(values))
-    edges = np.flatnonzero(np.diff(values >> np.uint64(64 - start))) + 1
+    start_bits = values >> (64 - starts).astype(np.uint64)
+    edges = np.flatnonzero((np.diff(start_bits) != 0) | (np.diff(trie) != 0)) + 1
     lows, highs = np.r_[0, edges], np.r_[edges, len(values)]
     several = highs - lows > 1
-    root = np.stack([lows, highs, lows, highs, np.zeros(len(lows), np.int64), np.full(len(lows), start)])[:, several]
+    root = np.stack([lows, highs, lows, highs, np.zeros(len(lows), np.int64), starts[lows]])[:, several]
     for limit in range(1, max_bits + 1):
         todo = [root]
         while todo:
@@ -155,17 +158,16 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         for i, m in enumerate(signed)])).alias("choice", "shard"))
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        links = []
-        for choice, own in rows.groupby("choice")["fingerprint"]:
-            order, start = orders[choice]
-            values = own.to_numpy().view(np.uint64)
-            turned = reorder(values, order)
-            rank = np.argsort(turned)
-            labels = trie_components(turned[rank], start, max_bits)
-            values = values[rank].view(np.int64)
-            linked = labels != np.arange(len(labels))
-            links.append(pd.DataFrame({"u": values[linked], "v": values[labels[linked]]}))
-        return pd.concat(links).drop_duplicates()
+        rows = rows.sort_values("choice")
+        choice, values = rows["choice"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
+        cuts = np.searchsorted(choice, np.arange(1, len(orders)))
+        turned = np.concatenate([reorder(v, order) for v, (order, _) in zip(np.split(values, cuts), orders)])
+        rank = np.lexsort((turned, choice))
+        starts = np.array([start for _, start in orders])[choice]
+        labels = trie_components(choice, turned[rank], starts, max_bits)
+        values = values[rank].view(np.int64)
+        linked = labels != np.arange(len(labels))
+        return pd.DataFrame({"u": values[linked], "v": values[labels[linked]]}).drop_duplicates()
 
     return keyed.groupBy("shard").applyInPandas(join, "u long, v long")
 

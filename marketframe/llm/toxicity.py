@@ -90,7 +90,7 @@ def example_features(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.n
         yield from zip(np.split(at.astype(np.int32), cuts), np.split(values.astype(np.float32), cuts))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000, id_col: str = "doc_id",
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic") -> tuple[np.ndarray, np.ndarray, float]:
     """Fit the model on a bounded sample of labelled rows.
 
