@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketframe import schemas, session
 from marketframe.operators import feed_history, quality
-from marketframe.operators.bars import extract_raw_bars as _extract, trading_day
+from marketframe.operators.bars import extract_raw_bars as _extract, lookback, trading_day
 from marketframe.operators.indicators import compute_features as _features
 from marketframe.plans import dashboard, refresh, reports, upsert
 from marketframe.plans import warehouse as wh
@@ -89,6 +89,12 @@ class Pipeline:
     def bars(self) -> DataFrame:
         return _extract(self.feed, self.defaults.as_of)
 
+    def bar_days(self) -> DataFrame:
+        """The (ticker, date) pairs of ``bars``, from these two columns alone."""
+        days = self.feed.select("ticker", "Date").withColumn("day", trading_day("Date"))
+        days = days.select("ticker", F.col("day").alias("date")).where(F.col("date").isNotNull())
+        return lookback(days, self.defaults.as_of).distinct()
+
     def features(self) -> DataFrame:
         return _features(self.bars(), self.instruments, self.defaults.run_ts)
 
@@ -270,7 +276,7 @@ def thin_series(spark: SparkSession, source: str) -> DataFrame:
 
 def unknown_tickers(spark: SparkSession, source: str) -> DataFrame:
     p = Pipeline(spark, source)
-    return quality.unknown_tickers(p.bars(), p.instruments)
+    return quality.unknown_tickers(p.bar_days(), p.instruments)
 
 
 def company_name_mismatches(spark: SparkSession, source: str) -> DataFrame:
@@ -279,15 +285,15 @@ def company_name_mismatches(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ticker_coverage(spark: SparkSession, source: str) -> DataFrame:
-    return quality.ticker_coverage(Pipeline(spark, source).bars())
+    return quality.ticker_coverage(Pipeline(spark, source).bar_days())
 
 
 def dataset_summary(spark: SparkSession, source: str) -> DataFrame:
-    return quality.dataset_summary(Pipeline(spark, source).bars())
+    return quality.dataset_summary(Pipeline(spark, source).bar_days())
 
 
 def stale_tickers(spark: SparkSession, source: str) -> DataFrame:
-    return quality.stale_tickers(Pipeline(spark, source).bars())
+    return quality.stale_tickers(Pipeline(spark, source).bar_days())
 
 
 def corporate_actions(spark: SparkSession, source: str) -> DataFrame:
@@ -296,7 +302,7 @@ def corporate_actions(spark: SparkSession, source: str) -> DataFrame:
 
 def exchange_coverage(spark: SparkSession, source: str) -> DataFrame:
     p = Pipeline(spark, source)
-    return quality.exchange_coverage(p.bars(), p.instruments)
+    return quality.exchange_coverage(p.bar_days(), p.instruments)
 
 
 def split_basis_breaks(spark: SparkSession, source: str) -> DataFrame:
@@ -334,6 +340,10 @@ def catch_up_runs(spark: SparkSession, source: str) -> DataFrame:
                                       load_source(spark, source, "load_audit"))
 
 
+def refresh_lag(spark: SparkSession, source: str) -> DataFrame:
+    return feed_history.refresh_lag(Pipeline(spark, source).feed, load_source(spark, source, "load_audit"))
+
+
 def run_health(spark: SparkSession, source: str) -> DataFrame:
     return feed_history.run_health(load_source(spark, source, "load_audit"))
 
@@ -344,32 +354,32 @@ def latest_good_load(spark: SparkSession, source: str) -> DataFrame:
 
 # --- warehouse refresh -----------------------------------------------------------
 
-def next_run_id(audit: DataFrame) -> int:
-    """The run id after the newest one in the audit history."""
-    top = audit.agg(F.max("run_id")).first()[0]
-    return 1 if top is None else int(top) + 1
+def next_run_id(*audits: DataFrame) -> int:
+    """The run id after the newest one in any of the audit histories."""
+    tops = [audit.agg(F.max("run_id")).first()[0] for audit in audits]
+    return 1 + max((int(top) for top in tops if top is not None), default=0)
 
 
 def _storage(spark: SparkSession, source: str, job: str) -> str:
-    """A job's own storage folder for this source, keyed by the feed's file
-    fingerprint so changed input never reuses stale state."""
-    key = source
-    feed = table_path(source, "price_feed")
-    if os.path.exists(feed):
-        st = os.stat(feed)
-        key = f"{source}|{st.st_size}|{st.st_mtime_ns}"
-    return f"{session.storage_root(spark)}/{session.source_key(key)}/{job}"
+    """A job's own storage folder for this source, on any file system.
+
+    The folder belongs to the source's path, so a feed that has grown is merged
+    into what is stored.  A feed with other contents needs another path or
+    another ``spark.marketframe.storage``: stored bars of the old one would stay.
+    """
+    return session.job_root(spark, source, job)
 
 
 def _refreshed(spark: SparkSession, source: str, job: str) -> refresh.RefreshResult:
     p = Pipeline(spark, source)
-    run_id = next_run_id(load_source(spark, source, "load_audit"))
+    root = _storage(spark, source, job)
+    run_id = next_run_id(load_source(spark, source, "load_audit"), wh.read_audit(spark, root))
     try:
         defaults = p.defaults
     except Exception:  # an unreadable feed: the attempt fails in its extract stage
         defaults = Defaults(None, session_now())
     return refresh.run_daily_refresh(spark, lambda: p.feed, p.instruments,
-                                     _storage(spark, source, job), run_id, defaults.run_ts,
+                                     root, run_id, defaults.run_ts,
                                      defaults.as_of)
 
 

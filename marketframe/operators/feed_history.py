@@ -20,11 +20,9 @@ from marketframe.operators.bars import (FEED_ROWS_CTE, normalized_feed, trading_
 def run_index(feed: DataFrame) -> DataFrame:
     """Distinct runs with their position in time (0 = oldest) and the
     previous run; one row per run."""
-    runs = (feed.select("extracted_at").distinct()
-            .agg(F.array_sort(F.collect_list("extracted_at")).alias("runs")))
-    return runs.select(F.posexplode("runs").alias("idx", "run"), "runs").select(
-        "idx", "run", F.when(F.col("idx") > 0, F.element_at("runs", F.col("idx")))
-        .alias("prev_run"))
+    order = Window.orderBy("run")  # one row per extraction run
+    runs = feed.select(F.col("extracted_at").alias("run")).where(F.col("run").isNotNull()).distinct()
+    return runs.select((F.row_number().over(order) - 1).alias("idx"), "run", F.lag("run").over(order).alias("prev_run"))
 
 
 def expected_runs(runs: DataFrame) -> DataFrame:
@@ -39,22 +37,49 @@ def expected_runs(runs: DataFrame) -> DataFrame:
                     F.col("run").alias("expected_at"), F.col("idx").alias("expected_idx")))
 
 
+def _seconds(ts):
+    """Seconds since 1970 of a timestamp without time zone."""
+    return (F.unix_date(F.to_date(ts)) * 86400.0 + F.hour(ts) * 3600 + F.minute(ts) * 60
+            + F.date_part(F.lit("SECOND"), ts).cast("double"))
+
+
+def refresh_lag(feed: DataFrame, audit: DataFrame) -> DataFrame:
+    """Minutes from each extraction run to the end of the first load that covered it.
+
+    A successful load covers all runs up to its ``source_through``.  The load that
+    ends first counts, of equal ones the smaller run id.  A missing or impossible
+    duration counts as 0.  Runs that no load covers have NULLs.  The sort holds one
+    row for each run and each load.
+    """
+    secs = F.col("duration_secs")
+    valid = secs.isNotNull() & ~F.isnan(secs) & (secs >= 0) & (secs < float("inf"))
+    end = _seconds(F.col("run_timestamp")) + F.when(valid, secs).otherwise(0.0)
+    loads = audit.where((F.col("status") == "SUCCESS") & F.col("source_through").isNotNull()).select(
+        F.col("source_through").alias("at"), F.lit(0).alias("is_run"),
+        F.struct(end.alias("end"), F.col("run_id").cast("long").alias("run_id"), "run_timestamp").alias("load"))
+    runs = feed.select("extracted_at").distinct().select(
+        F.col("extracted_at").alias("at"), F.lit(1).alias("is_run"), F.lit(None).cast(loads.schema["load"].dataType).alias("load"))
+    later = Window.orderBy(F.col("at").desc_nulls_last(), "is_run").rowsBetween(Window.unboundedPreceding, 0)
+    first = loads.union(runs).withColumn("first", F.when(F.col("at").isNotNull(), F.min("load").over(later)))
+    return first.where("is_run = 1").select(
+        F.col("at").alias("extracted_at"), "first.run_id", "first.run_timestamp",
+        ((F.col("first.end") - _seconds(F.col("at"))) / 60).alias("lag_minutes"))
+
+
 def late_arrivals(feed: DataFrame) -> DataFrame:
     """Bars whose first arrival came after the first run following their day.
 
     ``runs_late`` counts the runs in between: the difference of run positions.
-    The run list and the day-to-run map are bounded by the schedule and the
-    calendar, so both are broadcast; the per-key minimum is a partial
-    aggregate.
+    The run list and the day-to-run map have a row for each run and calendar day,
+    so Spark broadcasts them; the per-key minimum is a partial aggregate.
     """
     keys = (feed.select("ticker", trading_day("Date").alias("date"), "extracted_at")
             .where(F.col("date").isNotNull())
             .groupBy("ticker", "date").agg(F.min("extracted_at").alias("first_seen_at")))
     runs = run_index(feed)
-    calendar = F.broadcast(expected_runs(runs))
+    calendar = expected_runs(runs)
     first_run = runs.where(F.col("idx") == 0).select("run").scalar()
-    seen = F.broadcast(runs.select(F.col("run").alias("first_seen_at"),
-                                   F.col("idx").alias("first_idx")))
+    seen = runs.select(F.col("run").alias("first_seen_at"), F.col("idx").alias("first_idx"))
     early = F.col("date") < F.to_date(first_run)
     with_expected = keys.join(calendar, "date", "left").withColumns({
         "expected_at": F.when(early, first_run).otherwise(F.col("expected_at")),

@@ -46,11 +46,23 @@ def with_trading_days(prices: DataFrame, name: str = "trading_days") -> DataFram
     return prices.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy("ticker")))
 
 
+def one_row_per_ticker(metadata: DataFrame) -> DataFrame:
+    """The dimension reduced to each ticker's newest name.
+
+    A ticker whose company was renamed has one dimension row per name; the row
+    with the latest bar stands for the ticker (the last name in alphabetical
+    order if several end on that day).
+    """
+    w = Window.partitionBy("ticker").orderBy(F.col("last_date").desc_nulls_last(), F.col("company_name").desc_nulls_last())
+    return metadata.withColumn("_name_rank", F.row_number().over(w)).where("_name_rank = 1").drop("_name_rank")
+
+
 def with_metadata(prices: DataFrame, metadata: DataFrame, columns) -> DataFrame:
-    """Inner join of fact rows to dimension columns on ticker.
+    """Inner join of fact rows to their ticker's dimension columns; the number of
+    fact rows never grows.
 
     Both sides are per-ticker derived tables; adaptive execution turns the
     join into a broadcast when the dimension's runtime size is small.
     """
-    dim = metadata.select("ticker", *[F.col(c).alias(c) for c in columns])
+    dim = one_row_per_ticker(metadata).select("ticker", *[F.col(c).alias(c) for c in columns])
     return prices.join(dim, "ticker", "inner")

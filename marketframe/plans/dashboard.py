@@ -61,8 +61,8 @@ def return_histogram(prices: DataFrame, bin_width: float = 0.5) -> DataFrame:
     bin edge always lands in the bin it starts.
     """
     w = int(round(bin_width * 10_000))
-    if w <= 0:
-        raise ValueError("bin_width must be at least 0.0001")
+    if w <= 0 or abs(w - bin_width * 10_000) > 1e-6:
+        raise ValueError("bin_width must be a positive multiple of 0.0001")
     r = ticks("daily_return_pct", 4)
     idx = F.call_function("div", r - F.pmod(r, F.lit(w)), F.lit(w))
     return (prices.where(F.col("daily_return_pct").isNotNull())
@@ -193,13 +193,13 @@ FROM prices WHERE daily_return_pct IS NOT NULL GROUP BY ALL""")
 MARKET_LEADERS_SQL = _sql("""
 SELECT * FROM (SELECT 'best_performer' AS metric, l.ticker, m.company_name,
                       l.cumulative_return_pct AS value
-               FROM latest l JOIN metadata m ON m.ticker = l.ticker
+               FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker
                WHERE l.cumulative_return_pct IS NOT NULL
                ORDER BY value DESC, l.ticker, m.company_name LIMIT 1)
 UNION ALL
 SELECT * FROM (SELECT 'most_volatile' AS metric, l.ticker, m.company_name,
                       l.volatility_21 AS value
-               FROM latest l JOIN metadata m ON m.ticker = l.ticker
+               FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker
                WHERE l.volatility_21 IS NOT NULL
                ORDER BY value DESC, l.ticker, m.company_name LIMIT 1)""")
 
@@ -209,7 +209,7 @@ SELECT m.country, count(*) AS tickers,
   {sq.mean_half_away('l.volatility_21', 4, 4)} AS avg_volatility,
   count(*) FILTER (WHERE l.signal = 'Buy') AS buy_tickers,
   count(*) FILTER (WHERE l.signal = 'Sell') AS sell_tickers
-FROM latest l JOIN metadata m ON m.ticker = l.ticker GROUP BY m.country""")
+FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker GROUP BY m.country""")
 
 
 def _strip_order(query: str) -> str:

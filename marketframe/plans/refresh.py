@@ -119,7 +119,7 @@ def run_daily_refresh(spark: SparkSession, feed, universe: DataFrame, root: str,
     started = time.monotonic()
     exports = new_exports(root, run_id)
     phase, location, rows, warnings = "extract", None, 0, {}
-    summary = tickers = None
+    summary = tickers = source_through = None
     try:
         if callable(feed):
             feed = feed()
@@ -137,6 +137,7 @@ def run_daily_refresh(spark: SparkSession, feed, universe: DataFrame, root: str,
             f"Full reload. {verified['tickers']} tickers, {verified['rows_verified']} rows "
             f"verified. Warnings: {warnings}"), None
         rows = verified["rows_verified"]
+        source_through = feed.agg(F.max("extracted_at")).first()[0]
     except Exception as exc:  # every failure is audited, then reported
         status, notes, failed_phase, rows, location = "FAILED", f"{phase} failed: {exc}", \
             phase, 0, None
@@ -151,6 +152,7 @@ def run_daily_refresh(spark: SparkSession, feed, universe: DataFrame, root: str,
         "rows_loaded": int(rows), "tickers": tickers or [], "status": status,
         "notes": notes, "duration_secs": round(time.monotonic() - started, 3),
         "failed_phase": failed_phase, "failed_tickers": failed, "location": location,
+        "source_through": source_through if status == "SUCCESS" else None,
     }
     audit = wh.append_audit(spark, root, record)
     return RefreshResult(status, audit, location, int(rows), warnings)

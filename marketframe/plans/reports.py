@@ -250,27 +250,27 @@ def _sql(query: str) -> str:
 PORTFOLIO_SNAPSHOT_SQL = _sql("""
 SELECT l.ticker, m.company_name, m.exchange, m.country, l.close, l.cumulative_return_pct,
        l.volatility_21, l.rsi_14, l.signal
-FROM latest l JOIN metadata m ON m.ticker = l.ticker
+FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker
 ORDER BY l.cumulative_return_pct DESC NULLS LAST, l.ticker""")
 
 BEST_PERFORMERS_SQL = _sql("""
 SELECT l.ticker, m.company_name, m.country, m.exchange, l.cumulative_return_pct
-FROM latest l JOIN metadata m ON m.ticker = l.ticker
+FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker
 ORDER BY l.cumulative_return_pct DESC NULLS LAST, l.ticker""")
 
 WORST_PERFORMERS_SQL = _sql("""
 SELECT l.ticker, m.company_name, m.country, m.exchange, l.cumulative_return_pct
-FROM latest l JOIN metadata m ON m.ticker = l.ticker
+FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker
 ORDER BY l.cumulative_return_pct ASC NULLS FIRST, l.ticker""")
 
 CURRENT_RSI_SQL = _sql("""
 SELECT l.ticker, m.company_name, m.exchange, m.country, l.rsi_14, l.rsi_zone, l.signal
-FROM latest l JOIN metadata m ON m.ticker = l.ticker
+FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker
 ORDER BY l.rsi_14 DESC NULLS LAST, l.ticker""")
 
 VOLATILITY_RANKING_SQL = _sql("""
 SELECT l.ticker, m.company_name, m.country, m.sector, l.volatility_21
-FROM latest l JOIN metadata m ON m.ticker = l.ticker
+FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker
 ORDER BY l.volatility_21 DESC NULLS LAST, l.ticker""")
 
 COUNTRY_RETURNS_SQL = _sql(f"""
@@ -278,32 +278,26 @@ SELECT m.country,
   {sq.mean_half_away('l.cumulative_return_pct', 4, 2)} AS avg_return_pct,
   {sq.round_half_away('min(l.cumulative_return_pct)', 4, 2)} AS min_return_pct,
   {sq.round_half_away('max(l.cumulative_return_pct)', 4, 2)} AS max_return_pct
-FROM latest l JOIN metadata m ON m.ticker = l.ticker GROUP BY m.country""")
+FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker GROUP BY m.country""")
 
 COUNTRY_VOLATILITY_SQL = _sql(f"""
 SELECT m.country,
   {sq.mean_half_away('l.volatility_21', 4, 4)} AS avg_volatility,
   min(l.volatility_21) AS min_volatility, max(l.volatility_21) AS max_volatility
-FROM latest l JOIN metadata m ON m.ticker = l.ticker GROUP BY m.country""")
+FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker GROUP BY m.country""")
 
 COUNTRY_RSI_ZONES_SQL = _sql("""
 SELECT m.country, p.rsi_zone, count(*) AS day_count
-FROM prices p JOIN metadata m ON m.ticker = p.ticker
+FROM prices p JOIN ticker_metadata m ON m.ticker = p.ticker
 WHERE p.rsi_zone IS NOT NULL
 GROUP BY m.country, p.rsi_zone ORDER BY m.country, day_count DESC, p.rsi_zone""")
 
 MONTHLY_COUNTRY_RETURNS_SQL = _sql(f"""
 SELECT m.country, strftime(p.date, '%Y-%m') AS month,
   {sq.mean_half_away('p.daily_return_pct', 4, 4)} AS avg_daily_return
-FROM prices p JOIN metadata m ON m.ticker = p.ticker
+FROM prices p JOIN ticker_metadata m ON m.ticker = p.ticker
 GROUP BY m.country, month ORDER BY m.country, month""")
 
-SIGNAL_COUNTS_SQL = _sql("""
-SELECT p.ticker, m.company_name, m.country, m.exchange, p.signal, count(*) AS signal_count
-FROM prices p JOIN metadata m ON m.ticker = p.ticker
-WHERE p.signal IN ('Buy', 'Sell')
-GROUP BY p.ticker, m.company_name, m.country, m.exchange, p.signal
-ORDER BY p.ticker, p.signal""")
 
 PRICE_VS_AVERAGE_SQL = _sql("""
 SELECT l.ticker, m.company_name, m.country, l.close AS latest_close,
@@ -314,15 +308,9 @@ SELECT l.ticker, m.company_name, m.country, l.close AS latest_close,
         + abs(CAST(round_even(m.avg_close * 10000, 0) AS BIGINT)))
        // (2 * abs(CAST(round_even(m.avg_close * 10000, 0) AS BIGINT))) AS DOUBLE) / 100.0 END AS pct_vs_avg,
   (SELECT count(*) FROM prices q WHERE q.ticker = l.ticker) AS trading_days
-FROM latest l JOIN metadata m ON m.ticker = l.ticker
+FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker
 ORDER BY pct_vs_avg DESC NULLS LAST, l.ticker""")
 
-TOP_MOVES_SQL = _sql("""
-SELECT ticker, date, daily_return_pct, volatility_21 FROM (
-  SELECT ticker, date, daily_return_pct, volatility_21,
-         rank() OVER (PARTITION BY ticker ORDER BY abs(daily_return_pct) DESC) AS rk
-  FROM prices WHERE daily_return_pct IS NOT NULL) WHERE rk <= 3
-ORDER BY ticker, rk, date""")
 
 SIGNAL_CHANGE_POINTS_SQL = _sql("""
 SELECT ticker, signal, date,
@@ -394,4 +382,4 @@ SECTOR_RETURNS_SQL = _sql(f"""
 SELECT m.sector, count(*) AS tickers,
   {sq.mean_half_away('l.cumulative_return_pct', 4, 2)} AS avg_return_pct,
   {sq.mean_half_away('l.volatility_21', 4, 4)} AS avg_volatility
-FROM latest l JOIN metadata m ON m.ticker = l.ticker GROUP BY m.sector""")
+FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker GROUP BY m.sector""")

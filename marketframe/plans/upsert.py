@@ -4,7 +4,7 @@ Storage layout under ``table``::
 
     data/<batch>/month=YYYY-MM/   full content of that trading month after a batch
     manifest/                     (batch, seq, month, path): newest seq per month is current
-    applied_runs/                 (batch, extracted_at): runs merged so far
+    applied_runs/                 (batch, extracted_at, rows, checksum): runs merged so far
 
 A batch rewrites only the months its rows touch (copy-on-write per month),
 writes them to a fresh folder, and only then appends its manifest and run
@@ -21,7 +21,6 @@ so rows of one run split over several batches still tie-break exactly.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -33,7 +32,7 @@ from marketframe.operators.bars import best_versions, newest_bars, normalized_fe
 from marketframe.schemas import BARS, names
 
 MANIFEST = "batch string, seq bigint, month string, path string"
-APPLIED = "batch string, extracted_at timestamp_ntz"
+APPLIED = "batch string, extracted_at timestamp_ntz, rows bigint, checksum decimal(38,0)"
 _HIDDEN = ["_has_volume", "_raw_volume"]
 #: Stored rows: the bars plus the raw-volume rank used to break ties.
 STORED = T.StructType(BARS.fields + [T.StructField("_has_volume", T.BooleanType(), True),
@@ -57,7 +56,14 @@ def current_months(spark: SparkSession, table: str) -> DataFrame:
 
 
 def applied_runs(spark: SparkSession, table: str) -> DataFrame:
-    return _read_log(spark, f"{table}/applied_runs", APPLIED).select("extracted_at").distinct()
+    """Runs as they were when merged: extracted_at, rows and checksum."""
+    return _read_log(spark, f"{table}/applied_runs", APPLIED).drop("batch").distinct()
+
+
+def run_contents(feed: DataFrame) -> DataFrame:
+    """Each run's row count and a checksum that does not depend on row order."""
+    checksum = F.sum(F.xxhash64(*feed.columns).cast("decimal(20,0)")).cast("decimal(38,0)")
+    return feed.groupBy("extracted_at").agg(F.count("*").alias("rows"), checksum.alias("checksum"))
 
 
 def _stored(spark: SparkSession, paths: list[str]) -> DataFrame | None:
@@ -79,8 +85,8 @@ def merge_rows(spark: SparkSession, normalized: DataFrame, table: str,
                runs: list | None = None, batch: str | None = None) -> int:
     """Merge normalised feed rows (``normalized_feed`` output) into the table.
 
-    Returns the number of months rewritten.  ``runs`` are recorded as applied
-    once the batch is committed.
+    Returns the number of months rewritten.  ``runs`` (rows of ``run_contents``)
+    are recorded as applied once the batch is committed.
     """
     batch = batch or uuid.uuid4().hex
     rows = normalized.where(F.col("date").isNotNull()).withColumn(
@@ -103,13 +109,15 @@ def merge_rows(spark: SparkSession, normalized: DataFrame, table: str,
                                 "month": F.date_format("date", "yyyy-MM")})
                   .select(*names(BARS), *_HIDDEN, "month"))
         folder = f"{table}/data/{batch}-{uuid.uuid4().hex[:8]}"
-        (merged.repartition("month").sortWithinPartitions("ticker", "date")
+        # ranges of (month, ticker) spread each month over as many tasks as its size needs
+        (merged.repartitionByRange("month", "ticker").sortWithinPartitions("month", "ticker", "date")
          .write.mode("errorifexists").partitionBy("month").parquet(folder))
-        seq = time.time_ns()
+        newest = _read_log(spark, f"{table}/manifest", MANIFEST).agg(F.max("seq")).first()[0]
+        seq = (newest or 0) + 1
         spark.createDataFrame([(batch, seq, m, f"{folder}/month={m}") for m in touched],
                               MANIFEST).write.mode("append").parquet(f"{table}/manifest")
     if runs:
-        spark.createDataFrame([(batch, r) for r in runs], APPLIED).write.mode("append").parquet(
+        spark.createDataFrame([(batch, *r) for r in runs], APPLIED).write.mode("append").parquet(
             f"{table}/applied_runs")
     return len(touched)
 
@@ -119,17 +127,22 @@ def upsert_feed_runs(spark: SparkSession, feed: DataFrame, table: str,
     """Apply extraction runs not yet merged, oldest first, ``batch_runs`` per
     batch (all in one batch by default), and return the merged table.
 
+    A run that has changed since it was merged, for example by rows that landed
+    later, is merged again.
+
     Pass ``runs`` to apply exactly those runs (again, if already applied).
     """
+    contents = run_contents(feed)
     if runs is None:
-        pending = (feed.select("extracted_at").distinct()
-                   .join(applied_runs(spark, table), "extracted_at", "left_anti"))
-        runs = sorted(r["extracted_at"] for r in pending.collect())
+        pending = contents.join(applied_runs(spark, table), ["extracted_at", "rows", "checksum"], "left_anti")
+    else:
+        pending = contents.where(F.col("extracted_at").isin(runs))
+    runs = sorted((tuple(r) for r in pending.where("extracted_at is not null").collect()), key=lambda r: r[0])
     size = batch_runs or max(len(runs), 1)
     norm = normalized_feed(feed)
     for i in range(0, len(runs), size):
         chunk = runs[i:i + size]
-        merge_rows(spark, norm.where(F.col("extracted_at").isin(chunk)), table, chunk)
+        merge_rows(spark, norm.where(F.col("extracted_at").isin([r[0] for r in chunk])), table, chunk)
     return read_bars_table(spark, table)
 
 

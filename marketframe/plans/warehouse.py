@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,29 +163,38 @@ def verify_load(spark: SparkSession, location: str, rows_inserted: int) -> DataF
         "matches boolean")
 
 
-AUDIT_STORED = T.StructType(ETL_AUDIT.fields + [T.StructField("location", T.StringType(), True)])
+AUDIT_STORED = T.StructType(ETL_AUDIT.fields + [
+    T.StructField("location", T.StringType(), True),
+    # the newest extraction run a successful load included, and when the row was written
+    T.StructField("source_through", T.TimestampNTZType(), True),
+    T.StructField("recorded_at", T.TimestampNTZType(), True)])
 
 
 def append_audit(spark: SparkSession, root: str, record: dict) -> DataFrame:
     """Append one audit row; return it (without the storage location)."""
-    row = {n: record.get(n) for n in names(AUDIT_STORED)}
+    row = {n: record.get(n) for n in names(AUDIT_STORED)} | {"recorded_at": dt.datetime.now()}
     df = spark.createDataFrame([row], AUDIT_STORED)
     df.write.mode("append").parquet(audit_path(root))
     return df.select(*names(ETL_AUDIT))
 
 
 def read_audit(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(AUDIT_STORED).parquet(audit_path(root))
+    """All recorded attempts; empty before the first one."""
+    try:
+        return spark.read.schema(AUDIT_STORED).parquet(audit_path(root))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], AUDIT_STORED)
 
 
 def current_location(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest SUCCESS attempt, or None before the first one."""
-    try:
-        audit = read_audit(spark, root)
-    except Exception:
-        return None
-    row = (audit.where(F.col("status") == "SUCCESS")
-           .orderBy(F.col("run_timestamp").desc(), F.col("run_id").desc()).first())
+    """Folder of the newest SUCCESS attempt, or None before the first one.
+
+    Of attempts for the same run, the one recorded last counts.
+    """
+    row = (read_audit(spark, root).where(F.col("status") == "SUCCESS")
+           .orderBy(F.col("run_timestamp").desc(), F.col("run_id").desc(), F.col("recorded_at").desc()).first())
     return row["location"] if row else None
 
 
@@ -225,6 +235,10 @@ metadata AS (
     FROM prices GROUP BY ticker, company_name
   ) p LEFT JOIN instruments u ON u.ticker = p.ticker
 ),
+ticker_metadata AS (
+  SELECT * FROM metadata QUALIFY
+    row_number() OVER (PARTITION BY ticker ORDER BY last_date DESC NULLS LAST, company_name DESC NULLS LAST) = 1
+),
 latest AS (
   SELECT * FROM (
     SELECT p.*, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS latest_rn

@@ -48,7 +48,9 @@ def storage_root(spark: SparkSession) -> str:
     """Where jobs keep their tables when the caller names no folder.
 
     ``spark.marketframe.storage`` wins; otherwise the shared checkpoint
-    folder; otherwise Spark's own table warehouse folder.
+    folder.  A local session may fall back to Spark's table warehouse folder; on
+    a cluster that could be a folder of the driver's machine, so one of the two
+    settings is required there.
     """
     value = spark.conf.get("spark.marketframe.storage", None)
     if value:
@@ -56,6 +58,8 @@ def storage_root(spark: SparkSession) -> str:
     ckpt = checkpoint_root(spark)
     if ckpt:
         return ckpt.rstrip("/") + "/marketframe"
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.marketframe.storage or spark.checkpoint.dir to a shared folder")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketframe"
 
 

@@ -80,7 +80,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, required,
         read_schema = T.StructType([
             T.StructField(c, by_name[c.lower()].dataType if c.lower() in by_name
                           else T.StringType(), True) for c in header])
-        df = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+        df = (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
               .schema(read_schema).csv(path))
     else:
         df = spark.read.parquet(path)
@@ -89,7 +89,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, required,
             raise InputError(f"{what} lacks required columns: {', '.join(missing)}")
     present = {c.lower(): c for c in df.columns}
     return df.select(*[
-        (F.col(f"`{present[f.name.lower()]}`").try_cast(f.dataType) if f.name.lower() in present
+        (F.col(f"`{present[f.name.lower()]}`").cast(f.dataType) if f.name.lower() in present
          else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
 
 

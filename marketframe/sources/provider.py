@@ -16,9 +16,11 @@ tables and a lost executor never repeats a committed run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,16 @@ _OUT = ("kind string, ticker string, company_name string, Date string, Open doub
         "High double, Low double, Close double, Volume double, Dividends double, "
         "Stock_Splits double, error_kind string, message string")
 _PRICE_COLUMNS = ("Open", "High", "Low", "Close", "Volume", "Dividends", "Stock_Splits")
+#: Columns of rare events; a provider that leaves them out reports none.
+_EVENTS = ("Dividends", "Stock_Splits")
+
+
+class NoBars(LookupError):
+    """The provider answered without any bar."""
+
+
+class MissingPrices(ValueError):
+    """The provider answered without a price or volume column."""
 
 
 def _bar_time(ts) -> str:
@@ -58,15 +70,18 @@ def _fetch(provider: Callable, start: str, end: str):
                 try:
                     hist = provider(ticker, name, start, end)
                     if hist is None or len(hist) == 0:
-                        raise LookupError(f"No data returned for {ticker}")
+                        raise NoBars(f"the provider has no bars for {ticker}")
+                    hist = hist.rename(columns={"Stock Splits": "Stock_Splits"})
+                    missing = [c for c in _PRICE_COLUMNS if c not in hist and c not in _EVENTS]
+                    if missing:
+                        raise MissingPrices(f"{ticker} came without {', '.join(missing)}")
                 except Exception as exc:
-                    kind = "EMPTY" if isinstance(exc, LookupError) else type(exc).__name__
+                    kind = "EMPTY" if isinstance(exc, NoBars) else type(exc).__name__
                     frames.append(pd.DataFrame([{"kind": "error", "ticker": ticker,
                                                  "company_name": name, "error_kind": kind,
-                                                 "message": str(exc)[:500]}]))
+                                                 "message": str(exc)}]))
                     continue
                 h = hist.reset_index() if "Date" not in hist.columns else hist.copy()
-                h = h.rename(columns={"Stock Splits": "Stock_Splits"})
                 out = pd.DataFrame({"kind": "bar", "ticker": ticker, "company_name": name,
                                     "Date": [_bar_time(t) for t in h["Date"]]})
                 for c in _PRICE_COLUMNS:
@@ -77,6 +92,16 @@ def _fetch(provider: Callable, start: str, end: str):
     return run
 
 
+def _has_run(spark, path: str, run) -> bool:
+    """Whether a landed table holds rows of an extraction run."""
+    try:
+        return not spark.read.parquet(path).where(F.col("extracted_at") == run).isEmpty()
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+
+
 def ingest_history(universe: DataFrame, provider: Callable, start: str, end: str,
                    extracted_at: dt.datetime, landing: str, errors: str,
                    partitions: int | None = None) -> tuple[int, int]:
@@ -86,13 +111,17 @@ def ingest_history(universe: DataFrame, provider: Callable, start: str, end: str
     ``errors`` (the ``fetch_errors`` layout).  Returns (rows landed,
     failures).  ``partitions`` sets the fetch parallelism (default: one task
     per core of the cluster).
+
+    A run that stopped can be fetched again.  Each try stages its own copy, and
+    what an earlier try already landed stays: bars are appended only if the run
+    has none yet, and failures only for tickers without bars, if it has none.
     """
     spark = universe.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     fetched = (universe.select("ticker", "company_name").repartition(n)
                .mapInPandas(_fetch(provider, start, end), _OUT))
     run = F.lit(extracted_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    staged = f"{landing.rstrip('/')}/_staging_{extracted_at.strftime('%Y%m%dT%H%M%S')}"
+    staged = f"{landing.rstrip('/')}/_staging_{extracted_at.strftime('%Y%m%dT%H%M%S')}_{uuid.uuid4().hex}"
     # one pass over the provider: land everything once, then split the stored copy
     fetched.withColumn("extracted_at", run).write.mode("errorifexists").parquet(staged)
     stored = spark.read.parquet(staged)
@@ -100,8 +129,11 @@ def ingest_history(universe: DataFrame, provider: Callable, start: str, end: str
     fails = stored.where(F.col("kind") == "error").select(
         F.xxhash64("ticker", "extracted_at").alias("error_id"), "extracted_at", "ticker",
         "error_kind", "message", F.lit(1).alias("attempts"))
-    bars.write.mode("append").parquet(landing)
-    fails.write.mode("append").parquet(errors)
+    if not _has_run(spark, landing, run):
+        bars.write.mode("append").parquet(landing)
+    if not _has_run(spark, errors, run):
+        landed = spark.read.parquet(landing).where(F.col("extracted_at") == run).select("ticker").distinct()
+        fails.join(landed, "ticker", "left_anti").select(fails.columns).write.mode("append").parquet(errors)
     counts = stored.groupBy("kind").count().collect()
     by_kind = {r["kind"]: r["count"] for r in counts}
     return int(by_kind.get("bar", 0)), int(by_kind.get("error", 0))

@@ -23,8 +23,8 @@ def table_path(source: str, name: str) -> str:
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by case-insensitive name.
 
-    Columns missing from ``df`` become typed NULLs; others are cast with
-    ``try_cast`` so a malformed value becomes NULL instead of failing.
+    Columns missing from ``df`` become typed NULLs; others are cast, and a value
+    that the type cannot hold stops the job instead of reading as NULL.
     """
     by_lower = {c.lower(): c for c in df.columns}
     cols = []
@@ -35,7 +35,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         elif df.schema[src].dataType == field.dataType:
             cols.append(F.col(f"`{src}`").alias(field.name))
         else:
-            cols.append(F.col(f"`{src}`").try_cast(field.dataType).alias(field.name))
+            cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 

@@ -1,9 +1,11 @@
-"""The indicator pass against a small pandas model, on seeded random walks."""
+"""The indicator pass against the indicators' definitions, on seeded random walks."""
 
 import datetime as dt
+import itertools
+import statistics
+from fractions import Fraction
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from marketframe import schemas
@@ -26,45 +28,42 @@ def _walks(seed, tickers=4, n=120):
     return rows
 
 
-def _model(df: pd.DataFrame) -> pd.DataFrame:
-    """The indicator formulas restated with pandas rolling windows."""
-    out = []
-    for _, g in df.sort_values(["ticker", "date"]).groupby("ticker"):
-        g = g.copy()
-        c = g["close"]
-        g["daily_return_pct"] = np.round(100 * (c / c.shift(1) - 1), 4)
-        for n in (7, 21, 50):
-            g[f"ma_{n}"] = np.round(c.rolling(n).mean(), 4)
-        g["volatility_21"] = np.round(g["daily_return_pct"].rolling(21).std(), 4)
-        delta = c.diff()
-        gain = delta.clip(lower=0).rolling(14).mean()
-        loss = (-delta.clip(upper=0)).rolling(14).mean()
-        rsi = 100 - 100 / (1 + gain / loss.where(loss > 0))
-        g["rsi_14"] = np.round(rsi, 2)
-        prev_vol = g["volume"].shift(1)
-        g["volume_change_pct"] = np.round(100 * (g["volume"] / prev_vol.where(prev_vol != 0) - 1), 2)
-        g["cumulative_return_pct"] = np.round(100 * (c / c.iloc[0] - 1), 4)
-        out.append(g)
-    return pd.concat(out)
+def _rounded(x, digits):
+    """``x`` to the nearest step of ``digits`` decimals, as a float."""
+    return None if x is None else float(round(x, digits))
 
 
-COLUMNS = ["daily_return_pct", "ma_7", "ma_21", "ma_50", "volatility_21", "rsi_14",
-           "volume_change_pct", "cumulative_return_pct"]
+def _expected(bars, at):
+    """A bar's indicators by definition, over exact fractions of the prices up to it."""
+    prices = [Fraction(str(b[6])) for b in bars[:at + 1]]
+    moves = [100 * (new - old) / old for old, new in itertools.pairwise(prices)]
+    stored = [Fraction(str(_rounded(m, 4))) for m in moves]
+    row = {"daily_return_pct": _rounded(moves[-1] if moves else None, 4),
+           "cumulative_return_pct": _rounded(100 * (prices[-1] - prices[0]) / prices[0], 4)}
+    for days in (7, 21, 50):
+        row[f"ma_{days}"] = _rounded(statistics.mean(prices[-days:]), 4) if at + 1 >= days else None
+    row["volatility_21"] = _rounded(statistics.stdev(map(float, stored[-21:])), 4) if at >= 21 else None
+    steps = [new - old for old, new in itertools.pairwise(prices[-15:])]
+    up, down = sum(s for s in steps if s > 0), -sum(s for s in steps if s < 0)
+    row["rsi_14"] = _rounded(100 * up / (up + down), 2) if at >= 14 and down else None
+    before = bars[at - 1][7] if at else 0
+    row["volume_change_pct"] = _rounded(Fraction(100 * (bars[at][7] - before), before), 2) if before else None
+    return row
 
 
 @pytest.mark.parametrize("seed", [1, 7])
-def test_indicators_match_pandas_model(spark, seed):
+def test_indicators_match_their_definitions(spark, seed):
     rows = _walks(seed)
-    got = add_indicators(spark.createDataFrame(rows, schemas.BARS)).toPandas()
-    want = _model(pd.DataFrame(rows, columns=schemas.names(schemas.BARS)))
-    merged = got.merge(want, on=["ticker", "date"], suffixes=("", "_m"))
-    assert len(merged) == len(rows)
-    for col in COLUMNS:
-        a, b = merged[col].astype(float), merged[f"{col}_m"].astype(float)
-        assert (a.isna() == b.isna()).all(), col
-        # one unit in the last place: a float rolling mean may round the other way
-        unit = 0.01 if col in ("rsi_14", "volume_change_pct") else 0.0001
-        assert (a - b).abs().max(skipna=True) <= unit + 1e-9, col
+    found = {(r.ticker, r.date): r for r in add_indicators(spark.createDataFrame(rows, schemas.BARS)).collect()}
+    assert len(found) == len(rows)
+    for ticker, bars in itertools.groupby(rows, key=lambda r: r[0]):
+        bars = list(bars)
+        for at, bar in enumerate(bars):
+            for name, value in _expected(bars, at).items():
+                got = found[ticker, bar[2]][name]
+                assert (got is None) == (value is None), (ticker, at, name)
+                # a deviation is a float root, which may fall on either side of a rounding step
+                assert value is None or abs(got - value) <= (1.01e-4 if name == "volatility_21" else 1e-9), (ticker, at, name)
 
 
 def test_normalize_columns_and_combine(spark):

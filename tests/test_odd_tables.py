@@ -11,7 +11,18 @@ from marketframe import jobs
 REFUSED = {"load_stock_prices", "build_stock_metadata", "verify_load",
            "publish_dashboard_datasets"}
 
+#: Columns that no two rows of a job's result share.
+KEYS = {name: ["ticker"] for name in (
+    "portfolio_snapshot", "best_performers", "worst_performers", "current_rsi", "volatility_ranking",
+    "price_vs_average", "ticker_scorecard", "latest_per_ticker", "ticker_coverage", "stale_tickers")} | {
+    "country_scorecard": ["country"], "country_returns": ["country"], "country_volatility": ["country"],
+    "country_rsi_zones": ["country", "rsi_zone"], "monthly_country_returns": ["country", "month"],
+    "signal_counts": ["ticker", "signal"], "extract_raw_bars": ["ticker", "date"],
+    "upsert_feed_runs": ["ticker", "date"], "stream_latest_bars": ["ticker", "date"],
+    "stream_run_quality": ["extracted_at"], "refresh_lag": ["extracted_at"]}
+
 NAMES = [
+    "refresh_lag",
     "extract_raw_bars", "compute_features", "constraint_violations", "upsert_feed_runs",
     "stream_latest_bars", "stream_run_quality", "input_check", "invalid_closes", "null_profile",
     "duplicate_keys", "thin_series", "unknown_tickers", "company_name_mismatches",
@@ -35,8 +46,12 @@ def odd_source(data_root):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_runs_on_odd_tables(spark, odd_source, name):
-    df = getattr(jobs, name)(spark, odd_source)
-    assert df.count() >= 0
+    rows = getattr(jobs, name)(spark, odd_source).cache()
+    key = KEYS.get(name)
+    if key:
+        assert rows.count() == rows.select(*key).distinct().count() > 0
+    else:
+        rows.collect()
 
 
 @pytest.mark.parametrize("name", sorted(REFUSED))

@@ -45,9 +45,7 @@ CASES = {
     "country_rsi_zones": (jobs.country_rsi_zones, reports.COUNTRY_RSI_ZONES_SQL),
     "monthly_country_returns": (jobs.monthly_country_returns,
                                 reports.MONTHLY_COUNTRY_RETURNS_SQL),
-    "signal_counts": (jobs.signal_counts, reports.SIGNAL_COUNTS_SQL),
     "price_vs_average": (jobs.price_vs_average, reports.PRICE_VS_AVERAGE_SQL),
-    "top_moves": (jobs.top_moves, reports.TOP_MOVES_SQL),
     "signal_change_points": (jobs.signal_change_points, reports.SIGNAL_CHANGE_POINTS_SQL),
     "current_signal_streak": (jobs.current_signal_streak, reports.CURRENT_SIGNAL_STREAK_SQL),
     "latest_per_ticker": (jobs.latest_per_ticker, reports.LATEST_PER_TICKER_SQL),

@@ -26,11 +26,13 @@ def test_repeats_collapse_before_the_first_shuffle(spark, small_source):
     assert "SortAggregate" not in plan
 
 
-def test_scan_reads_only_needed_columns(spark, small_source):
-    df = jobs.ticker_coverage(spark, small_source)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<ticker:string,Date:string" in plan or "Date" in plan
-    assert "Dividends" not in plan.split("ReadSchema")[1].split("\n")[0]
+def test_coverage_reads_two_columns(spark, small_source):
+    defaults = jobs.Pipeline(spark, small_source).defaults
+    assert defaults.as_of
+    plan = jobs.ticker_coverage(spark, small_source)._jdf.queryExecution().sparkPlan()
+    scans = plan.collectLeaves()
+    assert [scans.apply(i).output().mkString(",").count("#") for i in range(scans.size())] == [2]
+    assert "Window" not in plan.toString()
 
 
 def test_universe_lookup_is_broadcast(spark, small_source):
