@@ -54,9 +54,8 @@ def search_block(query_ids, queries, ids, vectors, k: int):
         best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         floor = np.full(count, -np.inf)  # the k-th best score so far
 
-        def compare(at, c):
-            """Exact scores of (query, candidate) pairs, merged into the best so far."""
-            scores = np.einsum("ij,ij->i", queries[mine][at], vectors[c])
+        def merge(at, c, scores):
+            """The best so far and their k-th scores, with further (query, candidate) pairs."""
             merged = best_of(*(np.concatenate(x) for x in zip(best, (at, ids[c], scores))), k)
             full = np.bincount(merged[0], minlength=count) == k
             lowest = np.full(count, np.inf)
@@ -71,15 +70,19 @@ def search_block(query_ids, queries, ids, vectors, k: int):
             top = np.argpartition(-bound, min(k, bound.shape[1]) - 1, axis=1)[:, :k]
             at, near = np.repeat(np.arange(count), top.shape[1]), top.ravel()
             real = bound[at, near] > -np.inf
-            best, floor = compare(at[real], near[real] + c)
+            at_once = np.einsum("ij,ij->i", queries[mine][at[real]], vectors[theirs][near[real]])
+            best, floor = merge(at[real], near[real] + c, at_once)
             bound[at, near] = -np.inf
-            at, near = np.nonzero((bound >= floor[:, None] - 1e-6 * np.abs(floor[:, None]).clip(1, 1e300))
-                                  & (bound > -np.inf))
+            # a little slack, as bounds are rounded sums
+            enough = (floor - 1e-6 * np.abs(floor).clip(1, 1e300))[:, None]
+            alive = (bound > -np.inf) & (bound >= enough)
             for own, other in levels[1:]:
-                finer = np.einsum("ij,ij->i", own[mine][at], other[theirs][near])
-                keep = finer >= floor[at] - 1e-6 * np.abs(floor[at]).clip(1, 1e300)
-                at, near = at[keep], near[keep]
-            best, floor = compare(at, near + c)
+                near = np.flatnonzero(alive.any(0))
+                alive[:, near] &= own[mine] @ other[theirs][near].T >= enough
+            near = np.flatnonzero(alive.any(0))
+            exact = queries[mine] @ vectors[theirs][near].T  # sums of integers, so exact in any order
+            at, column = np.nonzero(alive[:, near] & (exact >= floor[:, None]))
+            best, floor = merge(at, near[column] + c, exact[at, column])
         found.append((best[0] + q, best[1], best[2]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
