@@ -47,10 +47,10 @@ def repetition_rates(docs: DataFrame, source_col: str, weights: dict[str, float]
         pairs = [x for name, weight in weights.items() for x in (F.lit(name), F.lit(float(weight)))]
         found = F.create_map(*pairs)[F.col("source")] if pairs else F.lit(None).cast("double")
         counts = counts.withColumn("weight", F.coalesce(found, F.lit(0.0)))
-    totals = counts.agg(F.sum("n").alias("all_docs"), F.sum("weight").alias("all_weight"))
-    share = F.coalesce(F.try_divide(F.col("weight"), F.col("all_weight")), F.lit(0.0))
-    return counts.crossJoin(F.broadcast(totals)).select(
-        "source", (share * size * F.col("all_docs") / F.col("n")).alias("rate"))
+    counts = stored(counts)
+    docs_in_all, weight_in_all = counts.agg(F.sum("n"), F.sum("weight")).first()
+    scale = size * docs_in_all / weight_in_all if weight_in_all else 0.0
+    return counts.select("source", (F.col("weight") * scale / F.col("n")).alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, size: float = 1.0,
@@ -63,7 +63,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, size:
     apart.  A null source is a source of its own.  Rows that repeat an id and
     text draw the same number.  An empty table gives an empty result.
     """
-    rates = stored(repetition_rates(docs, source_col, weights, size))
+    rates = repetition_rates(docs, source_col, weights, size)
     n_sources = rates.count()
     pieces = F.greatest(F.ceil(F.col("rate") / PIECE_RATE), F.lit(1))
     cumulative = F.udf(poisson_table, T.ArrayType(T.DoubleType()))
