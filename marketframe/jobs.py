@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe import schemas, session
-from marketframe.operators import feed_history, quality
+from marketframe.operators import adjusted, feed_history, quality
 from marketframe.operators.bars import extract_raw_bars as _extract, lookback, trading_day
 from marketframe.operators.indicators import compute_features as _features
 from marketframe.plans import dashboard, refresh, reports, upsert
 from marketframe.plans import warehouse as wh
-from marketframe.sources.exports import read_export
+from marketframe.sources.exports import read_export, read_features_csv, write_features_csv, write_sorted
 from marketframe.sources.tables import load_source, table_path
 from marketframe.streaming import feed_stream
 
@@ -310,6 +310,39 @@ def split_basis_breaks(spark: SparkSession, source: str) -> DataFrame:
     return quality.split_basis_breaks(p.feed, p.bars())
 
 
+def refetch_plan(spark: SparkSession, source: str) -> DataFrame:
+    p = Pipeline(spark, source)
+    return adjusted.refetch_plan(p.bar_days(), p.instruments)
+
+
+# --- bars on today's price basis ----------------------------------------------------
+
+def adjust_price_basis(spark: SparkSession, source: str) -> DataFrame:
+    """Write the adjusted bars as a table that ``compute_features`` can read; return it."""
+    path = f"{refresh.new_exports(_storage(spark, source, 'adjust_price_basis'))}/bars"
+    write_sorted(adjusted.adjust_price_basis(Pipeline(spark, source).bars()), path)
+    return spark.read.parquet(path)
+
+
+def backtest_signals(spark: SparkSession, source: str) -> DataFrame:
+    p = Pipeline(spark, source)
+    return adjusted.backtest_signals(adjusted.adjust_price_basis(p.bars()), p.features())
+
+
+def market_risk(spark: SparkSession, source: str) -> DataFrame:
+    p = Pipeline(spark, source)
+    return adjusted.market_risk(adjusted.adjust_price_basis(p.bars()), p.instruments)
+
+
+def export_features(spark: SparkSession, source: str) -> DataFrame:
+    """Write the features as sorted CSV files; return what reads back from them."""
+    path = f"{refresh.new_exports(_storage(spark, source, 'export_features'))}/features"
+    write_features_csv(Pipeline(spark, source).features(), path)
+    stored = read_features_csv(spark, path)
+    quality.require_input(stored, schemas.FEATURES_REQUIRED, "features")
+    return stored
+
+
 def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     """The seven load checks over the candidate fact and dimension rows."""
     return wh.constraint_violations(*Pipeline(spark, source).tables())

@@ -71,7 +71,8 @@ def transform_stage(spark: SparkSession, bars_path: str, universe: DataFrame, ru
     derive the features and write the features export."""
     bars = read_export(spark, bars_path, schemas.BARS, schemas.BARS_REQUIRED, fmt, "bars")
     quality.require_input(bars, schemas.BARS_REQUIRED, "bars")
-    feats = compute_features(bars, universe, run_ts)
+    # ranges of tickers serve both the windows and the sorted export
+    feats = compute_features(bars.repartitionByRange("ticker"), universe, run_ts)
     path = f"{exports}/features"
     write_sorted(feats, path, fmt)
     stored = read_export(spark, path, schemas.FEATURES, schemas.FEATURES_REQUIRED, fmt,

@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe import schemas
-from marketframe.operators import feed_history
+from marketframe import jobs, schemas
+from marketframe.operators import adjusted, feed_history
 from marketframe.operators.indicators import compute_features
 from marketframe.plans import dashboard, refresh, reports, upsert
 from marketframe.plans import warehouse as wh
@@ -111,3 +111,52 @@ def test_provider_failures_keep_their_name_and_whole_message(spark, scratch):
     errors = {r.ticker: r for r in spark.read.parquet(f"{root}/errors").collect()}
     assert {t: r.error_kind for t, r in errors.items()} == {"KEY": "KeyError", "NOCLOSE": "MissingPrices"}
     assert len(errors["KEY"].message) > 900 and spark.read.parquet(f"{root}/errors").count() == 2
+
+
+def bar(ticker, day, close, fetched, dividends=0.0, splits=0.0):
+    return (ticker, f"{ticker} Corp", D(2025, 1, day), close, close, close, close, 10, dividends, splits, T(2025, 1, fetched, 6))
+
+
+def test_prices_move_to_todays_basis(spark):
+    rows = [bar("A", 6, 100.0, 7), bar("A", 7, 100.0, 8), bar("A", 8, 50.0, 9, splits=2.0), bar("A", 9, 45.0, 10, dividends=5.0),
+            bar("A", 10, 45.0, 13), bar("B", 6, None, 7), bar("B", 7, 10.0, 20), bar("B", 8, 10.0, 9, dividends=20.0)]
+    found = adjusted.adjust_price_basis(spark.createDataFrame(rows, schemas.BARS))
+    expected = [0.45, 0.45, 0.9, 1.0, 1.0, 1.0, 1.0, 1.0]
+    assert [r.adjustment for r in found.orderBy("ticker", "date").collect()] == pytest.approx(expected)
+    assert [r.close for r in found.where("ticker = 'A'").orderBy("date").collect()] == pytest.approx([45] * 5)
+
+
+def test_backtest_earns_the_day_after_the_signal(spark):
+    closes = [(1, 10.0, "Buy"), (2, 20.0, "Buy"), (3, 10.0, "Hold"), (6, 40.0, "Buy"), (7, 60.0, None)]
+    bars = spark.createDataFrame([("A", D(2025, 1, d), c) for d, c, _ in closes] + [("B", D(2025, 1, 1), 5.0)],
+                                 "ticker string, date date, close double")
+    signals = spark.createDataFrame([("A", D(2025, 1, d), s) for d, _, s in closes], "ticker string, date date, signal string")
+    # held on days 2, 3 and 7: growths 2, 0.5 and 1.5
+    assert [tuple(r) for r in adjusted.backtest_signals(bars, signals).collect()] == [("A", 4, 3, 2, 1.5, 6.0)]
+
+
+def test_market_risk_of_a_ticker_that_doubles_its_market(spark):
+    rows, price = [], {"A": 100.0, "B": 100.0, "C": 100.0}
+    for i in range(30):
+        move = 0.02 if i % 2 else -0.01
+        price = {"A": price["A"] * (1 + 1.5 * move), "B": price["B"] * (1 + 0.5 * move), "C": price["C"] * 1.01}
+        rows += [(t, D(2025, 1, 1) + dt.timedelta(days=i), p) for t, p in price.items()]
+    listed = universe(spark, [(t, t, "NXE", "N", "S") for t in "AB"])
+    found = {r.ticker: r for r in adjusted.market_risk(
+        spark.createDataFrame(rows, "ticker string, date date, close double"), listed).collect()}
+    assert (found["A"].beta, found["B"].beta, found["A"].correlation) == pytest.approx((1.5, 0.5, 1.0))
+    assert found["A"].max_drawdown_pct == pytest.approx(1.5) and found["C"].max_drawdown_pct == 0
+    assert found["C"].country is None and found["C"].beta is None and found["C"].returns == 29
+
+
+def test_refetch_plan_lists_holes_in_trading_days(spark):
+    held = {"A": [3, 6, 7, 8, 9, 10], "B": [3, 8, 10], "C": [7, 8], "X": [3, 10]}  # X is not listed
+    bars = spark.createDataFrame([(t, D(2025, 1, d)) for t, days in held.items() for d in days], "ticker string, date date")
+    listed = universe(spark, [(t, t, "NXE", "N", "S") for t in "ABC"])
+    assert sorted(map(tuple, adjusted.refetch_plan(bars, listed).collect())) == [
+        ("B", "NXE", D(2025, 1, 6), D(2025, 1, 7), 2), ("B", "NXE", D(2025, 1, 9), D(2025, 1, 9), 1)]
+
+
+def test_exported_features_read_back_unchanged(spark, small_source):
+    features = jobs.Pipeline(spark, small_source).features().select(*schemas.names(schemas.FEATURES))
+    assert sorted(map(repr, jobs.export_features(spark, small_source).collect())) == sorted(map(repr, features.collect()))
