@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketframe import schemas, session
 from marketframe.operators import adjusted, feed_history, quality
+from marketframe.operators.bar_history import bar_history as _history
 from marketframe.operators.bars import extract_raw_bars as _extract, lookback, trading_day
 from marketframe.operators.indicators import compute_features as _features
 from marketframe.plans import dashboard, refresh, reports, upsert
@@ -460,6 +461,14 @@ def publish_dashboard_datasets(spark: SparkSession, source: str) -> DataFrame:
 
 # --- incremental and streaming ------------------------------------------------------
 
+def bar_history(spark: SparkSession, source: str) -> DataFrame:
+    """Write every version of each bar as a table; return it."""
+    path = f"{refresh.new_exports(_storage(spark, source, 'bar_history'))}/bar_history"
+    # the windows leave each ticker's rows together and in order, so no further shuffle
+    _history(Pipeline(spark, source).feed).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def upsert_feed_runs(spark: SparkSession, source: str) -> DataFrame:
     """Merge every landed run not merged yet into the stored bars table."""
     table = f"{_storage(spark, source, 'upsert_feed_runs')}/bars"

@@ -21,10 +21,11 @@ KEYS = {name: ["ticker"] for name in (
     "upsert_feed_runs": ["ticker", "date"], "stream_latest_bars": ["ticker", "date"],
     "backtest_signals": ["ticker"], "market_risk": ["ticker"], "refetch_plan": ["ticker", "from_date"],
     "adjust_price_basis": ["ticker", "date"], "export_features": ["ticker", "date"],
+    "bar_history": ["ticker", "date", "valid_from"],
     "stream_run_quality": ["extracted_at"], "refresh_lag": ["extracted_at"]}
 
 NAMES = [
-    "refresh_lag", "refetch_plan", "adjust_price_basis", "backtest_signals", "market_risk", "export_features",
+    "bar_history", "refresh_lag", "refetch_plan", "adjust_price_basis", "backtest_signals", "market_risk", "export_features",
     "extract_raw_bars", "compute_features", "constraint_violations", "upsert_feed_runs",
     "stream_latest_bars", "stream_run_quality", "input_check", "invalid_closes", "null_profile",
     "duplicate_keys", "thin_series", "unknown_tickers", "company_name_mismatches",
