@@ -21,8 +21,9 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketframe import schemas
 
@@ -92,14 +93,58 @@ def _fetch(provider: Callable, start: str, end: str):
     return run
 
 
-def _has_run(spark, path: str, run) -> bool:
-    """Whether a landed table holds rows of an extraction run."""
+def _landed(spark: SparkSession, path: str, schema: T.StructType, run: dt.datetime) -> DataFrame:
+    """The rows of one extraction run in a landed table, none before its first write."""
+    at = F.lit(run.isoformat(sep=" ")).cast("timestamp_ntz")
     try:
-        return not spark.read.parquet(path).where(F.col("extracted_at") == run).isEmpty()
+        return spark.read.schema(schema).parquet(path).where(F.col("extracted_at") == at)
     except AnalysisException as exc:
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return False
+        return spark.createDataFrame([], schema)
+
+
+def land_answers(answers: DataFrame, run: dt.datetime, landing: str, errors: str) -> None:
+    """Append the answers of one run to the landed tables, as far as they are not there yet.
+
+    ``answers`` are stored rows of bars and failures, told apart by ``kind``
+    (``bar`` or ``error``).  Exact repeats land once.  A run that stopped anywhere
+    can be landed again: only missing bars are added, and only failures of tickers
+    that have neither bars nor a failure in this run.  Raises ``NoBars`` if the run
+    has no bars at all, after its failures are recorded.
+    """
+    spark = answers.sparkSession
+    stamped = answers.withColumn("extracted_at", F.lit(run.isoformat(sep=" ")).cast("timestamp_ntz"))
+    bars = stamped.where(F.col("kind") == "bar").select(*schemas.names(schemas.FEED))
+    bars.subtract(_landed(spark, landing, schemas.FEED, run)).write.mode("append").parquet(landing)
+
+    landed = _landed(spark, landing, schemas.FEED, run)
+    recorded = _landed(spark, errors, schemas.FETCH_ERRORS, run).select("ticker")
+    failures = (stamped.where(F.col("kind") == "error")
+                .withColumns({"error_id": F.xxhash64("ticker", "extracted_at"), "attempts": F.lit(1)})
+                .select(*schemas.names(schemas.FETCH_ERRORS)).dropDuplicates(["ticker"]))
+    settled = landed.select("ticker").union(recorded).distinct()
+    failures.join(settled, "ticker", "left_anti").select(failures.columns).write.mode("append").parquet(errors)
+    if landed.isEmpty():
+        raise NoBars(f"no ticker delivered bars in the run of {run}")
+
+
+def run_outcome(spark: SparkSession, run: dt.datetime, landing: str, errors: str) -> DataFrame:
+    """One row per ticker asked in a run: status, landed bars, missing closes and the failure.
+
+    Landed tables are only ever appended to, so the failure of a ticker whose
+    retry delivered bars is dropped here.
+    """
+    missing = F.col("Close").isNull() | F.isnan("Close")
+    delivered = _landed(spark, landing, schemas.FEED, run).groupBy("ticker").agg(
+        F.count("*").alias("bars"), F.count_if(missing).alias("missing_closes"))
+    failures = _landed(spark, errors, schemas.FETCH_ERRORS, run).select("ticker", "error_kind", "message")
+    standing = failures.join(delivered, "ticker", "left_anti")
+    none = F.lit(None).cast("string")
+    return delivered.select("ticker", F.lit("SUCCESS").alias("status"), "bars", "missing_closes",
+                            none.alias("error_kind"), none.alias("message")).union(
+        standing.select("ticker", F.lit("FAILED"), F.lit(0).cast("long"), F.lit(0).cast("long"),
+                        "error_kind", "message"))
 
 
 def ingest_history(universe: DataFrame, provider: Callable, start: str, end: str,
@@ -108,32 +153,21 @@ def ingest_history(universe: DataFrame, provider: Callable, start: str, end: str
     """Fetch every universe ticker's history and land it as one run.
 
     Appends bars to ``landing`` (the ``price_feed`` layout) and failures to
-    ``errors`` (the ``fetch_errors`` layout).  Returns (rows landed,
-    failures).  ``partitions`` sets the fetch parallelism (default: one task
+    ``errors`` (the ``fetch_errors`` layout).  Returns the run's (bars, failed
+    tickers).  ``partitions`` sets the fetch parallelism (default: one task
     per core of the cluster).
 
-    A run that stopped can be fetched again.  Each try stages its own copy, and
-    what an earlier try already landed stays: bars are appended only if the run
-    has none yet, and failures only for tickers without bars, if it has none.
+    A run that stopped can be fetched again under the same ``extracted_at``: see
+    ``land_answers``.
     """
     spark = universe.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     fetched = (universe.select("ticker", "company_name").repartition(n)
                .mapInPandas(_fetch(provider, start, end), _OUT))
-    run = F.lit(extracted_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    # one pass over the provider: store everything once, then split the stored copy
     staged = f"{landing.rstrip('/')}/_staging_{extracted_at.strftime('%Y%m%dT%H%M%S')}_{uuid.uuid4().hex}"
-    # one pass over the provider: land everything once, then split the stored copy
-    fetched.withColumn("extracted_at", run).write.mode("errorifexists").parquet(staged)
-    stored = spark.read.parquet(staged)
-    bars = stored.where(F.col("kind") == "bar").select(*schemas.names(schemas.FEED))
-    fails = stored.where(F.col("kind") == "error").select(
-        F.xxhash64("ticker", "extracted_at").alias("error_id"), "extracted_at", "ticker",
-        "error_kind", "message", F.lit(1).alias("attempts"))
-    if not _has_run(spark, landing, run):
-        bars.write.mode("append").parquet(landing)
-    if not _has_run(spark, errors, run):
-        landed = spark.read.parquet(landing).where(F.col("extracted_at") == run).select("ticker").distinct()
-        fails.join(landed, "ticker", "left_anti").select(fails.columns).write.mode("append").parquet(errors)
-    counts = stored.groupBy("kind").count().collect()
-    by_kind = {r["kind"]: r["count"] for r in counts}
-    return int(by_kind.get("bar", 0)), int(by_kind.get("error", 0))
+    fetched.write.mode("errorifexists").parquet(staged)
+    land_answers(spark.read.parquet(staged), extracted_at, landing, errors)
+    totals = run_outcome(spark, extracted_at, landing, errors).agg(
+        F.coalesce(F.sum("bars"), F.lit(0)), F.count_if(F.col("status") == "FAILED")).first()
+    return int(totals[0]), int(totals[1])

@@ -4,9 +4,10 @@ import datetime as dt
 import tempfile
 
 import pandas as pd
+import pytest
 
 from marketframe.operators.bars import extract_raw_bars
-from marketframe.sources.provider import ingest_history
+from marketframe.sources.provider import NoBars, ingest_history, land_answers, run_outcome
 from marketframe.sources.tables import read_fetch_errors, read_price_feed
 from tests.helpers import universe
 
@@ -40,3 +41,60 @@ def test_ingest_lands_bars_and_records_failures(spark, scratch):
     assert bars[-1].close == 105.0 and bars[0].extracted_at == run
     errors = {r.ticker: r.error_kind for r in read_fetch_errors(spark, f"{root}/fetch_errors").collect()}
     assert errors == {"EMPTY": "EMPTY", "BROKEN": "TimeoutError"}
+
+
+RUN = dt.datetime(2025, 1, 10, 6, 0, 0)
+ANSWERS = ("kind string, ticker string, company_name string, Date string, Open double, High double, Low double, "
+           "Close double, Volume double, Dividends double, Stock_Splits double, error_kind string, message string")
+
+
+def bar(ticker, day, close):
+    return ("bar", ticker, "A plc", f"2025-01-0{day} 00:00:00+00:00", 1.0, 1.0, 1.0, close, 5.0, 0.0, 0.0, None, None)
+
+
+def failure(ticker, message):
+    return ("error", ticker, "A plc", *[None] * 8, "TIMEOUT", message)
+
+
+def test_a_stopped_run_can_be_landed_again(spark, scratch):
+    root = tempfile.mkdtemp(prefix="retry-", dir=scratch)
+    places = f"{root}/price_feed", f"{root}/fetch_errors"
+    long_message = "made-up provider text " * 60
+
+    def land(rows):
+        land_answers(spark.createDataFrame(rows, ANSWERS), RUN, *places)
+        return [tuple(r) for r in run_outcome(spark, RUN, *places).orderBy("ticker").collect()]
+
+    # the first try got only half of AAA and failed for BBB and CCC
+    first = land([bar("AAA", 6, 1.0), failure("BBB", "slow"), failure("CCC", long_message)])
+    assert first == [("AAA", "SUCCESS", 1, 0, None, None), ("BBB", "FAILED", 0, 0, "TIMEOUT", "slow"),
+                     ("CCC", "FAILED", 0, 0, "TIMEOUT", long_message)]
+    whole = [bar("AAA", 6, 1.0), bar("AAA", 7, float("nan")), bar("AAA", 7, float("nan")), bar("AAA", 8, None),
+             bar("BBB", 6, 2.0), failure("CCC", long_message)]
+    expected = [("AAA", "SUCCESS", 3, 2, None, None), ("BBB", "SUCCESS", 1, 0, None, None),
+                ("CCC", "FAILED", 0, 0, "TIMEOUT", long_message)]
+    assert land(whole) == expected
+    assert land(whole) == expected
+
+
+def test_a_run_without_any_bars_fails(spark, scratch):
+    root = tempfile.mkdtemp(prefix="no-bars-", dir=scratch)
+    answers = spark.createDataFrame([failure("AAA", None)], ANSWERS)
+    with pytest.raises(NoBars):
+        land_answers(answers, RUN, f"{root}/price_feed", f"{root}/fetch_errors")
+    assert run_outcome(spark, RUN, f"{root}/price_feed", f"{root}/fetch_errors").first().status == "FAILED"
+
+
+def without_close(ticker, company_name, start, end):
+    """A made-up quote service that leaves out the closes of one ticker."""
+    history = fake_provider(ticker, company_name, start, end)
+    return history.drop(columns="Close") if ticker == "BAD" else history
+
+
+def test_an_answer_without_a_price_column_is_a_failure(spark, scratch):
+    uni = universe(spark, [("AAA", "A plc", "NXE", "N", "S"), ("BAD", "B plc", "NXE", "N", "S")])
+    root = tempfile.mkdtemp(prefix="no-close-", dir=scratch)
+    places = f"{root}/price_feed", f"{root}/fetch_errors"
+    assert ingest_history(uni, without_close, "2025-01-06", "2025-01-10", RUN, *places, partitions=2) == (5, 1)
+    bad = run_outcome(spark, RUN, *places).where("status = 'FAILED'").first()
+    assert (bad.ticker, bad.error_kind) == ("BAD", "MissingPrices") and "Close" in bad.message
