@@ -484,8 +484,8 @@ def stream_latest_bars(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stream_run_quality(spark: SparkSession, source: str) -> DataFrame:
-    """Stream the landed feed into the row log; return the per-run report."""
-    root = _storage(spark, source, "stream_run_quality")
-    feed_stream.stream_run_quality(spark, table_path(source, "price_feed"), f"{root}/rows",
+    """Stream the landed feed into the quality log; return the per-run report."""
+    root = _storage(spark, source, "run_quality")
+    feed_stream.stream_run_quality(spark, table_path(source, "price_feed"), f"{root}/log",
                                    f"{root}/checkpoint")
-    return feed_stream.run_quality(spark, f"{root}/rows")
+    return feed_stream.run_quality(spark, f"{root}/log")

@@ -11,7 +11,7 @@ from marketframe.functions.labels import BUY, SELL
 from marketframe.functions.rounding import avg_rounded, mean_rounded, ticks
 from marketframe.operators.bars import BARS_CTE
 from marketframe.operators.indicators import FEATURES_CTE
-from marketframe.operators.joins import latest_per_ticker, with_metadata
+from marketframe.operators.joins import latest_per_ticker, one_row_per_ticker, with_metadata
 from marketframe.plans import reports
 from marketframe.plans.warehouse import PRICES_CTE
 
@@ -94,17 +94,28 @@ def market_leaders(prices: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def ticker_scorecard(prices: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Valuation, trend and streak figures in one row per ticker."""
-    value = reports.price_vs_average(prices, metadata).select(
-        "ticker", "company_name", "country", "latest_close", "pct_vs_avg", "trading_days")
-    kpis = ticker_kpis(prices).select("ticker", "avg_daily_return")
-    streak = reports.current_signal_streak(prices)
-    tickers = prices.select("ticker").distinct()
-    return (tickers.join(value, "ticker", "left").join(kpis, "ticker", "left")
-            .join(streak, "ticker", "left")
-            .select("ticker", "company_name", "country", "latest_close", "pct_vs_avg",
-                    "trading_days", "avg_daily_return", "signal", "since_date",
-                    "days_in_current_signal"))
+    """Valuation, trend and streak figures in one row per ticker.
+
+    All figures come from one pass over each ticker's rows in date order; the
+    dimension is joined once, to the finished rows.
+    """
+    dated = Window.partitionBy("ticker").orderBy("date")
+    days = prices.select("ticker", "date", "close", "signal", "daily_return_pct").withColumns(
+        {"_day": F.row_number().over(dated), "_before": F.lag("signal").over(dated)})
+    began = (F.col("_day") == 1) | ~F.col("signal").eqNullSafe(F.col("_before"))
+    figures = days.groupBy("ticker").agg(
+        F.max_by("close", "date").alias("close"),
+        F.count(F.lit(1)).alias("trading_days"),
+        avg_rounded("daily_return_pct", 4, 4).alias("avg_daily_return"),
+        F.max_by("signal", "date").alias("signal"),
+        F.max(F.when(began, F.col("date"))).alias("since_date"),
+        F.max(F.when(began, F.col("_day"))).alias("_since_day"))
+    dim = one_row_per_ticker(metadata).select("ticker", "company_name", "country", "avg_close")
+    streak = F.col("trading_days") - F.col("_since_day") + 1
+    return figures.join(dim, "ticker", "left").select(
+        "ticker", "company_name", "country", F.col("close").alias("latest_close"),
+        reports.percent_over_average().alias("pct_vs_avg"), "trading_days", "avg_daily_return",
+        "signal", "since_date", streak.alias("days_in_current_signal"))
 
 
 def country_scorecard(prices: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from zero on the exact decimal value; orderings break ties by ticker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.labels import BUY, SELL
@@ -118,15 +118,19 @@ def signal_counts(prices: DataFrame, metadata: DataFrame) -> DataFrame:
             .orderBy("ticker", "signal"))
 
 
+def percent_over_average() -> Column:
+    """How far column ``close`` lies above ``avg_close``, in percent at 2 decimals."""
+    c, a = ticks("close", 4), ticks("avg_close", 4)
+    return ratio_rounded(F.lit(10000) * (c - a), a, 2)
+
+
 def price_vs_average(prices: DataFrame, metadata: DataFrame) -> DataFrame:
     """Latest close against the stored (rounded) historical average close."""
     latest = latest_per_ticker(with_trading_days(prices.select("ticker", "date", "close")))
     df = with_metadata(latest, metadata, ["company_name", "country", "avg_close"])
-    c, a = ticks("close", 4), ticks("avg_close", 4)
-    pct = ratio_rounded(F.lit(10000) * (c - a), a, 2)
     return (df.select("ticker", "company_name", "country", F.col("close").alias("latest_close"),
                       F.col("avg_close").alias("historical_avg_close"),
-                      pct.alias("pct_vs_avg"), F.col("trading_days").cast("long"))
+                      percent_over_average().alias("pct_vs_avg"), F.col("trading_days").cast("long"))
             .orderBy(F.col("pct_vs_avg").desc_nulls_last(), "ticker"))
 
 

@@ -39,7 +39,7 @@ STORED = T.StructType(BARS.fields + [T.StructField("_has_volume", T.BooleanType(
                                      T.StructField("_raw_volume", T.DoubleType(), True)])
 
 
-def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A log table, or an empty one before its first write."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -51,13 +51,13 @@ def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def current_months(spark: SparkSession, table: str) -> DataFrame:
     """The current folder of every stored month."""
-    manifest = _read_log(spark, f"{table}/manifest", MANIFEST)
+    manifest = read_log(spark, f"{table}/manifest", MANIFEST)
     return manifest.groupBy("month").agg(F.max_by("path", "seq").alias("path"))
 
 
 def applied_runs(spark: SparkSession, table: str) -> DataFrame:
     """Runs as they were when merged: extracted_at, rows and checksum."""
-    return _read_log(spark, f"{table}/applied_runs", APPLIED).drop("batch").distinct()
+    return read_log(spark, f"{table}/applied_runs", APPLIED).drop("batch").distinct()
 
 
 def run_contents(feed: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def merge_rows(spark: SparkSession, normalized: DataFrame, table: str,
         # ranges of (month, ticker) spread each month over as many tasks as its size needs
         (merged.repartitionByRange("month", "ticker").sortWithinPartitions("month", "ticker", "date")
          .write.mode("errorifexists").partitionBy("month").parquet(folder))
-        newest = _read_log(spark, f"{table}/manifest", MANIFEST).agg(F.max("seq")).first()[0]
+        newest = read_log(spark, f"{table}/manifest", MANIFEST).agg(F.max("seq")).first()[0]
         seq = (newest or 0) + 1
         spark.createDataFrame([(batch, seq, m, f"{folder}/month={m}") for m in touched],
                               MANIFEST).write.mode("append").parquet(f"{table}/manifest")

@@ -8,25 +8,30 @@ crash (same batch id, same files) leaves the same final result.
 
 * ``stream_latest_bars`` merges each micro-batch into the incremental bars
   table of ``marketframe.plans.upsert`` (newest run wins per key).
-* ``stream_run_quality`` appends, per micro-batch, the count of each
-  distinct landed row; the per-run report folds that log.  Only distinct
-  rows are logged, and the batch id makes a replayed batch count once.
+* ``stream_run_quality`` keeps, per micro-batch, the count of each distinct
+  landed row and the figures of the runs that the batch touched.  The
+  report takes each run's newest figures, so it never reads the rows again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.operators.bars import normalized_feed
-from marketframe.plans.upsert import merge_rows, read_bars_table
+from marketframe.plans.upsert import merge_rows, read_bars_table, read_log
 
-ROW_LOG = ("batch bigint, ticker string, company_name string, Date string, Open double, "
-           "High double, Low double, Close double, Volume double, Dividends double, "
-           "Stock_Splits double, extracted_at timestamp_ntz, copies bigint")
+#: Layout of the quality log: ``rows/`` and ``figures/`` hold a folder per batch, ``batches/`` lists them.
+ROWS = ("ticker string, company_name string, Date string, Open double, High double, Low double, "
+        "Close double, Volume double, Dividends double, Stock_Splits double, "
+        "extracted_at timestamp_ntz, copies bigint")
+FIGURES = ("batch bigint, extracted_at timestamp_ntz, rows bigint, tickers bigint, null_close bigint, "
+           "zero_close bigint, null_volume bigint, repeated_rows bigint")
+BATCHES = "batch bigint, runs array<timestamp_ntz>, rows string, figures string"
 
 
 def stream_path(path: str) -> str:
@@ -74,15 +79,39 @@ def current_bars(spark: SparkSession, table: str) -> DataFrame:
     return read_bars_table(spark, table)
 
 
+def logged_batches(spark: SparkSession, log: str) -> dict[int, Row]:
+    """The recorded micro-batches by id.  A batch recorded twice has equal folders, so either will do."""
+    return {b["batch"]: b for b in read_log(spark, f"{log}/batches", BATCHES).collect()}
+
+
+def log_run_quality(batch: DataFrame, batch_id: int, log: str) -> None:
+    """Log a micro-batch: its distinct rows with their copies, and the new figures of its runs.
+
+    Only earlier batches that hold rows of the same runs are read again.  The
+    batch counts once it is listed; a stopped attempt leaves unlisted folders.
+    """
+    spark, attempt = batch.sparkSession, f"{batch_id}-{uuid.uuid4().hex[:8]}"
+    cols, rows_path, figures_path = schemas.names(schemas.FEED), f"{log}/rows/{attempt}", f"{log}/figures/{attempt}"
+    batch.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).write.parquet(rows_path)
+    rows = spark.read.schema(ROWS).parquet(rows_path)
+    runs = [r[0] for r in rows.select("extracted_at").distinct().collect()]
+    earlier = [b["rows"] for i, b in logged_batches(spark, log).items()
+               if i < batch_id and not set(runs).isdisjoint(b["runs"])]
+    if earlier:
+        run = F.col("extracted_at")
+        touched = run.isin([r for r in runs if r]) | (run.isNull() & F.lit(None in runs))
+        rows = (rows.unionByName(spark.read.schema(ROWS).parquet(*earlier).where(touched))
+                .groupBy(*cols).agg(F.sum("copies").alias("copies")))
+    _fold(rows).select(F.lit(batch_id).cast("long").alias("batch"), "*").write.parquet(figures_path)
+    spark.createDataFrame([(batch_id, runs, rows_path, figures_path)], BATCHES).write.mode("append").parquet(
+        f"{log}/batches")
+
+
 def stream_run_quality(spark: SparkSession, landing: str, log: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Log distinct landed rows with their copy counts, per micro-batch."""
-    cols = [f.name for f in schemas.FEED.fields]
-
+    """Keep the quality log up to date as landed files arrive."""
     def record(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-         .select(F.lit(batch_id).cast("long").alias("batch"), *cols, "copies")
-         .write.mode("append").parquet(log))
+        log_run_quality(batch, batch_id, log)
 
     return _run(feed_stream(spark, landing, max_files_per_trigger), record, checkpoint,
                 available_now)
@@ -104,14 +133,11 @@ def _fold(rows: DataFrame) -> DataFrame:
 
 def run_quality(spark: SparkSession, log: str) -> DataFrame:
     """Per extraction run: rows, tickers, missing and zero closes, missing
-    volumes and repeated rows, folded from the row log.
-
-    Log rows of a replayed batch are identical, so ``distinct`` drops them;
-    a row seen in several batches adds its copies.
-    """
-    cols = [f.name for f in schemas.FEED.fields]
-    entries = spark.read.schema(ROW_LOG).parquet(log).distinct()
-    return _fold(entries.groupBy(*cols).agg(F.sum("copies").alias("copies")))
+    volumes and repeated rows, as of the newest batch that touched the run."""
+    paths = [b["figures"] for b in logged_batches(spark, log).values()]
+    figures = spark.read.schema(FIGURES).parquet(*paths) if paths else spark.createDataFrame([], FIGURES)
+    newest = Window.partitionBy("extracted_at").orderBy(F.col("batch").desc())
+    return figures.withColumn("_age", F.row_number().over(newest)).where("_age = 1").drop("batch", "_age")
 
 
 def batch_run_quality(feed: DataFrame) -> DataFrame:

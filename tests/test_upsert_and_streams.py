@@ -100,3 +100,14 @@ def test_stream_run_quality_matches_batch(spark, small_source, scratch):
     landed = spark.read.parquet(landing)
     assert _rows(feed_stream.run_quality(spark, log)) == _rows(
         feed_stream.batch_run_quality(landed))
+
+
+def test_run_quality_counts_a_replayed_batch_once_and_adds_later_rows(spark, small_source, scratch):
+    feed = load_source(spark, small_source, "price_feed")
+    log = _table(scratch, "replayed")
+    first, later = feed.where("Date < '2025-06-01'"), feed.where("Date >= '2025-05-15'")
+    feed_stream.log_run_quality(first, 0, log)
+    feed_stream.log_run_quality(later, 1, log)
+    feed_stream.log_run_quality(later, 1, log)  # stopped before its progress was kept, so it comes again
+    assert _rows(feed_stream.run_quality(spark, log)) == _rows(
+        feed_stream.batch_run_quality(first.union(later)))
