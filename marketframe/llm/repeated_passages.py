@@ -76,7 +76,8 @@ def contexts_of(parts: Iterator[pd.DataFrame], window: int, shards: int) -> Iter
     """The words around each repeated anchor, with the shard that will look for repeats.
 
     Of equal contexts in one block of texts only the first one goes there.  The
-    windows of the others are known to repeat, so they carry no words.
+    windows of the others are known to repeat, so they carry no words.  Where a row
+    repeats both id and text, its first context stands for the same place in all copies.
     """
     for part in parts:
         part = part[part["anchors"].notna()]
@@ -100,8 +101,12 @@ def contexts_of(parts: Iterator[pd.DataFrame], window: int, shards: int) -> Iter
                 content[inside] += words[start[inside] + i] * power
             order = np.lexsort((place, key, doc, count, content))
             same = (np.diff(content[order]) == 0) & (np.diff(count[order]) == 0)
+            leads = np.r_[True, ~same]
+            leader = order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
             repeat = np.zeros(len(start), bool)
-            repeat[order[1:]] = same
+            repeat[order] = (doc[order] != doc[leader]) | (key[order] != key[leader]) | (place[order] != place[leader])
+            sent = repeat.copy()
+            sent[order[leads]] = True
             joined = b" ".join(data.tobytes().split())
             offsets = np.r_[0, np.cumsum(ends - starts + 1)]
             texts = [None if r else joined[a:b] for r, a, b in
@@ -109,7 +114,7 @@ def contexts_of(parts: Iterator[pd.DataFrame], window: int, shards: int) -> Iter
             spread = np.where(repeat, mixed(doc.astype(np.uint64) + place.astype(np.uint64)), anchor)
             yield pd.DataFrame({"shard": (mixed(spread) % np.uint64(shards)).astype(np.int32), "doc": doc,
                                 "text_key": key, "start": place.astype(np.int32),
-                                "count": count.astype(np.int32), "words": texts})
+                                "count": count.astype(np.int32), "words": texts})[sent]
 
 
 def repeats_in_shard(rows: pd.DataFrame, window: int) -> pd.DataFrame:

@@ -71,6 +71,17 @@ def test_repeated_passages_match_brute_force(texts, docs, no_docs):
     assert repeated_passages.remove_repeats(no_docs).count() == 0
 
 
+def test_rows_that_repeat_id_and_text_are_judged_as_one_document(spark, docs):
+    def result(frame):
+        return Counter((r["doc_id"], r["text"], r["n_removed"]) for r in repeated_passages.remove_repeats(frame).collect())
+
+    once = result(docs)
+    assert result(docs.union(docs).coalesce(1)) == Counter({row: 2 * n for row, n in once.items()})
+    text = " ".join(f"w{i}" for i in range(40))
+    same = spark.createDataFrame([(None, text), (None, text)], "doc_id long, text string").coalesce(1)
+    assert result(same) == {(None, text, 0): 2}
+
+
 def reference_fingerprint(text, n=3):
     w = (text or "").encode().lower().split()
     runs = [b" ".join(w[i:i + n]) for i in range(max(len(w) - n + 1, 1))] if w else []
