@@ -3,10 +3,10 @@
 A passage is a window of consecutive words.  Every window is filed under an
 anchor: of the short word groups inside it, the one with the smallest hash.  Equal
 windows have equal anchors, so only windows under an anchor that occurs twice can
-repeat.  Their surroundings go to a shard chosen by the anchor.  Each shard builds
-a compressed full-text index of its texts and searches all of its windows in it,
-which finds each window's earliest occurrence.  The words under windows that
-start earlier elsewhere are removed.
+repeat.  Their surroundings go to a shard chosen by the anchor, or window by window
+if the anchor is very common.  Each shard builds a compressed full-text index of
+its texts and searches all of its windows in it, which finds each window's earliest
+occurrence.  The words under windows that start earlier elsewhere are removed.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from marketframe.llm.words import blocks, mixed, span_hashes, word_spans
 ANCHOR_WORDS = 5
 #: Documents for each shard of the index.
 SHARD_DOCS = 2000
+#: An anchor with more contexts than this, about as many as a shard has in all, is spread over the shards.
+ANCHOR_CONTEXTS = 50_000
 _PIECE = 1 << 22
 _AT = (1 << 24) - 1
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -78,6 +81,10 @@ def contexts_of(parts: Iterator[pd.DataFrame], window: int, shards: int) -> Iter
     Of equal contexts in one block of texts only the first one goes there.  The
     windows of the others are known to repeat, so they carry no words.  Where a row
     repeats both id and text, its first context stands for the same place in all copies.
+
+    Contexts under a very common anchor are too many for one shard.  They are cut
+    into single windows, each sent as a digest to a shard chosen by its words, so
+    that equal windows still meet.
     """
     for part in parts:
         part = part[part["anchors"].notna()]
@@ -87,12 +94,22 @@ def contexts_of(parts: Iterator[pd.DataFrame], window: int, shards: int) -> Iter
             words = span_hashes(data, starts, ends)
             start, count, anchor, text = runs(words, first, window)
             lists = part["anchors"].iloc[at:at + len(block)]
-            known = np.isin(anchor.view(np.int64), np.concatenate([np.zeros(0, np.int64), *lists]))
-            start, count, anchor, text = start[known], count[known], anchor[known], text[known]
-            doc, key, end = docs[at + text], keys[at + text], start + count + window - 1
+            commons = part["common"].iloc[at:at + len(block)]
+            known, common = (np.isin(anchor.view(np.int64), np.concatenate([np.zeros(0, np.int64), *x]))
+                             for x in (lists, commons))
+            start, count, anchor, text, common = (x[known] for x in (start, count, anchor, text, common))
+            docs_here, keys_here = docs[at:at + len(block)], keys[at:at + len(block)]
             at += len(block)
             if not len(start):
                 continue
+            # contexts under a very common anchor are cut into their windows
+            pieces = np.where(common, count, 1)
+            begin = np.cumsum(pieces) - pieces
+            run = np.repeat(np.arange(len(start)), pieces)
+            offset = np.arange(len(run)) - begin[run]
+            start, count = start[run] + offset, np.where(common, 1, count)[run]
+            anchor, text, common = anchor[run], text[run], common[run]
+            doc, key, end = docs_here[text], keys_here[text], start + count + window - 1
             place = start - first[text]
             powers = np.cumprod(np.full(int((end - start).max()), _FACTOR))
             content = np.zeros(len(start), np.uint64)
@@ -100,26 +117,30 @@ def contexts_of(parts: Iterator[pd.DataFrame], window: int, shards: int) -> Iter
                 inside = start + i < end
                 content[inside] += words[start[inside] + i] * power
             order = np.lexsort((place, key, doc, count, content))
-            same = (np.diff(content[order]) == 0) & (np.diff(count[order]) == 0)
-            leads = np.r_[True, ~same]
+            leads = np.r_[True, (np.diff(content[order]) != 0) | (np.diff(count[order]) != 0)]
             leader = order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
             repeat = np.zeros(len(start), bool)
             repeat[order] = (doc[order] != doc[leader]) | (key[order] != key[leader]) | (place[order] != place[leader])
-            sent = repeat.copy()
-            sent[order[leads]] = True
+            flags = np.bitwise_or.reduceat(np.where(repeat, ((1 << count) - 1) << offset, 0), begin)
+
             joined = b" ".join(data.tobytes().split())
             offsets = np.r_[0, np.cumsum(ends - starts + 1)]
-            texts = [None if r else joined[a:b] for r, a, b in
-                     zip(repeat.tolist(), offsets[start].tolist(), (offsets[end] - 1).tolist())]
-            spread = np.where(repeat, mixed(doc.astype(np.uint64) + place.astype(np.uint64)), anchor)
-            yield pd.DataFrame({"shard": (mixed(spread) % np.uint64(shards)).astype(np.int32), "doc": doc,
-                                "text_key": key, "start": place.astype(np.int32),
-                                "count": count.astype(np.int32), "words": texts})[sent]
+            told = np.sort(order[leads])
+            texts = [xxhash.xxh3_128_hexdigest(joined[a:b]).encode() if c else joined[a:b] for c, a, b in
+                     zip(common[told].tolist(), offsets[start[told]].tolist(), (offsets[end[told]] - 1).tolist())]
+            repeated = begin[flags != 0]
+            rows = np.r_[told, repeated]
+            spread = np.r_[np.where(common, content, anchor)[told],
+                           mixed(doc[repeated].astype(np.uint64) + place[repeated].astype(np.uint64))]
+            yield pd.DataFrame({"shard": (mixed(spread) % np.uint64(shards)).astype(np.int32), "doc": doc[rows],
+                                "text_key": key[rows], "start": place[rows].astype(np.int32),
+                                "count": count[rows].astype(np.int32), "words": texts + [None] * len(repeated),
+                                "flags": np.r_[np.zeros(len(told), np.int64), flags[flags != 0]]})
 
 
 def repeats_in_shard(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     """The windows of each context that start earlier elsewhere, as bits from its first window on."""
-    flags = (1 << rows["count"].to_numpy().astype(np.int64)) - 1
+    flags = rows["flags"].to_numpy(np.int64, copy=True)
     told = rows["words"].notna().to_numpy()
     own = rows[told]
     if len(own):
@@ -200,8 +221,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     of their texts; rows that repeat both are judged as one document.  Null texts
     stay null.  Texts that repeat as a whole become empty, and their rows stay.
     """
-    doc, key, wanted_doc, anchors, found_doc, hits, new = fresh(
-        docs, "repeat_doc", "repeat_key", "wanted_doc", "anchors", "found_doc", "found", "repeat_result")
+    doc, key, wanted_doc, anchors, common, found_doc, hits, new = fresh(
+        docs, "repeat_doc", "repeat_key", "wanted_doc", "anchors", "common", "found_doc", "found", "repeat_result")
     keyed = docs.withColumns({doc: F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)),
                               key: F.xxhash64(text_col)})
     shards = docs.count() // SHARD_DOCS + 1
@@ -209,17 +230,19 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     marks = written(keyed.select(F.col(doc).alias("doc"), F.col(text_col).alias("text"))
                     .mapInPandas(lambda parts: anchors_of(parts, window), "doc long, anchor long"))
     # written first, so that the join deals out both sides and Spark can split a very common anchor
-    repeated = written(marks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
-    wanted = (marks.join(repeated, "anchor", "left_semi")
-              .groupBy(F.col("doc").alias(wanted_doc)).agg(F.collect_set("anchor").alias(anchors)))
+    repeated = written(marks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+                       .select("anchor", (F.col("n") > ANCHOR_CONTEXTS).alias("common")))
+    wanted = (marks.join(repeated, "anchor").groupBy(F.col("doc").alias(wanted_doc))
+              .agg(F.collect_set("anchor").alias(anchors), F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias(common)))
 
     # both joins of the texts deal them out alike, so that Spark shuffles them once
     near = keyed.join(wanted.hint("shuffle_hash"), F.col(doc) == F.col(wanted_doc), "left")
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     contexts = near.select(F.col(doc).alias("doc"), F.col(key).alias("text_key"), F.col(text_col).alias("text"),
-                           F.col(anchors).alias("anchors"), F.struct(F.lit(0), *others).alias("rest")).mapInPandas(
+                           F.col(anchors).alias("anchors"), F.col(common).alias("common"),
+                           F.struct(F.lit(0), *others).alias("rest")).mapInPandas(
         lambda parts: contexts_of(parts, window, shards),
-        "shard int, doc long, text_key long, start int, count int, words binary")
+        "shard int, doc long, text_key long, start int, count int, words binary, flags long")
     found = contexts.groupBy("shard").applyInPandas(
         lambda rows: repeats_in_shard(rows, window), "doc long, text_key long, start int, flags long")
     found = found.groupBy(F.col("doc").alias(found_doc)).agg(

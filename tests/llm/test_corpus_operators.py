@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -82,6 +83,20 @@ def test_rows_that_repeat_id_and_text_are_judged_as_one_document(spark, docs):
     assert result(same) == {(None, text, 0): 2}
 
 
+def test_a_very_common_anchor_is_spread_over_the_shards(monkeypatch, texts, docs, no_docs):
+    rng = random.Random(6)
+    passage = sentence(rng, 24)
+    rows = pd.DataFrame([(i, 0, f"{sentence(rng, 30)} {passage} {sentence(rng, 30)}") for i in range(400)],
+                        columns=["doc", "text_key", "text"])
+    anchors = next(repeated_passages.anchors_of(iter([rows]), 20))["anchor"].value_counts()
+    top = [anchors.index[:1].to_numpy()] * len(rows)
+    sent = pd.concat(repeated_passages.contexts_of(iter([rows.assign(anchors=top, common=top)]), 20, 8))
+    told = sent[sent["words"].notna()].groupby("shard").size()
+    assert len(told) == 8 and told.max() < 0.25 * told.sum()
+    monkeypatch.setattr(repeated_passages, "ANCHOR_CONTEXTS", 2)
+    test_repeated_passages_match_brute_force(texts, docs, no_docs)
+
+
 def reference_fingerprint(text, n=3):
     w = (text or "").encode().lower().split()
     runs = [b" ".join(w[i:i + n]) for i in range(max(len(w) - n + 1, 1))] if w else []
