@@ -2,8 +2,9 @@
 
 Every node of a page gets a density: its characters per tag, lowered the more of
 them stand in links.  The node whose children's densities add up to the most
-holds the article.  The lowest density on the way from there up to the body is
-the threshold for neighbouring nodes that belong to it too.  Parts that name
+holds the article.  An article or main element around it is taken as a whole.
+The lowest density on the way up to the body is the threshold for neighbouring
+nodes that belong to it too, and a title beside it is kept.  Parts that name
 themselves as menus, adverts, comments and the like are left out beforehand.
 """
 
@@ -134,11 +135,14 @@ def article_nodes(root: Node, nodes: list[Node]) -> set[int]:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
+    # an article belongs together, however thin some of its parts are
+    whole = next((n for tag in ("article", "main") for n in reversed(path) if n.tag == tag), best)
     threshold = min((n.density for n in path if n.tag not in ("html", "body")), default=0.0)
-    chosen = {id(best)}
+    chosen = {id(whole)}
     for parent in path[1:]:
         chosen.update(id(c) for c in parent.children
-                      if isinstance(c, Node) and c not in path and c.density >= threshold > 0)
+                      if isinstance(c, Node) and c not in path
+                      and (c.density >= threshold > 0 or c.tag == "h1" and c.chars > c.link_chars))
     return chosen
 
 

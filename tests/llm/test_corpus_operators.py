@@ -230,6 +230,21 @@ def test_main_text_of_pages(spark):
     assert [r["text"] for r in found.orderBy("page_id").collect()] == [text, *odd.values()]
 
 
+def paragraphs(count, length):
+    return "".join(f"<p>{chr(97 + i) * length}</p>" for i in range(count))
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_main_text_keeps_thin_parts_of_the_article(tag):
+    title, thin, dense = "T" * 50, paragraphs(5, 100), paragraphs(5, 500)
+    page = (f"<body><nav>Home</nav><{tag}><h1>{title}</h1><section>{thin}</section><section><div>{dense}</div></section>"
+            f"<div class='share'>Share this</div></{tag}><div><a href='/'>More</a></div></body>")
+    expected = [title, *(c * n for n in (100, 500) for c in "abcde")]
+    assert main_text.main_text(page).split("\n") == expected
+    plain = f"<body><div><h1>{title}</h1><div>{dense}</div></div><div><a href='/'>More</a></div></body>"
+    assert main_text.main_text(plain).split("\n") == [title, *(c * 500 for c in "abcde")]
+
+
 def test_token_counts_match_the_tokenizer(texts, docs, spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names no folder of tokenizer files")
