@@ -5,7 +5,8 @@ them stand in links.  The node whose children's densities add up to the most
 holds the article.  An article or main element around it is taken as a whole.
 The lowest density on the way up to the body is the threshold for neighbouring
 nodes that belong to it too, and a title beside it is kept.  Parts that name
-themselves as menus, adverts, comments and the like are left out beforehand.
+themselves as menus, adverts, comments and the like are left out beforehand, unless
+they are wrapped around the article.
 """
 
 from __future__ import annotations
@@ -40,31 +41,77 @@ BOILERPLATE_NAMES = frozenset(
     "complementary consent contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related reply replies search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
+#: Names of a discussion, which can be longer than the article.
+DISCUSSION = frozenset("comment comments disqus replies reply".split())
 ARTICLE = frozenset("html body main article".split())
 
 
 class Node:
     """An element with the counts that its density needs."""
 
-    __slots__ = ("tag", "parent", "children", "out", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "out", "chars", "tags", "link_chars", "link_tags", "density",
+                 "suspect", "core", "holds")
 
-    def __init__(self, tag: str, parent: Node | None, out: bool = False):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: Node | None, out: bool = False, suspect: bool = False):
+        self.tag, self.parent, self.out, self.suspect = tag, parent, out, suspect
+        self.core, self.holds = 0, False
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
 
-def boilerplate(tag: str, attributes: str, parent: Node) -> bool:
-    """Whether an element says by its tag or names that it is no part of the article."""
+def boilerplate(tag: str, attributes: str, parent: Node) -> tuple[bool, bool]:
+    """Whether an element is no part of the article, and whether it only looks so, as it may be wrapped around it."""
     if tag in ARTICLE:
-        return False
+        return False, False
     if tag == "header":  # an article's own header holds its title
         while parent and parent.tag not in ("article", "main"):
             parent = parent.parent
-        return parent is None
-    names = (w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower()))
-    return tag in BOILERPLATE_TAGS or not BOILERPLATE_NAMES.isdisjoint(names)
+        return parent is None, False
+    names = ["".join(filter(None, m.groups())).lower() for m in NAMES.finditer(attributes)]
+    sure = tag in BOILERPLATE_TAGS and tag != "form" or any(not DISCUSSION.isdisjoint(n.split()) for n in names)
+    words = (w for n in names for w in re.split(r"[^a-z]+", n))
+    return sure, not sure and (tag == "form" or not BOILERPLATE_NAMES.isdisjoint(words))
+
+
+def without_boilerplate(nodes: list[Node]) -> list[Node]:
+    """``nodes`` without suspects, except those that hold the article or most of the text outside links."""
+    while any(n.suspect for n in nodes):
+        for node in nodes:
+            node.core, node.holds = sum(len(c.strip()) for c in node.children if isinstance(c, str)), False
+        for node in reversed(nodes):
+            if node.tag == "a":
+                node.core = 0
+            node.holds |= node.tag in ("article", "main") and node.core > 0
+            if node.parent and not node.suspect:
+                node.parent.core += node.core
+                node.parent.holds |= node.holds
+        # the article as far as it is in the open, or else the page
+        clear: set[int] = set()
+        for node in nodes:
+            if not node.suspect and (node.parent is None or id(node.parent) in clear):
+                clear.add(id(node))
+        open_nodes = [n for n in nodes if id(n) in clear and n.core]
+        scope = next((max(found, key=lambda n: n.core) for tag in ("article", "main")
+                      if (found := [n for n in open_nodes if n.tag == tag])), nodes[0])
+        within, suspects = {id(scope)}, []
+        for node in nodes:
+            if id(node.parent) in within:
+                within.add(id(node))
+                if node.suspect:
+                    suspects.append(node)
+        wrapper = max(suspects, key=lambda n: (n.holds, n.core), default=None)
+        if not wrapper or not (wrapper.core > scope.core or wrapper.holds and scope.tag != "article"):
+            break
+        while wrapper:
+            wrapper.suspect, wrapper = False, wrapper.parent
+    kept = []
+    for node in nodes:
+        node.out = node.suspect or node.parent is not None and node.parent.out
+        if not node.out:
+            kept.append(node)
+            node.children = [c for c in node.children if isinstance(c, str) or not c.suspect]
+    return kept
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
@@ -94,14 +141,15 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             node = node.parent
         if node and node.tag in ends:
             here = node.parent
-        node = Node(tag, here, here.out or boilerplate(tag, token["attributes"], here))
+        out, suspect = boilerplate(tag, token["attributes"], here)
+        node = Node(tag, here, here.out or out, suspect)
         if not node.out:
             here.children.append(node)
             nodes.append(node)
         if tag not in VOID:
             here = node
     add(page[at:])
-    return root, nodes
+    return root, without_boilerplate(nodes)
 
 
 def measure(nodes: list[Node]) -> None:

@@ -245,6 +245,15 @@ def test_main_text_keeps_thin_parts_of_the_article(tag):
     assert main_text.main_text(plain).split("\n") == [title, *(c * 500 for c in "abcde")]
 
 
+@pytest.mark.parametrize("article", ["article", "div"])
+@pytest.mark.parametrize("start, end", [("<form id='page'>", "</form>"), ("<div class='layout has-sidebar'>", "</div>"),
+                                        ("<form><div class='with-banner'><div class='no-menu'>", "</div></div></form>")])
+def test_main_text_keeps_an_article_inside_a_wrapper_with_a_suspicious_name(start, end, article):
+    page = (f"<body><p>We use cookies.</p>{start}<div class='sidebar'>Side</div><{article}>{paragraphs(4, 300)}"
+            f"<div class='share'>Share this</div></{article}><div id='comments'>{paragraphs(9, 400)}</div>{end}</body>")
+    assert [t for t in main_text.main_text(page).split("\n") if "cookies" not in t] == [c * 300 for c in "abcd"]
+
+
 def test_token_counts_match_the_tokenizer(texts, docs, spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names no folder of tokenizer files")
