@@ -19,6 +19,8 @@ from marketframe.llm.steps import fresh, stored
 
 #: Tables up to this many rows of a few numbers (some 30 MB) are broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 1_000_000
+#: The same limit for tables whose rows can be large.
+BROADCAST_BYTES = 30_000_000
 
 
 def words(text: Column) -> Column:
@@ -38,6 +40,15 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def small_items(items: DataFrame) -> DataFrame:
+    """``items`` with their shingles, marked for broadcast if these take little room, and else for a shuffle."""
+    tokens = F.flatten("shingles")
+    # every word and array has a few bytes of its own besides the characters
+    room = F.octet_length(F.array_join(tokens, "")) + 16 * F.size(tokens) + 32 * F.size("shingles")
+    total = items.agg(F.sum(room.cast("long"))).first()[0] or 0
+    return F.broadcast(items) if total <= BROADCAST_BYTES else items.hint("merge")
+
+
 def item_sketches(items: DataFrame, containment: float) -> DataFrame:
     """The smallest shingle hashes of each item, as many as its size class needs."""
     hashes = (items.select("item_id", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -80,7 +91,7 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, shin
     same = texts["doc_id"].eqNullSafe(wanted["found_id"]) & (texts["text_key"] == wanted["found_key"])
     held = (texts.join(wanted, same).select("doc_id", "text_key", "item_id", words(F.col("text")).alias("words"))
             .select("doc_id", "text_key", "item_id", shingles(F.col("words"), shingle_words, lambda w: w).alias("own")))
-    shared = held.join(small(asked), "item_id").select(
+    shared = held.join(small_items(asked), "item_id").select(
         "doc_id", "text_key", "item_id", F.size(F.array_intersect("shingles", "own")).alias("n_shared"), "n_shingles")
     return (shared.where(F.col("n_shared") >= F.col("n_shingles") * containment - 1e-9)
             .withColumn("containment", F.col("n_shared") / F.col("n_shingles")).distinct())

@@ -162,6 +162,20 @@ def test_benchmark_items_are_found_by_containment(spark, texts, docs, no_docs):
     assert contamination.drop_contaminated(docs, frame.limit(0)).count() == len(texts)
 
 
+def test_large_benchmarks_are_not_broadcast(monkeypatch, spark):
+    items = spark.createDataFrame([(i, sentence(random.Random(i), 50)) for i in range(20)], "item_id long, text string")
+    docs = items.withColumnRenamed("item_id", "doc_id")
+
+    def found():
+        frame = contamination.find_items(docs, items)
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        return sorted(map(tuple, frame.collect())), plan.count("strategy=broadcast")
+
+    rows, broadcasts = found()
+    monkeypatch.setattr(contamination, "BROADCAST_BYTES", 20 * 50 * 5 * 10)
+    assert len(rows) == 20 and found() == (rows, broadcasts - 1)
+
+
 def test_sources_reach_their_weights_and_draws_repeat(spark, docs, no_docs):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"),
                                       F.when(F.col("id") % 10 > 0, "big").otherwise("small").alias("source"))
