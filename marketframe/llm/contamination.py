@@ -69,30 +69,32 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, shin
     Columns: doc_id, text_key (a hash of the text), item_id, n_shared,
     n_shingles and containment.  Null and empty texts match nothing.  Rows that
     repeat an id and text count once.  An item shorter than a shingle is found
-    only where it is the whole document.
+    wherever its words stand in a row.
     """
     asked = stored(
         items.select(F.col(item_id_col).alias("item_id"), words(F.col(item_text_col)).alias("words"))
         .select("item_id", F.array_distinct(shingles(F.col("words"), shingle_words, lambda w: w)).alias("shingles"))
         .where(F.col("shingles").isNotNull()).distinct()
-        .withColumn("n_shingles", F.size("shingles")))
+        .withColumns({"n_shingles": F.size("shingles"), "run_words": F.size(F.col("shingles")[0])}))
     sketches = stored(item_sketches(asked, containment))
+    # items shorter than a shingle are one run of their own length
+    lengths = sorted(r[0] for r in asked.select("run_words").distinct().collect()) or [shingle_words]
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
                         F.col(text_col).alias("text"))
     tokens = texts.select("doc_id", "text_key", words(F.col("text")).alias("words"))
     hashed = tokens.select("doc_id", "text_key", F.size("words").alias("n_words"),
-                           F.explode(shingles(F.col("words"), shingle_words, F.xxhash64)).alias("hash"))
+                           F.explode(F.concat(*[shingles(F.col("words"), n, F.xxhash64) for n in lengths])).alias("hash"))
     large_enough = F.col("n_words") >= F.col("n_shingles") * containment
     candidates = stored(hashed.join(small(sketches), "hash").where(large_enough)
                         .select("doc_id", "text_key", "item_id").distinct())
 
     wanted = small(candidates.withColumnRenamed("doc_id", "found_id").withColumnRenamed("text_key", "found_key"))
     same = texts["doc_id"].eqNullSafe(wanted["found_id"]) & (texts["text_key"] == wanted["found_key"])
-    held = (texts.join(wanted, same).select("doc_id", "text_key", "item_id", words(F.col("text")).alias("words"))
-            .select("doc_id", "text_key", "item_id", shingles(F.col("words"), shingle_words, lambda w: w).alias("own")))
+    held = texts.join(wanted, same).select("doc_id", "text_key", "item_id", words(F.col("text")).alias("words"))
+    own = shingles(F.col("words"), F.col("run_words"), lambda w: w)
     shared = held.join(small_items(asked), "item_id").select(
-        "doc_id", "text_key", "item_id", F.size(F.array_intersect("shingles", "own")).alias("n_shared"), "n_shingles")
+        "doc_id", "text_key", "item_id", F.size(F.array_intersect("shingles", own)).alias("n_shared"), "n_shingles")
     return (shared.where(F.col("n_shared") >= F.col("n_shingles") * containment - 1e-9)
             .withColumn("containment", F.col("n_shared") / F.col("n_shingles")).distinct())
 

@@ -141,19 +141,20 @@ def test_benchmark_items_are_found_by_containment(spark, texts, docs, no_docs):
     changed = " ".join(long_item[:45]).upper() + ", " + noise
     added = spark.createDataFrame([(1000, f"{noise}\n{' '.join(short_item)}. {noise}", "", "", "", ""),
                                    (1001, half, "", "", "", ""), (1002, changed, "", "", "", "")], DOC)
-    items = [(1, " ".join(long_item)), (2, " ".join(short_item)), (3, None), (4, ""), (5, texts[8][1]), (5, texts[8][1]), (6, "a b")]
+    items = [(1, " ".join(long_item)), (2, " ".join(short_item)), (3, None), (4, ""), (5, texts[8][1]), (5, texts[8][1]), (6, "a b"),
+             (7, "B, a b a"), (8, short_item[3]), (9, " ".join(short_item[5:8]))]
     frame = spark.createDataFrame(items, "item_id long, text string")
     found = contamination.find_items(docs.union(added), frame)
 
-    def shingled(text):
+    def shingled(text, n=5):
         w = re.findall(r"[^\s!-/:-@\[-`{-~]+", (text or "").lower(), re.ASCII)
-        return {tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} if w else set()
+        return {tuple(w[i:i + n]) for i in range(max(len(w) - n + 1, 1))} if w else set()
 
     sets = {i: s for i, t in items if (s := shingled(t))}
     everything = [*texts, *((r["doc_id"], r["text"]) for r in added.collect())]
-    expected = {(d, i) for d, t in everything for i, s in sets.items() if len(s & shingled(t)) >= 0.8 * len(s)}
+    expected = {(d, i) for d, t in everything for i, s in sets.items() if len(s & shingled(t, len(min(s)))) >= 0.8 * len(s)}
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
-    assert found.count() == len(expected) and {(1000, 2), (1002, 1)} <= expected
+    assert found.count() == len(expected) and {(1000, 2), (1002, 1), (206, 6), (206, 7), (1000, 8), (1000, 9)} <= expected
     kept = contamination.drop_contaminated(docs.union(added), frame)
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter(
         d for d, t in everything if d not in {x for x, _ in expected})
