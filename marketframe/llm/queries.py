@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm import contamination, language_id, main_text, repeated_passages, simhash
-from marketframe.llm import source_mixing, token_counts, toxicity, url_rules, vector_search
+from marketframe.llm import source_mixing, token_counts, toxicity, url_rules, vector_search, whitening
 from marketframe.llm.steps import table
 
 #: Host, path and verdict of the URL rules.
@@ -22,12 +22,15 @@ def held_out(id_col: str, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % parts == part, F.lit(False))
 
 
+def on_grid(vector: str) -> Column:
+    """A vector's components as multiples of 1/256, rounded down."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * 256).cast("long"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding, by inner product on a grid of 1/256."""
     rows = table(spark, folder, "embeddings")
-    bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
-    vectors = rows.select("vec_id", F.when(~bad, grid).alias("vector"))
+    vectors = rows.select("vec_id", F.when(whitening.usable(F.col("embedding")), on_grid("embedding")).alias("vector"))
     return vector_search.top_scores(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
@@ -98,3 +101,24 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
     counted = token_counts.count_tokens(docs, path)
     return counted.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
                           "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four main components of all different ones, on a grid of 1/256.
+
+    ``deviation`` is the squared distance from the mean times the squared number of
+    vectors, null where a long can't hold it.
+    """
+    rows = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    grid = rows.where(whitening.usable(F.col("embedding"))).select("vec_id", on_grid("embedding").alias("vector"))
+    fit = whitening.distinct_vectors(grid, "vector")
+    model = whitening.fit_whitening(fit, "vector", k=4)
+    total = F.lit([int(s) for s in model.total]).cast("array<long>")
+    offsets = F.zip_with("vector", total, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n)), s))
+    squares = F.aggregate(offsets, F.lit(0).cast("long"), lambda a, x: F.try_add(a, F.try_multiply(x, x)))
+    explained = F.lit([float(e / model.trace) for e in model.eigenvalues]).cast("array<double>")
+    projected = whitening.whiten(grid, model, "vector").withColumn("deviation", squares)
+    return projected.select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained")))).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        F.col("col.whitened").alias("whitened"), F.col("col.explained").alias("explained"),
+        F.lit(whitening.identity_error(fit, model, "vector")).alias("identity_error"))
