@@ -15,6 +15,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from marketframe.operators.bars import extract_raw_bars as _extract, lookback, t
 from marketframe.operators.indicators import compute_features as _features
 from marketframe.plans import dashboard, refresh, reports, upsert
 from marketframe.plans import warehouse as wh
+from marketframe.sources import versions
 from marketframe.sources.exports import read_export, read_features_csv, write_features_csv, write_sorted
 from marketframe.sources.tables import load_source, table_path
 from marketframe.streaming import feed_stream
@@ -39,17 +41,6 @@ class Defaults:
     run_ts: dt.datetime
 
 
-_DEFAULTS: dict[tuple, Defaults] = {}
-
-
-def _fingerprint(path: str) -> tuple | None:
-    """(path, size, mtime) of a local landed table, None elsewhere."""
-    if not os.path.exists(path):
-        return None
-    st = os.stat(path)
-    return (path, st.st_size, st.st_mtime_ns)
-
-
 def feed_defaults(feed: DataFrame) -> Defaults:
     row = feed.agg(F.max(trading_day("Date")).alias("d"),
                    F.max("extracted_at").alias("ts")).first()
@@ -63,10 +54,17 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, source: str):
         self.spark, self.source = spark, source
-        self.instruments = load_source(spark, source, "instruments")
+        self._instruments: DataFrame | None = None
         self._feed: DataFrame | None = None
         self._defaults: Defaults | None = None
 
+    @property
+    def instruments(self) -> DataFrame:
+        """The universe, read on first use."""
+        if self._instruments is None:
+            self._instruments = load_source(self.spark, self.source, "instruments")
+        return self._instruments
+
     @property
     def feed(self) -> DataFrame:
         """The landed feed, read (and its columns checked) on first use."""
@@ -76,19 +74,13 @@ class Pipeline:
 
     @property
     def defaults(self) -> Defaults:
-        """Computed once per landed feed file (one small aggregate)."""
+        """One small aggregate over the feed, which may have grown since any other job."""
         if self._defaults is None:
-            key = _fingerprint(table_path(self.source, "price_feed"))
-            if key is not None and key in _DEFAULTS:
-                self._defaults = _DEFAULTS[key]
-            else:
-                self._defaults = feed_defaults(self.feed)
-                if key is not None:
-                    _DEFAULTS[key] = self._defaults
+            self._defaults = feed_defaults(self.feed)
         return self._defaults
 
-    def bars(self) -> DataFrame:
-        return _extract(self.feed, self.defaults.as_of)
+    def bars(self, by_range: bool = False) -> DataFrame:
+        return _extract(self.feed, self.defaults.as_of, by_range=by_range)
 
     def bar_days(self) -> DataFrame:
         """The (ticker, date) pairs of ``bars``, from these two columns alone."""
@@ -96,8 +88,8 @@ class Pipeline:
         days = days.select("ticker", F.col("day").alias("date")).where(F.col("date").isNotNull())
         return lookback(days, self.defaults.as_of).distinct()
 
-    def features(self) -> DataFrame:
-        return _features(self.bars(), self.instruments, self.defaults.run_ts)
+    def features(self, by_range: bool = False) -> DataFrame:
+        return _features(self.bars(by_range), self.instruments, self.defaults.run_ts)
 
     def prices(self) -> DataFrame:
         return wh.conform_prices(self.features(), self.defaults.run_ts)
@@ -321,7 +313,7 @@ def refetch_plan(spark: SparkSession, source: str) -> DataFrame:
 def adjust_price_basis(spark: SparkSession, source: str) -> DataFrame:
     """Write the adjusted bars as a table that ``compute_features`` can read; return it."""
     path = f"{refresh.new_exports(_storage(spark, source, 'adjust_price_basis'))}/bars"
-    write_sorted(adjusted.adjust_price_basis(Pipeline(spark, source).bars()), path)
+    write_sorted(adjusted.adjust_price_basis(Pipeline(spark, source).bars(by_range=True)), path)
     return spark.read.parquet(path)
 
 
@@ -336,10 +328,15 @@ def market_risk(spark: SparkSession, source: str) -> DataFrame:
 
 
 def export_features(spark: SparkSession, source: str) -> DataFrame:
-    """Write the features as sorted CSV files; return what reads back from them."""
-    path = f"{refresh.new_exports(_storage(spark, source, 'export_features'))}/features"
-    write_features_csv(Pipeline(spark, source).features(), path)
-    stored = read_features_csv(spark, path)
+    """Write the features as sorted CSV files in place of the last export; return what reads back.
+
+    Other tools find the current files by ``versions.current``.
+    """
+    root = _storage(spark, source, "export_features")
+    path = versions.new_folder(root)
+    write_features_csv(Pipeline(spark, source).features(by_range=True), path)
+    versions.commit(spark, root, {"features": path})
+    stored = read_features_csv(spark, versions.current(spark, root)["features"])
     quality.require_input(stored, schemas.FEATURES_REQUIRED, "features")
     return stored
 
@@ -405,15 +402,19 @@ def _storage(spark: SparkSession, source: str, job: str) -> str:
 
 
 def _refreshed(spark: SparkSession, source: str, job: str) -> refresh.RefreshResult:
+    """One attempt; whatever can't be read fails its extract stage and is audited."""
     p = Pipeline(spark, source)
     root = _storage(spark, source, job)
-    run_id = next_run_id(load_source(spark, source, "load_audit"), wh.read_audit(spark, root))
+    try:
+        history = [load_source(spark, source, "load_audit")]
+    except AnalysisException:  # the job's own log still numbers its runs
+        history = []
+    run_id = next_run_id(*history, wh.read_audit(spark, root))
     try:
         defaults = p.defaults
-    except Exception:  # an unreadable feed: the attempt fails in its extract stage
+    except Exception:
         defaults = Defaults(None, session_now())
-    return refresh.run_daily_refresh(spark, lambda: p.feed, p.instruments,
-                                     root, run_id, defaults.run_ts,
+    return refresh.run_daily_refresh(spark, lambda: p.feed, lambda: p.instruments, root, run_id, defaults.run_ts,
                                      defaults.as_of)
 
 

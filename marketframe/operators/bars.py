@@ -79,7 +79,8 @@ def best_versions(normalized: DataFrame, keep=()) -> DataFrame:
                         *keep)
 
 
-def newest_bars(feed: DataFrame, as_of: dt.date | None = None, days: int = 365) -> DataFrame:
+def newest_bars(feed: DataFrame, as_of: dt.date | None = None, days: int = 365,
+                by_range: bool = False) -> DataFrame:
     """One bar per (ticker, date) from landed rows: the newest fetch wins.
 
     Exact repeats are dropped first with a hash aggregate on the landed row:
@@ -90,9 +91,13 @@ def newest_bars(feed: DataFrame, as_of: dt.date | None = None, days: int = 365)
     window that keeps each day's best version is bounded by the calendar.
 
     With ``as_of`` only days in ``[as_of - days, as_of)`` are kept.  Rows
-    with no parseable day are not bars and are left out.
+    with no parseable day are not bars and are left out.  ``by_range`` deals the
+    tickers to tasks by ranges, for results that are written in their order.
     """
-    normalized = normalized_feed(feed.distinct()).where(F.col("date").isNotNull())
+    rows = feed.distinct()
+    if by_range:
+        rows = rows.repartitionByRange("ticker")
+    normalized = normalized_feed(rows).where(F.col("date").isNotNull())
     if as_of is not None:
         normalized = lookback(normalized, as_of, days)
     return best_versions(normalized)
@@ -148,7 +153,7 @@ def landed_day_range(feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame
 
 
 def extract_raw_bars(feed: DataFrame, as_of: dt.date | str | None = None,
-                     days: int = 365) -> DataFrame:
+                     days: int = 365, by_range: bool = False) -> DataFrame:
     """Landed rows to normalised daily bars within a lookback window.
 
     The window is applied to the landed rows before the reduction: once as
@@ -160,7 +165,7 @@ def extract_raw_bars(feed: DataFrame, as_of: dt.date | str | None = None,
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     pre = landed_day_range(feed, as_of - dt.timedelta(days=days), as_of)
-    return newest_bars(pre, as_of, days)
+    return newest_bars(pre, as_of, days, by_range)
 
 
 #: Oracle SQL (DuckDB): landed rows normalised, over the view ``price_feed``.

@@ -54,7 +54,7 @@ def extract_stage(feed: DataFrame, universe: DataFrame, exports: str, as_of=None
     when none did) and return the combined export's path with that summary."""
     quality.require_input(feed, schemas.FEED_REQUIRED, "price_feed")
     path = f"{exports}/bars"
-    write_sorted(extract_raw_bars(feed, as_of, days), path, fmt)
+    write_sorted(extract_raw_bars(feed, as_of, days, by_range=True), path, fmt)
     # the per-ticker folders come from the stored export: the bars are
     # derived once, and the export is already clustered by ticker
     stored = read_export(feed.sparkSession, path, schemas.BARS, schemas.BARS_REQUIRED, fmt)
@@ -106,13 +106,13 @@ def new_exports(root: str, run_id: int | None = None) -> str:
     return f"{root.rstrip('/')}/exports/{run}attempt={uuid.uuid4().hex}"
 
 
-def run_daily_refresh(spark: SparkSession, feed, universe: DataFrame, root: str,
+def run_daily_refresh(spark: SparkSession, feed, universe, root: str,
                       run_id: int, run_ts: dt.datetime, as_of=None, days: int = 365,
                       fmt: str = "parquet") -> RefreshResult:
     """One refresh attempt; returns its outcome and the appended audit row.
 
-    ``feed`` is the landed feed, or a function that reads it (so that a feed
-    which cannot be read fails the extract stage and is audited).
+    ``feed`` and ``universe`` are the landed tables, or functions that read them, so
+    that a table which cannot be read fails the extract stage and is audited.
     ``failed_tickers`` are universe tickers without feed rows in the newest
     run; ``tickers`` are the distinct fact tickers (of the new tables on
     success, of the candidate features when a later stage failed).
@@ -124,6 +124,8 @@ def run_daily_refresh(spark: SparkSession, feed, universe: DataFrame, root: str,
     try:
         if callable(feed):
             feed = feed()
+        if callable(universe):
+            universe = universe()
         bars_path, summary = extract_stage(feed, universe, exports, as_of, days, fmt)
         phase = "transform"
         features_path, warnings = transform_stage(spark, bars_path, universe, run_ts, exports,
@@ -144,13 +146,13 @@ def run_daily_refresh(spark: SparkSession, feed, universe: DataFrame, root: str,
             phase, 0, None
     if summary is not None:
         failed = _failed_from(summary)
-    elif isinstance(feed, DataFrame):
+    elif isinstance(feed, DataFrame) and isinstance(universe, DataFrame):
         failed = _failed_tickers(feed, universe)
     else:
         failed = []
     record = {
         "run_id": int(run_id), "phase": "load", "run_timestamp": run_ts,
-        "rows_loaded": int(rows), "tickers": tickers or [], "status": status,
+        "rows_loaded": int(rows), "tickers": tickers or [], "ticker_count": len(tickers or []), "status": status,
         "notes": notes, "duration_secs": round(time.monotonic() - started, 3),
         "failed_phase": failed_phase, "failed_tickers": failed, "location": location,
         "source_through": source_through if status == "SUCCESS" else None,

@@ -23,13 +23,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.operators.bars import best_versions, newest_bars, normalized_feed
 from marketframe.schemas import BARS, names
+from marketframe.sources.versions import read_log
 
 MANIFEST = "batch string, seq bigint, month string, path string"
 APPLIED = "batch string, extracted_at timestamp_ntz, rows bigint, checksum decimal(38,0)"
@@ -39,16 +39,6 @@ STORED = T.StructType(BARS.fields + [T.StructField("_has_volume", T.BooleanType(
                                      T.StructField("_raw_volume", T.DoubleType(), True)])
 
 
-def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A log table, or an empty one before its first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def current_months(spark: SparkSession, table: str) -> DataFrame:
     """The current folder of every stored month."""
     manifest = read_log(spark, f"{table}/manifest", MANIFEST)

@@ -18,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +28,7 @@ from marketframe.operators.bars import BARS_CTE
 from marketframe.operators.indicators import FEATURES_CTE, run_stamp
 from marketframe.operators.joins import with_attributes
 from marketframe.schemas import ETL_AUDIT, STOCK_METADATA, STOCK_PRICES, names
+from marketframe.sources.versions import read_log
 
 PRICES_NOT_NULL = ("ticker", "company_name", "date", "close", "loaded_at")
 
@@ -163,16 +163,15 @@ def verify_load(spark: SparkSession, location: str, rows_inserted: int) -> DataF
         "matches boolean")
 
 
+#: An audit row as stored: with the attempt's folder and its number among the run's attempts.
 AUDIT_STORED = T.StructType(ETL_AUDIT.fields + [
-    T.StructField("location", T.StringType(), True),
-    # the newest extraction run a successful load included, and when the row was written
-    T.StructField("source_through", T.TimestampNTZType(), True),
-    T.StructField("recorded_at", T.TimestampNTZType(), True)])
+    T.StructField("location", T.StringType(), True), T.StructField("attempt", T.LongType(), True)])
 
 
 def append_audit(spark: SparkSession, root: str, record: dict) -> DataFrame:
     """Append one audit row; return it (without the storage location)."""
-    row = {n: record.get(n) for n in names(AUDIT_STORED)} | {"recorded_at": dt.datetime.now()}
+    earlier = read_audit(spark, root).where(F.col("run_id") == record["run_id"]).agg(F.max("attempt")).first()[0]
+    row = {n: record.get(n) for n in names(AUDIT_STORED)} | {"attempt": (earlier or 0) + 1}
     df = spark.createDataFrame([row], AUDIT_STORED)
     df.write.mode("append").parquet(audit_path(root))
     return df.select(*names(ETL_AUDIT))
@@ -180,21 +179,27 @@ def append_audit(spark: SparkSession, root: str, record: dict) -> DataFrame:
 
 def read_audit(spark: SparkSession, root: str) -> DataFrame:
     """All recorded attempts; empty before the first one."""
-    try:
-        return spark.read.schema(AUDIT_STORED).parquet(audit_path(root))
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], AUDIT_STORED)
+    return read_log(spark, audit_path(root), AUDIT_STORED)
+
+
+def superseded_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored table files of stopped, failed and replaced attempts, with their length and time.
+
+    Readers never see them, and nothing here deletes them.
+    """
+    location = current_location(spark, root)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root.rstrip('/')}/runs")
+             .select("path", "length", "modificationTime"))
+    return files.where(~F.contains("path", F.lit(f"{location}/"))) if location else files
 
 
 def current_location(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest SUCCESS attempt, or None before the first one.
 
-    Of attempts for the same run, the one recorded last counts.
+    Of attempts for the same run, the last one counts.
     """
     row = (read_audit(spark, root).where(F.col("status") == "SUCCESS")
-           .orderBy(F.col("run_timestamp").desc(), F.col("run_id").desc(), F.col("recorded_at").desc()).first())
+           .orderBy(F.col("run_timestamp").desc(), F.col("run_id").desc(), F.col("attempt").desc()).first())
     return row["location"] if row else None
 
 

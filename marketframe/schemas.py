@@ -71,8 +71,9 @@ STOCK_METADATA = _struct(
 #: One row per refresh attempt.
 ETL_AUDIT = _struct(
     ("run_id", L), ("phase", S), ("run_timestamp", TS), ("rows_loaded", L),
-    ("tickers", T.ArrayType(S)), ("status", S), ("notes", S), ("duration_secs", D),
-    ("failed_phase", S), ("failed_tickers", T.ArrayType(S)),
+    ("tickers", T.ArrayType(S)), ("ticker_count", L), ("status", S), ("notes", S),
+    ("duration_secs", D), ("failed_phase", S), ("failed_tickers", T.ArrayType(S)),
+    ("source_through", TS),
 )
 
 

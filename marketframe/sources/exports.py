@@ -24,6 +24,8 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "encoding": "UTF-8",
     "escape": '"',
+    # a quoted value may hold line breaks, so a file is read by one task
+    "multiLine": "true",
 }
 
 
@@ -52,13 +54,20 @@ def write_bars_by_ticker(bars: DataFrame, path: str, fmt: str = "csv",
         writer.parquet(path)
 
 
+#: Rows in a CSV file at most, as one task reads a whole file.
+CSV_FILE_ROWS = 1_000_000
+
+
 def write_sorted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                  keys=("ticker", "date")) -> None:
     """Write a combined export globally sorted by ``keys``: range-partitioned
-    so part files follow each other in key order, each sorted within."""
+    so part files follow each other in key order, each sorted within.
+
+    The sort samples its input first, which derives it twice.  Bars and features
+    derived with ``by_range`` are in ranges already, and are derived once."""
     out = df.orderBy(*keys)
     if fmt == "csv":
-        out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+        out.write.mode(mode).options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
     else:
         out.write.mode(mode).parquet(path)
 

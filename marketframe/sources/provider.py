@@ -20,12 +20,12 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe import schemas
+from marketframe.sources import versions
 
 _OUT = ("kind string, ticker string, company_name string, Date string, Open double, "
         "High double, Low double, Close double, Volume double, Dividends double, "
@@ -93,57 +93,61 @@ def _fetch(provider: Callable, start: str, end: str):
     return run
 
 
-def _landed(spark: SparkSession, path: str, schema: T.StructType, run: dt.datetime) -> DataFrame:
-    """The rows of one extraction run in a landed table, none before its first write."""
-    at = F.lit(run.isoformat(sep=" ")).cast("timestamp_ntz")
-    try:
-        return spark.read.schema(schema).parquet(path).where(F.col("extracted_at") == at)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+def _landed(spark: SparkSession, landing: str, run: dt.datetime) -> DataFrame:
+    """The landed bars of one extraction run."""
+    return versions.read_log(spark, landing, schemas.FEED).where(
+        F.col("extracted_at") == F.lit(run.isoformat(sep=" ")).cast("timestamp_ntz"))
+
+
+def failures_table(spark: SparkSession, errors: str) -> DataFrame:
+    """The failures that still stand, of all runs landed here."""
+    folders = versions.current(spark, errors).values()
+    return spark.read.schema(schemas.FETCH_ERRORS).parquet(*folders) if folders else spark.createDataFrame([], schemas.FETCH_ERRORS)
+
+
+def run_failures(spark: SparkSession, run: dt.datetime, errors: str) -> DataFrame:
+    """The failures of one run that still stand."""
+    folder = versions.current(spark, errors).get(str(run))
+    return spark.read.schema(schemas.FETCH_ERRORS).parquet(folder) if folder else spark.createDataFrame([], schemas.FETCH_ERRORS)
 
 
 def land_answers(answers: DataFrame, run: dt.datetime, landing: str, errors: str) -> None:
-    """Append the answers of one run to the landed tables, as far as they are not there yet.
+    """Land the answers of one run: append its bars, as far as they are not there yet, and store its failures.
 
     ``answers`` are stored rows of bars and failures, told apart by ``kind``
     (``bar`` or ``error``).  Exact repeats land once.  A run that stopped anywhere
-    can be landed again: only missing bars are added, and only failures of tickers
-    that have neither bars nor a failure in this run.  Raises ``NoBars`` if the run
+    can be landed again: only missing bars are added, and the run's failures are
+    replaced by those of tickers that still have no bars.  Raises ``NoBars`` if the run
     has no bars at all, after its failures are recorded.
     """
     spark = answers.sparkSession
     stamped = answers.withColumn("extracted_at", F.lit(run.isoformat(sep=" ")).cast("timestamp_ntz"))
     bars = stamped.where(F.col("kind") == "bar").select(*schemas.names(schemas.FEED))
-    bars.subtract(_landed(spark, landing, schemas.FEED, run)).write.mode("append").parquet(landing)
+    bars.subtract(_landed(spark, landing, run)).write.mode("append").parquet(landing)
 
-    landed = _landed(spark, landing, schemas.FEED, run)
-    recorded = _landed(spark, errors, schemas.FETCH_ERRORS, run).select("ticker")
+    landed = _landed(spark, landing, run)
     failures = (stamped.where(F.col("kind") == "error")
                 .withColumns({"error_id": F.xxhash64("ticker", "extracted_at"), "attempts": F.lit(1)})
                 .select(*schemas.names(schemas.FETCH_ERRORS)).dropDuplicates(["ticker"]))
-    settled = landed.select("ticker").union(recorded).distinct()
-    failures.join(settled, "ticker", "left_anti").select(failures.columns).write.mode("append").parquet(errors)
+    # tickers that this try did not ask keep their failure
+    earlier = run_failures(spark, run, errors).join(stamped.select("ticker").distinct(), "ticker", "left_anti")
+    standing = failures.unionByName(earlier).join(landed.select("ticker").distinct(), "ticker", "left_anti")
+    folder = versions.new_folder(errors)
+    standing.select(*schemas.names(schemas.FETCH_ERRORS)).write.parquet(folder)
+    versions.commit(spark, errors, {str(run): folder})
     if landed.isEmpty():
         raise NoBars(f"no ticker delivered bars in the run of {run}")
 
 
 def run_outcome(spark: SparkSession, run: dt.datetime, landing: str, errors: str) -> DataFrame:
-    """One row per ticker asked in a run: status, landed bars, missing closes and the failure.
-
-    Landed tables are only ever appended to, so the failure of a ticker whose
-    retry delivered bars is dropped here.
-    """
+    """One row per ticker asked in a run: status, landed bars, missing closes and the failure."""
     missing = F.col("Close").isNull() | F.isnan("Close")
-    delivered = _landed(spark, landing, schemas.FEED, run).groupBy("ticker").agg(
+    delivered = _landed(spark, landing, run).groupBy("ticker").agg(
         F.count("*").alias("bars"), F.count_if(missing).alias("missing_closes"))
-    failures = _landed(spark, errors, schemas.FETCH_ERRORS, run).select("ticker", "error_kind", "message")
-    standing = failures.join(delivered, "ticker", "left_anti")
     none = F.lit(None).cast("string")
     return delivered.select("ticker", F.lit("SUCCESS").alias("status"), "bars", "missing_closes",
                             none.alias("error_kind"), none.alias("message")).union(
-        standing.select("ticker", F.lit("FAILED"), F.lit(0).cast("long"), F.lit(0).cast("long"),
+        run_failures(spark, run, errors).select("ticker", F.lit("FAILED"), F.lit(0).cast("long"), F.lit(0).cast("long"),
                         "error_kind", "message"))
 
 
@@ -152,8 +156,8 @@ def ingest_history(universe: DataFrame, provider: Callable, start: str, end: str
                    partitions: int | None = None) -> tuple[int, int]:
     """Fetch every universe ticker's history and land it as one run.
 
-    Appends bars to ``landing`` (the ``price_feed`` layout) and failures to
-    ``errors`` (the ``fetch_errors`` layout).  Returns the run's (bars, failed
+    Appends bars to ``landing`` (the ``price_feed`` layout) and stores failures below
+    ``errors`` (read them by ``failures_table``).  Returns the run's (bars, failed
     tickers).  ``partitions`` sets the fetch parallelism (default: one task
     per core of the cluster).
 

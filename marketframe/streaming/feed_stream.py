@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.operators.bars import normalized_feed
-from marketframe.plans.upsert import merge_rows, read_bars_table, read_log
+from marketframe.plans.upsert import merge_rows, read_bars_table
+from marketframe.sources.versions import read_log
 
 #: Layout of the quality log: ``rows/`` and ``figures/`` hold a folder per batch, ``batches/`` lists them.
 ROWS = ("ticker string, company_name string, Date string, Open double, High double, Low double, "

@@ -12,11 +12,13 @@ from marketframe.sources.exports import (read_bars_csv, read_export, write_bars_
                                          write_bars_csv, write_sorted)
 
 RUN = dt.datetime(2025, 3, 3, 6, 0, 0)
-# made-up bars with awkward names: padding, commas, quotes, non-ASCII letters
+# made-up bars with awkward names: padding, commas, quotes, line breaks, non-ASCII letters
 ROWS = [
     ("AB.Q", " Padded, Name ", dt.date(2025, 1, 6), 1.5, 2.25, 1.0, 2.0, 10, 0.0, None, RUN),
     ("AB.Q", " Padded, Name ", dt.date(2025, 1, 7), 2.0, 2.5, 1.75, 2.125, 0, 0.12, 2.0, RUN),
     ("CD", 'Qu"ote Ærø Ltd', dt.date(2025, 1, 6), 100.0, 101.0, 99.0, 100.5, 7, 0.0, 0.0, None),
+    *[("LB", name, dt.date(2025, 1, day), 1.0, 1.0, 1.0, 1.0, 7, 0.0, 0.0, None) for day, name in enumerate(
+        ["One\nTwo", "One\rTwo", "One\r\nTwo, \"Three\"", "\r", "Back\\slash\\", "\nEnd\r\n"], 1)],
 ]
 
 
@@ -34,9 +36,9 @@ def test_per_ticker_folders(spark, scratch):
     path = tempfile.mkdtemp(prefix="byt-", dir=scratch) + "/by_ticker"
     write_bars_by_ticker(bars, path)
     folders = sorted(d for d in os.listdir(path) if d.startswith("ticker_key="))
-    assert folders == ["ticker_key=AB_Q", "ticker_key=CD"]
+    assert folders == ["ticker_key=AB_Q", "ticker_key=CD", "ticker_key=LB"]
     back = read_export(spark, path, schemas.BARS, schemas.BARS_REQUIRED, "csv")
-    assert sorted(r.ticker for r in back.collect()) == ["AB.Q", "AB.Q", "CD"]
+    assert sorted(r.ticker for r in back.collect()) == ["AB.Q", "AB.Q", "CD"] + ["LB"] * 6
 
 
 def test_missing_required_column_is_fatal(spark, scratch):

@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 
 from marketframe.operators.bars import extract_raw_bars
-from marketframe.sources.provider import NoBars, ingest_history, land_answers, run_outcome
-from marketframe.sources.tables import read_fetch_errors, read_price_feed
+from marketframe.sources.provider import NoBars, failures_table, ingest_history, land_answers, run_outcome
+from marketframe.sources.tables import read_price_feed
 from tests.helpers import universe
 
 
@@ -39,7 +39,7 @@ def test_ingest_lands_bars_and_records_failures(spark, scratch):
     bars = extract_raw_bars(feed, "2025-01-11").orderBy("date").collect()
     assert [b.date.day for b in bars] == [6, 7, 8, 9, 10]  # local midnight keeps its day
     assert bars[-1].close == 105.0 and bars[0].extracted_at == run
-    errors = {r.ticker: r.error_kind for r in read_fetch_errors(spark, f"{root}/fetch_errors").collect()}
+    errors = {r.ticker: r.error_kind for r in failures_table(spark, f"{root}/fetch_errors").collect()}
     assert errors == {"EMPTY": "EMPTY", "BROKEN": "TimeoutError"}
 
 
@@ -75,6 +75,9 @@ def test_a_stopped_run_can_be_landed_again(spark, scratch):
                 ("CCC", "FAILED", 0, 0, "TIMEOUT", long_message)]
     assert land(whole) == expected
     assert land(whole) == expected
+    # the stored table holds no failure of BBB any more, and a try for one ticker leaves the others alone
+    assert [r.ticker for r in failures_table(spark, places[1]).collect()] == ["CCC"]
+    assert land([bar("AAA", 6, 1.0)]) == expected
 
 
 def test_a_run_without_any_bars_fails(spark, scratch):
