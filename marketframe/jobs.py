@@ -471,9 +471,9 @@ def bar_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def upsert_feed_runs(spark: SparkSession, source: str) -> DataFrame:
-    """Merge every landed run not merged yet into the stored bars table."""
+    """Merge every landed file not merged yet into the stored bars table."""
     table = f"{_storage(spark, source, 'upsert_feed_runs')}/bars"
-    return upsert.upsert_feed_runs(spark, Pipeline(spark, source).feed, table)
+    return upsert.upsert_landed_files(spark, table_path(source, "price_feed"), table)
 
 
 def stream_latest_bars(spark: SparkSession, source: str) -> DataFrame:

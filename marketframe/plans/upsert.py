@@ -3,12 +3,13 @@
 Storage layout under ``table``::
 
     data/<batch>/month=YYYY-MM/   full content of that trading month after a batch
-    manifest/                     (batch, seq, month, path): newest seq per month is current
+    current/                      (part, version, folder): the folder that counts for each month
     applied_runs/                 (batch, extracted_at, rows, checksum): runs merged so far
+    merged_files/                 (path, length, modificationTime): landed files merged so far
 
 A batch rewrites only the months its rows touch (copy-on-write per month),
-writes them to a fresh folder, and only then appends its manifest and run
-rows.  A batch stopped before that leaves an unreferenced folder and nothing
+writes them to a fresh folder, and only then makes them current and records what it
+merged.  A batch stopped before that leaves an unreferenced folder and nothing
 else, so restarting simply applies it again.
 
 The merge keeps, per key, the best row by (extraction run, volume rank, row
@@ -29,22 +30,18 @@ from pyspark.sql import types as T
 
 from marketframe.operators.bars import best_versions, newest_bars, normalized_feed
 from marketframe.schemas import BARS, names
+from marketframe.sources import versions
+from marketframe.sources.tables import landed_files, read_price_feed
 from marketframe.sources.versions import read_log
 
-MANIFEST = "batch string, seq bigint, month string, path string"
 APPLIED = "batch string, extracted_at timestamp_ntz, rows bigint, checksum decimal(38,0)"
+FILES = "path string, length bigint, modificationTime timestamp"
 _HIDDEN = ["_has_volume", "_raw_volume"]
 #: Stored rows: the bars plus the raw-volume rank used to break ties.
 STORED = T.StructType(BARS.fields + [T.StructField("_has_volume", T.BooleanType(), True),
                                      T.StructField("_raw_volume", T.DoubleType(), True)])
 
 
-def current_months(spark: SparkSession, table: str) -> DataFrame:
-    """The current folder of every stored month."""
-    manifest = read_log(spark, f"{table}/manifest", MANIFEST)
-    return manifest.groupBy("month").agg(F.max_by("path", "seq").alias("path"))
-
-
 def applied_runs(spark: SparkSession, table: str) -> DataFrame:
     """Runs as they were when merged: extracted_at, rows and checksum."""
     return read_log(spark, f"{table}/applied_runs", APPLIED).drop("batch").distinct()
@@ -64,8 +61,7 @@ def _stored(spark: SparkSession, paths: list[str]) -> DataFrame | None:
 
 def read_bars_table(spark: SparkSession, table: str) -> DataFrame:
     """The merged bars: one row per (ticker, trading day) ever landed."""
-    paths = [r["path"] for r in current_months(spark, table).collect()]
-    stored = _stored(spark, paths)
+    stored = _stored(spark, list(versions.current(spark, table).values()))
     if stored is None:
         return spark.createDataFrame([], BARS)
     return stored.select(*names(BARS))
@@ -83,8 +79,7 @@ def merge_rows(spark: SparkSession, normalized: DataFrame, table: str,
         "month", F.date_format("date", "yyyy-MM"))
     touched = [r["month"] for r in rows.select("month").distinct().collect()]
     if touched:
-        months = current_months(spark, table).where(F.col("month").isin(touched))
-        paths = [r["path"] for r in months.collect()]
+        paths = [path for month, path in versions.current(spark, table).items() if month in touched]
         incoming = rows.select(*[c for c in rows.columns])
         stored = _stored(spark, paths)
         if stored is not None:
@@ -102,10 +97,7 @@ def merge_rows(spark: SparkSession, normalized: DataFrame, table: str,
         # ranges of (month, ticker) spread each month over as many tasks as its size needs
         (merged.repartitionByRange("month", "ticker").sortWithinPartitions("month", "ticker", "date")
          .write.mode("errorifexists").partitionBy("month").parquet(folder))
-        newest = read_log(spark, f"{table}/manifest", MANIFEST).agg(F.max("seq")).first()[0]
-        seq = (newest or 0) + 1
-        spark.createDataFrame([(batch, seq, m, f"{folder}/month={m}") for m in touched],
-                              MANIFEST).write.mode("append").parquet(f"{table}/manifest")
+        versions.commit(spark, table, {month: f"{folder}/month={month}" for month in touched})
     if runs:
         spark.createDataFrame([(batch, *r) for r in runs], APPLIED).write.mode("append").parquet(
             f"{table}/applied_runs")
@@ -136,6 +128,24 @@ def upsert_feed_runs(spark: SparkSession, feed: DataFrame, table: str,
     return read_bars_table(spark, table)
 
 
+def upsert_landed_files(spark: SparkSession, feed_path: str, table: str) -> DataFrame:
+    """Merge the files of a landed feed that are new or changed since the last call; return the merged table.
+
+    Only these files and the months that their rows touch are read.  A file merged
+    again after a stop changes nothing.
+    """
+    files = landed_files(spark, feed_path)
+    merged = read_log(spark, f"{table}/merged_files", FILES)
+    pending = files.join(merged, ["path", "length", "modificationTime"], "left_anti").collect()
+    if pending:
+        rows = read_price_feed(spark, feed_path, [file.path for file in pending])
+        runs = [tuple(r) for r in run_contents(rows).where("extracted_at is not null").collect()]
+        merge_rows(spark, normalized_feed(rows), table, runs)
+        spark.createDataFrame(pending, files.schema).select("path", "length", "modificationTime").coalesce(1).write.mode(
+            "append").parquet(f"{table}/merged_files")
+    return read_bars_table(spark, table)
+
+
 def full_rebuild(feed: DataFrame) -> DataFrame:
     """What the merged table must equal: every key's newest-run row."""
     return newest_bars(feed)

@@ -48,13 +48,22 @@ class MissingColumns(RuntimeError):
     """A landed table lacks required columns."""
 
 
-def read_price_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The landed feed with the declared schema.
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, length and time of every data file of a table, none of which is opened."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select("path", "length", "modificationTime"))
+
+
+def read_price_feed(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame:
+    """The landed feed, or some of its files, with the declared schema.
 
     Required columns are checked against the file's own columns (ignoring
     case) before conforming, which would otherwise fill them with NULLs.
     """
-    raw = spark.read.parquet(path)
+    reader = spark.read
+    if files and not files[0].endswith(path.rstrip("/").rsplit("/", 1)[-1]):  # a folder, maybe with partition columns
+        reader = reader.option("basePath", path)
+    raw = reader.parquet(*(files or [path]))
     present = {c.lower() for c in raw.columns}
     missing = sorted(c for c in schemas.FEED_REQUIRED if c.lower() not in present)
     if missing:

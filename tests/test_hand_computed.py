@@ -58,11 +58,11 @@ def test_rows_that_land_late_in_a_merged_run_are_merged_too(spark, small_source,
     expected = upsert.full_rebuild(feed)
     assert first < merged.count() == expected.count()
     assert merged.select("ticker", "date", "close").exceptAll(expected.select("ticker", "date", "close")).isEmpty()
-    batches = spark.read.parquet(f"{table}/manifest").select("batch").distinct().count()
+    batches = spark.read.parquet(f"{table}/current").select("version").distinct().count()
     upsert.upsert_feed_runs(spark, feed, table)  # nothing new: nothing is written
-    assert spark.read.parquet(f"{table}/manifest").select("batch").distinct().count() == batches
+    assert spark.read.parquet(f"{table}/current").select("version").distinct().count() == batches
     # batches are numbered from the table itself, so a machine's clock plays no part
-    assert spark.read.parquet(f"{table}/manifest").agg(F.max("seq")).first()[0] == batches
+    assert spark.read.parquet(f"{table}/current").agg(F.max("version")).first()[0] == batches
 
 
 def test_refresh_history_serves_later_jobs(spark, small_source, scratch):
@@ -108,9 +108,9 @@ def test_provider_failures_keep_their_name_and_whole_message(spark, scratch):
     for _ in range(2):  # a second try of the same run lands nothing twice
         provider.ingest_history(listed, quotes, "2025-01-06", "2025-01-07", T(2025, 1, 7, 6), f"{root}/feed", f"{root}/errors", 2)
     assert [(r.ticker, r.Close, r.Dividends) for r in spark.read.parquet(f"{root}/feed").collect()] == [("OK", 1.0, 0.0)]
-    errors = {r.ticker: r for r in spark.read.parquet(f"{root}/errors").collect()}
+    errors = {r.ticker: r for r in provider.failures_table(spark, f"{root}/errors").collect()}
     assert {t: r.error_kind for t, r in errors.items()} == {"KEY": "KeyError", "NOCLOSE": "MissingPrices"}
-    assert len(errors["KEY"].message) > 900 and spark.read.parquet(f"{root}/errors").count() == 2
+    assert len(errors["KEY"].message) > 900 and len(errors) == 2
 
 
 def bar(ticker, day, close, fetched, dividends=0.0, splits=0.0):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe import jobs, schemas
+from marketframe.plans import upsert
 from marketframe.plans import warehouse as wh
 from marketframe.session import job_root
 from marketframe.sources import versions
@@ -89,3 +90,17 @@ def test_a_sorted_export_derives_its_windows_once(spark, source):
         # the only range shuffle, which samples its input, lies below the windows
         assert plan.count("rangepartitioning") == 1
         assert plan.index("Window") < plan.index("rangepartitioning")
+
+
+def test_upserts_read_only_new_files_and_merge_late_rows(spark, source, monkeypatch):
+    read = []
+    whole = upsert.read_price_feed
+    monkeypatch.setattr(upsert, "read_price_feed", lambda spark, path, files: read.append(len(files)) or whole(spark, path, files))
+    files = len(spark.read.parquet(f"{source}/price_feed.parquet").inputFiles())
+    assert jobs.upsert_feed_runs(spark, source).count() == 3
+    spark.createDataFrame([landed("BBB", 6, 9), landed("AAA", 7, 20), landed("AAA", 20, 21)], ROW).coalesce(1).write.mode(
+        "append").parquet(f"{source}/price_feed.parquet/run=1")  # a late row of the old run, a revised bar and a new one
+    rows = {(r.ticker, r.date.day): r.extracted_at.day for r in jobs.upsert_feed_runs(spark, source).collect()}
+    assert rows == {("AAA", 6): 9, ("AAA", 7): 20, ("AAA", 8): 9, ("AAA", 20): 21, ("BBB", 6): 9}
+    assert jobs.upsert_feed_runs(spark, source).count() == 5
+    assert read == [files, 1]
