@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe import schemas, session
-from marketframe.operators import adjusted, feed_history, quality
+from marketframe.operators import adjusted, bad_ticks, company_names, feed_history, quality
 from marketframe.operators.bar_history import bar_history as _history
 from marketframe.operators.bars import extract_raw_bars as _extract, lookback, trading_day
+from marketframe.operators.exponential import exponential_indicators as _exponential
 from marketframe.operators.indicators import compute_features as _features
-from marketframe.plans import dashboard, refresh, reports, upsert
+from marketframe.plans import dashboard, feature_store, refresh, reports, upsert
 from marketframe.plans import warehouse as wh
 from marketframe.sources import versions
 from marketframe.sources.exports import read_export, read_features_csv, write_features_csv, write_sorted
@@ -317,6 +318,39 @@ def adjust_price_basis(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def exponential_indicators(spark: SparkSession, source: str) -> DataFrame:
+    return _exponential(adjusted.adjust_price_basis(Pipeline(spark, source).bars()))
+
+
+def quarantine_bad_ticks(spark: SparkSession, source: str) -> DataFrame:
+    """Write the bars in two tables, the bad and the good ones; return the bad ones.
+
+    Below the folder of the newest version (``versions.current``), ``bad=false`` can be
+    read by ``compute_features`` in place of the landed bars.
+    """
+    root = _storage(spark, source, "quarantine_bad_ticks")
+    path = versions.new_folder(root)
+    bars = bad_ticks.mark_bad_ticks(adjusted.adjust_price_basis(Pipeline(spark, source).bars()))
+    bars.write.partitionBy("bad").parquet(path)
+    versions.commit(spark, root, {"bars": path})
+    return (spark.read.schema(bars.schema).parquet(path).where("bad")
+            .select("ticker", "date", "close", "expected_close", "deviation_pct"))
+
+
+def settle_company_names(spark: SparkSession, source: str) -> DataFrame:
+    """Write the bars with one company name per ticker; return what changed for each ticker.
+
+    ``compute_features`` can read the newest version (``versions.current``) in place of the
+    landed bars.
+    """
+    p = Pipeline(spark, source)
+    root = _storage(spark, source, "settle_company_names")
+    path = versions.new_folder(root)
+    company_names.settle_names(p.bars(), p.instruments).write.parquet(path)
+    versions.commit(spark, root, {"bars": path})
+    return company_names.name_changes(spark.read.parquet(path))
+
+
 def backtest_signals(spark: SparkSession, source: str) -> DataFrame:
     p = Pipeline(spark, source)
     return adjusted.backtest_signals(adjusted.adjust_price_basis(p.bars()), p.features())
@@ -476,6 +510,14 @@ def upsert_feed_runs(spark: SparkSession, source: str) -> DataFrame:
     return upsert.upsert_landed_files(spark, table_path(source, "price_feed"), table)
 
 
+def update_features(spark: SparkSession, source: str) -> DataFrame:
+    """Merge newly landed files into the stored bars, then bring the stored features up to them."""
+    p = Pipeline(spark, source)
+    root = _storage(spark, source, "update_features")
+    upsert.upsert_landed_files(spark, table_path(source, "price_feed"), f"{root}/bars")
+    return feature_store.update_features(spark, f"{root}/bars", f"{root}/features", p.instruments, session_now())
+
+
 def stream_latest_bars(spark: SparkSession, source: str) -> DataFrame:
     """Stream the landed feed into the current bars table; return the table."""
     root = _storage(spark, source, "stream_latest_bars")

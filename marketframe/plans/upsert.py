@@ -59,12 +59,14 @@ def _stored(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     return spark.read.schema(STORED).parquet(*paths)
 
 
+def read_months(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The bars in the given month folders."""
+    return spark.read.schema(BARS).parquet(*folders) if folders else spark.createDataFrame([], BARS)
+
+
 def read_bars_table(spark: SparkSession, table: str) -> DataFrame:
     """The merged bars: one row per (ticker, trading day) ever landed."""
-    stored = _stored(spark, list(versions.current(spark, table).values()))
-    if stored is None:
-        return spark.createDataFrame([], BARS)
-    return stored.select(*names(BARS))
+    return read_months(spark, list(versions.current(spark, table).values()))
 
 
 def merge_rows(spark: SparkSession, normalized: DataFrame, table: str,
