@@ -4,7 +4,8 @@ Every node of a page gets a density: its characters per tag, lowered the more of
 them stand in links.  The node whose children's densities add up to the most
 holds the article.  An article or main element around it is taken as a whole.
 The lowest density on the way up to the body is the threshold for neighbouring
-nodes that belong to it too, and a title beside it is kept.  Parts that name
+nodes that belong to it too.  A title beside it is kept, and so is plain prose if the page
+marks no article.  Parts that name
 themselves as menus, adverts, comments and the like are left out beforehand, unless
 they are wrapped around the article.
 """
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|object|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<svg(?=[\s/])(?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|object|title)(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)(?:>|\Z)"
     r"|<[/!?][^>]*+(?:>|\Z)", re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
@@ -41,6 +43,13 @@ BOILERPLATE_NAMES = frozenset(
     "complementary consent contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related reply replies search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
+#: Words that stand beside these in the id of such a part.  Other ids are mostly made from a heading's words.
+PLACE_NAMES = frozenset(
+    "area articles bar bottom box button buttons container content group inner left links list main outer page panel "
+    "posts right section site slot top wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Paragraphs outside an article element belong to the article if they have about this many characters outside links.
+PROSE = 50
 #: Names of a discussion, which can be longer than the article.
 DISCUSSION = frozenset("comment comments disqus replies reply".split())
 ARTICLE = frozenset("html body main article".split())
@@ -50,11 +59,12 @@ class Node:
     """An element with the counts that its density needs."""
 
     __slots__ = ("tag", "parent", "children", "out", "chars", "tags", "link_chars", "link_tags", "density",
-                 "suspect", "core", "holds")
+                 "suspect", "core", "holds", "paragraphs", "prose")
 
     def __init__(self, tag: str, parent: Node | None, out: bool = False, suspect: bool = False):
         self.tag, self.parent, self.out, self.suspect = tag, parent, out, suspect
         self.core, self.holds = 0, False
+        self.paragraphs = self.prose = 0
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -62,16 +72,18 @@ class Node:
 
 def boilerplate(tag: str, attributes: str, parent: Node) -> tuple[bool, bool]:
     """Whether an element is no part of the article, and whether it only looks so, as it may be wrapped around it."""
-    if tag in ARTICLE:
+    if tag in ARTICLE or tag in HEADINGS:
         return False, False
     if tag == "header":  # an article's own header holds its title
         while parent and parent.tag not in ("article", "main"):
             parent = parent.parent
         return parent is None, False
-    names = ["".join(filter(None, m.groups())).lower() for m in NAMES.finditer(attributes)]
+    found = [(m[1].lower(), "".join(filter(None, m.groups()[1:])).lower()) for m in NAMES.finditer(attributes)]
+    names = [name for _, name in found]
     sure = tag in BOILERPLATE_TAGS and tag != "form" or any(not DISCUSSION.isdisjoint(n.split()) for n in names)
-    words = (w for n in names for w in re.split(r"[^a-z]+", n))
-    return sure, not sure and (tag == "form" or not BOILERPLATE_NAMES.isdisjoint(words))
+    words = [(kind, set(re.findall("[a-z]+", name))) for kind, name in found]
+    return sure, not sure and (tag == "form" or any(
+        not BOILERPLATE_NAMES.isdisjoint(w) and (kind != "id" or w <= BOILERPLATE_NAMES | PLACE_NAMES) for kind, w in words))
 
 
 def without_boilerplate(nodes: list[Node]) -> list[Node]:
@@ -135,7 +147,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             if node and node.parent:
                 here = node.parent
             continue
-        ends = SIBLINGS.get(tag, set()) if tag in SIBLINGS else set() if tag in INLINE else {"p"}
+        ends = SIBLINGS.get(tag, set()) if tag in SIBLINGS else set() if tag in INLINE or "-" in tag else {"p"}
         node = here
         while ends and node and node.tag not in ends and node.tag not in ARTICLE and not (tag in SIBLINGS and node.tag in LISTS):
             node = node.parent
@@ -158,11 +170,15 @@ def measure(nodes: list[Node]) -> None:
         node.chars += sum(len(c.strip()) for c in node.children if isinstance(c, str))
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
+        elif node.tag == "p":
+            node.paragraphs, node.prose = node.paragraphs + 1, node.prose + node.chars - node.link_chars
         if node.parent:
             node.parent.chars += node.chars
             node.parent.tags += node.tags + 1
             node.parent.link_chars += node.link_chars
             node.parent.link_tags += node.link_tags
+            node.parent.paragraphs += node.paragraphs
+            node.parent.prose += node.prose
     page = nodes[0]
     linked_share = page.link_chars / max(page.chars, 1)
     for node in nodes:
@@ -184,13 +200,15 @@ def article_nodes(root: Node, nodes: list[Node]) -> set[int]:
     while path[-1].parent:
         path.append(path[-1].parent)
     # an article belongs together, however thin some of its parts are
-    whole = next((n for tag in ("article", "main") for n in reversed(path) if n.tag == tag), best)
+    whole = next((n for tag in ("article", "main") for n in reversed(path) if n.tag == tag), None)
     threshold = min((n.density for n in path if n.tag not in ("html", "body")), default=0.0)
-    chosen = {id(whole)}
+
+    def belongs(node: Node) -> bool:
+        prose = not whole and node.prose >= PROSE * max(node.paragraphs, 1) and node.link_chars * 5 <= node.chars
+        return node.density >= threshold > 0 or prose or node.tag == "h1" and node.chars > node.link_chars
+    chosen = {id(whole or best)}
     for parent in path[1:]:
-        chosen.update(id(c) for c in parent.children
-                      if isinstance(c, Node) and c not in path
-                      and (c.density >= threshold > 0 or c.tag == "h1" and c.chars > c.link_chars))
+        chosen.update(id(c) for c in parent.children if isinstance(c, Node) and c not in path and belongs(c))
     return chosen
 
 
@@ -212,7 +230,8 @@ def main_text(page: str | None) -> str:
                 lines[-1].append(item)
         else:
             inside = inside or id(item) in chosen
-            block = item.tag not in INLINE
+            # an empty element of the page's own, such as an icon, doesn't break a line
+            block = item.tag not in INLINE and (item.chars > 0 or "-" not in item.tag)
             if item.tag == "br":
                 lines[-1].append(" ")
             if block:
@@ -224,7 +243,7 @@ def main_text(page: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
-    """Add the main text of every whole page; it is empty where there is none."""
+    """Add the main text of every whole page in ``text_col``, which is replaced; it is empty where there is none."""
     def extract(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for column in parts:
             yield column.map(main_text, na_action=None).astype(object)

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from marketframe.llm import contamination, language_id, main_text, queries, repeated_passages, simhash
+from marketframe.llm import contamination, language_id, main_text, queries, repeated_passages, samples, simhash
 from marketframe.llm import source_mixing, token_counts, toxicity, url_rules, vector_search
 
 DOC = "doc_id long, text string, lang string, source string, anchors string, doc string"
@@ -156,8 +156,11 @@ def test_benchmark_items_are_found_by_containment(spark, texts, docs, no_docs):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
     assert found.count() == len(expected) and {(1000, 2), (1002, 1), (206, 6), (206, 7), (1000, 8), (1000, 9)} <= expected
     kept = contamination.drop_contaminated(docs.union(added), frame)
-    assert Counter(r["doc_id"] for r in kept.collect()) == Counter(
-        d for d, t in everything if d not in {x for x, _ in expected})
+    # an item shorter than a shingle doesn't make a document leaked
+    leaked = {d for d, i in expected if len(min(sets[i])) == 5}
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter(d for d, t in everything if d not in leaked)
+    common = spark.createDataFrame([(1, "a"), (2, "b c")], "item_id long, text string")
+    assert contamination.drop_contaminated(docs, common).count() == len(texts)
     assert kept.columns == docs.columns
     assert contamination.drop_contaminated(no_docs, frame).count() == 0
     assert contamination.drop_contaminated(docs, frame.limit(0)).count() == len(texts)
@@ -196,6 +199,27 @@ def test_sources_reach_their_weights_and_draws_repeat(spark, docs, no_docs):
     assert source_mixing.mix_sources(docs, {}).count() == 0
 
 
+def test_a_lone_document_is_copied_by_many_tasks(spark, monkeypatch):
+    many = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"),
+                                    F.when(F.col("id") > 0, "big").otherwise("lone").alias("source"))
+    mixed = source_mixing.mix_sources(many)
+    rows = sorted(mixed.collect())
+    assert abs(sum(r["source"] == "lone" for r in rows) - 3000) < 300 and len(set(rows)) == len(rows)
+    assert "REPARTITION_BY_COL" in mixed._jdf.queryExecution().executedPlan().toString().split("Union")[-1]
+    monkeypatch.setattr(source_mixing, "PIECES_AT_ONCE", 10 ** 6)  # all by one task
+    assert sorted(source_mixing.mix_sources(many).collect()) == rows
+
+
+def test_repeated_ids_count_once_in_samples(spark):
+    rows = [(1, "x", "en", f"t{i}") for i in range(3000)] + [(i, "x", "en", "t") for i in range(2, 400)] + [(None, "x", "en", "t"), (5, "x", None, "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string").repartition(5)
+    sample = samples.sample_ids(docs, "doc_id", "lang", 200)
+    assert sample.count() == sample.distinct().count() == 200
+    texts = samples.sampled_texts(docs, docs.where("doc_id < 9").select("doc_id"), "doc_id", "text")
+    assert sorted(r["doc_id"] for r in texts.collect()) == list(range(1, 9))
+    assert texts.where("doc_id = 1").collect() == samples.sampled_texts(docs.repartition(3), docs.select("doc_id"), "doc_id", "text").where("doc_id = 1").collect()
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(queries.URL_RULES, "host string, path string, verdict string")
     cases = {
@@ -269,6 +293,29 @@ def test_main_text_keeps_an_article_inside_a_wrapper_with_a_suspicious_name(star
     assert [t for t in main_text.main_text(page).split("\n") if "cookies" not in t] == [c * 300 for c in "abcd"]
 
 
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_main_text_keeps_what_only_looks_like_something_else(article):
+    dense = paragraphs(4, 300)
+    expected = [c * 300 for c in "abcd"]
+    for icon in ("<svg-icon name='x'></svg-icon>", "<select-box></select-box>", "<svg viewBox='0 0 1 1'/>", "<svg/>", "<title-bar></title-bar>"):
+        page = f"<body><{article}><p>Before {icon}after.</p>{dense}</{article}></body>"
+        assert main_text.main_text(page).split("\n") == ["Before after.", *expected], icon
+        assert main_text.main_text(f"<body>{icon}<{article}>{dense}</{article}></body>").split("\n") == expected, icon
+    titles = "".join(f"<h2 id='{i}'>{i}</h2>" for i in ("market-share", "search-engines", "comments"))
+    page = f"<body><{article}><div>{dense}{titles}</div><section id='related-work'>{paragraphs(2, 250)}</section></{article}></body>"
+    assert main_text.main_text(page).split("\n") == [*expected, "market-share", "search-engines", "comments", "a" * 250, "b" * 250]
+    for name in ("related-posts", "sidebar", "top-ad", "share_buttons"):
+        page = f"<body><{article}>{dense}<div id='{name}'>{paragraphs(1, 200)}</div></{article}></body>"
+        assert main_text.main_text(page).split("\n") == expected, name
+
+
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_main_text_keeps_thin_paragraphs_beside_the_densest_part(article):
+    page = (f"<body><{article}><div>{paragraphs(4, 600)}</div><div>{paragraphs(3, 60)}</div></{article}>"
+            f"<div><a href='/'>{'Other page ' * 9}</a></div><div>Example Ltd</div></body>")
+    assert main_text.main_text(page).split("\n") == [*(c * 600 for c in "abcd"), *(c * 60 for c in "abc")]
+
+
 def test_token_counts_match_the_tokenizer(texts, docs, spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names no folder of tokenizer files")
