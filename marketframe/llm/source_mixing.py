@@ -19,6 +19,8 @@ from marketframe.llm.steps import fresh, stored
 
 #: A rate above this is drawn as a sum of independent draws with smaller rates.
 PIECE_RATE = 8.0
+#: A task makes the copies of so many draws of a document; further ones are spread over other tasks.
+PIECES_AT_ONCE = 64
 #: Sources up to this number are broadcast with their rates; more are joined by a shuffle.
 BROADCAST_SOURCES = 100_000
 
@@ -60,26 +62,34 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, size:
 
     ``size`` is the wanted size of the result as a multiple of the input.  All
     columns of ``docs`` stay, and ``copy_col`` tells a document's repetitions
-    apart.  A null source is a source of its own.  Rows that repeat an id and
+    apart; a column of that name is replaced.  A null source is a source of its own.  Rows that repeat an id and
     text draw the same number.  An empty table gives an empty result.
     """
     rates = repetition_rates(docs, source_col, weights, size)
-    n_sources = rates.count()
+    n_sources, highest = rates.agg(F.count("*"), F.max("rate")).first()
     pieces = F.greatest(F.ceil(F.col("rate") / PIECE_RATE), F.lit(1))
     cumulative = F.udf(poisson_table, T.ArrayType(T.DoubleType()))
-    key, n_pieces, table, piece, times, order = fresh(
-        docs, "mix_source", "mix_pieces", "mix_table", "mix_piece", "mix_times", "mix_order")
+    key, n_pieces, table, part, piece, times, order = fresh(
+        docs, "mix_source", "mix_pieces", "mix_table", "mix_part", "mix_piece", "mix_times", "mix_order")
     rates = rates.select(F.col("source").alias(key), pieces.alias(n_pieces),
                          cumulative(F.col("rate") / pieces).alias(table))
-    if n_sources <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
-    drawn = docs.join(rates, docs[source_col].eqNullSafe(rates[key]))
+    few = F.col(n_pieces) <= PIECES_AT_ONCE
+
+    def matched(some: DataFrame) -> DataFrame:
+        return docs.join(F.broadcast(some) if n_sources <= BROADCAST_SOURCES else some, docs[source_col].eqNullSafe(some[key]))
+    drawn = matched(rates.where(few)).withColumn(part, F.lit(0))
+    if (highest or 0) > PIECE_RATE * PIECES_AT_ONCE:
+        parts = F.sequence(F.lit(0), F.ceil(F.col(n_pieces) / PIECES_AT_ONCE).cast("int") - 1)
+        many = matched(rates.where(~few)).withColumn(part, F.explode(parts))
+        drawn = drawn.unionByName(many.repartition(F.xxhash64(id_col, text_col, part)))
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != copy_col.lower()]
     identity = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     # 53 random bits as a number between 0 and 1
     uniform = F.shiftrightunsigned(F.xxhash64(identity, F.col(piece)), 11) / F.lit(float(1 << 53))
-    drawn = (drawn.withColumn(piece, F.explode(F.sequence(F.lit(1), F.col(n_pieces).cast("int"))))
+    first = F.col(part) * PIECES_AT_ONCE + 1
+    last = F.least(F.col(n_pieces).cast("int"), first + PIECES_AT_ONCE - 1)
+    drawn = (drawn.withColumn(piece, F.explode(F.sequence(first, last)))
              .withColumn(times, F.size(F.filter(F.col(table), lambda p: p <= uniform)))
              .where(F.col(times) > 0)
              .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))))
