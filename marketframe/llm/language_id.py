@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.samples import sample_ids
+from marketframe.llm.samples import sample_ids, sampled_texts
 
 BITS = 15
 LONGEST = 3
@@ -58,19 +58,19 @@ def fit(texts: list[str | None], langs: list[str], landmarks: int = 256,
 
 def learn_languages(docs: DataFrame, per_label: int = 300, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> tuple[list[str], np.ndarray] | None:
-    """Fit on up to ``per_label`` whole texts of every language; rows without a language take no part.
+    """Fit on up to ``per_label`` whole texts of every language; rows without a language take no part, repeated ids count once.
 
     Returns None if no row has a language.
     """
-    sample = sample_ids(docs, id_col, lang_col, per_label).select(id_col)
-    rows = (docs.where(F.col(lang_col).isNotNull()).select(id_col, text_col, lang_col)
-            .join(F.broadcast(sample), id_col, "left_semi").orderBy(lang_col, id_col, text_col).collect())
+    sample = sample_ids(docs, id_col, lang_col, per_label)
+    rows = (sampled_texts(docs.where(F.col(lang_col).isNotNull()), sample, id_col, text_col)
+            .join(F.broadcast(sample), id_col).select(id_col, text_col, lang_col).orderBy(lang_col, id_col).collect())
     return fit([r[1] for r in rows], [r[2] for r in rows]) if rows else None
 
 
 def predict_language(docs: DataFrame, model: tuple[list[str], np.ndarray] | None, text_col: str = "text",
                      result_col: str = "language") -> DataFrame:
-    """Add a struct of the language (``lang``) and its score from 0 to 1.
+    """Add a struct of the language (``lang``) and its score from 0 to 1 in ``result_col``, which is replaced.
 
     Null texts and texts without a letter are ``und`` with score 0, as is every
     text if the model is None.

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.samples import sample_ids
+from marketframe.llm.samples import sample_ids, sampled_texts
 from marketframe.llm.words import NOT_ALPHANUMERIC, blocks, mixed, span_hashes, word_spans
 
 BUCKETS = 1 << 20
@@ -95,11 +95,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000, id
     """Fit the model on a bounded sample of labelled rows.
 
     Up to ``per_label`` documents of label 0 and as many of label 1 are read,
-    with their whole texts.  Rows with other labels or none take no part.
+    with their whole texts; repeated ids count once.  Rows with other labels or none take no part.
     Returns the features with weight, their weights and the constant.
     """
     sample = sample_ids(labels.where(F.col(label_col).isin(0, 1)), id_col, label_col, per_label)
-    rows = (docs.select(id_col, text_col).join(F.broadcast(sample), id_col)
+    rows = (sampled_texts(docs, sample, id_col, text_col).join(F.broadcast(sample), id_col)
             .select(id_col, text_col, F.col(label_col).cast("int")).orderBy(id_col, text_col).collect())
     labelled = zip(example_features([r[1] for r in rows]), (r[2] for r in rows))
     weights, constant = fit([(at, values, label) for (at, values), label in labelled])
@@ -109,7 +109,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000, id
 
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], text_col: str = "text",
                    score_col: str = "score") -> DataFrame:
-    """Add each whole text's probability of label 1, from 0 to 1.
+    """Add each whole text's probability of label 1, from 0 to 1, in ``score_col``, which is replaced.
 
     Null and empty texts have no features and get the model's constant.
     """
