@@ -101,8 +101,13 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, shin
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8, shingle_words: int = 5,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text holds an item; all columns and other rows stay."""
-    found = stored(find_items(docs, items, containment, shingle_words, id_col, text_col)
+    """``docs`` without the rows whose text holds an item; all columns and other rows stay.
+
+    Items of fewer words than a shingle don't count: a document that says "yes" somewhere
+    has not leaked a benchmark.
+    """
+    long = items.where(F.size(words(F.col("text"))) >= shingle_words)
+    found = stored(find_items(docs, long, containment, shingle_words, id_col, text_col)
                    .select("text_key").distinct())
     key, bad = fresh(docs, "text_key", "bad_key")
     keyed = docs.withColumn(key, F.xxhash64(text_col))

@@ -14,7 +14,10 @@ def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, set from ``spark.checkpoint.dir`` if it isn't yet."""
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(spark) or tempfile.mkdtemp(prefix="corpus-checkpoints-"))
+        shared = checkpoint_root(spark)
+        if not shared and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="corpus-checkpoints-"))
     return context.getCheckpointDir()
 
 
