@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe import schemas, session
-from marketframe.operators import adjusted, bad_ticks, company_names, feed_history, quality
+from marketframe.operators import adjusted, bad_ticks, company_names, feed_history, markets, quality, regimes
 from marketframe.operators.bar_history import bar_history as _history
 from marketframe.operators.bars import extract_raw_bars as _extract, lookback, trading_day
 from marketframe.operators.exponential import exponential_indicators as _exponential
@@ -361,6 +361,25 @@ def market_risk(spark: SparkSession, source: str) -> DataFrame:
     return adjusted.market_risk(adjusted.adjust_price_basis(p.bars()), p.instruments)
 
 
+def country_index(spark: SparkSession, source: str) -> DataFrame:
+    p = Pipeline(spark, source)
+    return markets.country_index(_returns(p), p.instruments)
+
+
+def sector_peers(spark: SparkSession, source: str) -> DataFrame:
+    p = Pipeline(spark, source)
+    return markets.sector_peers(_returns(p), p.instruments)
+
+
+def volatility_regimes(spark: SparkSession, source: str) -> DataFrame:
+    return regimes.volatility_regimes(_returns(Pipeline(spark, source)))
+
+
+def _returns(p: Pipeline) -> DataFrame:
+    """Daily returns of all tickers on today's price basis."""
+    return markets.daily_returns(adjusted.adjust_price_basis(p.bars()))
+
+
 def export_features(spark: SparkSession, source: str) -> DataFrame:
     """Write the features as sorted CSV files in place of the last export; return what reads back.
 
@@ -395,6 +414,11 @@ def fetch_failures(spark: SparkSession, source: str) -> DataFrame:
                                        Pipeline(spark, source).feed)
 
 
+def trace_feed_rows(spark: SparkSession, source: str) -> DataFrame:
+    p = Pipeline(spark, source)
+    return feed_history.trace_feed_rows(p.feed, p.defaults.as_of)
+
+
 def ingest_summary(spark: SparkSession, source: str) -> DataFrame:
     p = Pipeline(spark, source)
     return feed_history.ingest_summary(p.feed, p.instruments)

@@ -28,12 +28,13 @@ def trading_day(date_text: Column | str = "Date") -> Column:
     return F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
 
 
-def normalized_feed(feed: DataFrame) -> DataFrame:
+def normalized_feed(feed: DataFrame, keep=()) -> DataFrame:
     """Normalise each landed row into bar columns plus its fetch ordering.
 
     Prices round half to even at four decimals and NaN becomes NULL; a NULL
     or NaN volume becomes 0 and the volume is truncated to a whole long.
     ``_vol_rank`` orders rows of one run by raw Volume, NULL and NaN lowest.
+    ``keep`` names further columns to carry along.
     """
     volume = nan_to_null("Volume")
     return feed.select(
@@ -50,6 +51,7 @@ def normalized_feed(feed: DataFrame) -> DataFrame:
         "extracted_at",
         F.struct(volume.isNotNull().alias("has"), F.coalesce(volume, F.lit(0.0)).alias("v"))
         .alias("_vol_rank"),
+        *keep,
     )
 
 

@@ -8,6 +8,8 @@ keyed by ticker is aggregated with partial (map-side) aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,6 +197,34 @@ def latest_good_load(audit: DataFrame) -> DataFrame:
             .select("run_id", "run_timestamp", "source_through", "rows_loaded"))
 
 
+def trace_feed_rows(feed: DataFrame, as_of: dt.date, days: int = 365) -> DataFrame:
+    """Per run and outcome, how many landed rows there are and of how many tickers.
+
+    Each row has the first outcome that applies: ``repeated`` (another row of its run stands
+    for it), ``superseded`` (a newer run holds its ticker and day), ``outside_lookback``,
+    ``first_bar`` (warm-up), ``no_return`` (a missing or zero close) or ``kept`` in the features.
+    Exact copies are counted before the shuffle, and all windows share one order.
+    """
+    rows = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
+    rows = normalized_feed(rows, keep=["copies"])
+    best_first = Window.partitionBy("ticker").orderBy("date", *winner_order())
+    same_day = F.lag("date").over(best_first).eqNullSafe(F.col("date")) & (F.row_number().over(best_first) > 1)
+    same_run = same_day & F.lag("extracted_at").over(best_first).eqNullSafe(F.col("extracted_at"))
+    inside = F.coalesce((F.col("date") >= F.date_sub(F.lit(as_of), days)) & (F.col("date") < F.lit(as_of)), F.lit(False))
+    rows = rows.withColumns({"same_day": same_day, "same_run": same_run})
+    rows = rows.withColumn("bar", ~F.col("same_day") & inside)
+    order = Window.partitionBy("ticker", "bar").orderBy("date")
+    rows = rows.withColumns({"at": F.row_number().over(order), "growth": F.try_divide("close", F.lag("close").over(order))})
+    outcome = (F.when(F.col("same_run"), "repeated").when(F.col("same_day"), "superseded").when(~F.col("bar"), "outside_lookback")
+               .when(F.col("at") == 1, "first_bar").when(F.col("growth").isNull(), "no_return").otherwise("kept"))
+    # of exact copies one has the row's outcome and the others are repeats
+    counts = F.array(F.struct(outcome.alias("outcome"), F.lit(1).cast("long").alias("rows")),
+                     F.struct(F.lit("repeated").alias("outcome"), (F.col("copies") - 1).alias("rows")))
+    parts = rows.select("extracted_at", "ticker", F.inline(counts)).where("rows > 0")
+    return (parts.groupBy("extracted_at", "outcome", "ticker").agg(F.sum("rows").alias("rows"))
+            .groupBy("extracted_at", "outcome").agg(F.sum("rows").alias("rows"), F.count("*").alias("tickers")))
+
+
 # --- oracle SQL (DuckDB) ---------------------------------------------------
 
 _KEYS = """
