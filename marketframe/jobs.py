@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe import schemas, session
-from marketframe.operators import adjusted, bad_ticks, company_names, feed_history, markets, quality, regimes
+from marketframe.operators import adjusted, bad_ticks, company_names, feed_history, forecasts, markets, quality, regimes
 from marketframe.operators.bar_history import bar_history as _history
 from marketframe.operators.bars import extract_raw_bars as _extract, lookback, trading_day
 from marketframe.operators.exponential import exponential_indicators as _exponential
@@ -30,7 +30,7 @@ from marketframe.plans import warehouse as wh
 from marketframe.sources import versions
 from marketframe.sources.exports import read_export, read_features_csv, write_features_csv, write_sorted
 from marketframe.sources.tables import load_source, table_path
-from marketframe.streaming import feed_stream
+from marketframe.streaming import feed_stream, silent_tickers
 
 
 @dataclass
@@ -371,6 +371,10 @@ def sector_peers(spark: SparkSession, source: str) -> DataFrame:
     return markets.sector_peers(_returns(p), p.instruments)
 
 
+def forecast_volatility(spark: SparkSession, source: str) -> DataFrame:
+    return forecasts.forecast_volatility(_returns(Pipeline(spark, source)))
+
+
 def volatility_regimes(spark: SparkSession, source: str) -> DataFrame:
     return regimes.volatility_regimes(_returns(Pipeline(spark, source)))
 
@@ -550,6 +554,13 @@ def stream_latest_bars(spark: SparkSession, source: str) -> DataFrame:
     return feed_stream.current_bars(spark, f"{root}/bars")
 
 
+def stream_silent_tickers(spark: SparkSession, source: str) -> DataFrame:
+    """Stream the landed feed into the alerts about silent tickers; return these."""
+    root = _storage(spark, source, "stream_silent_tickers")
+    silent_tickers.stream_silent_tickers(spark, table_path(source, "price_feed"), f"{root}/alerts", f"{root}/checkpoint")
+    return silent_tickers.current_alerts(spark, f"{root}/alerts")
+
+
 def stream_run_quality(spark: SparkSession, source: str) -> DataFrame:
     """Stream the landed feed into the quality log; return the per-run report."""
     root = _storage(spark, source, "run_quality")

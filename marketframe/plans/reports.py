@@ -290,12 +290,6 @@ SELECT m.country,
   min(l.volatility_21) AS min_volatility, max(l.volatility_21) AS max_volatility
 FROM latest l JOIN ticker_metadata m ON m.ticker = l.ticker GROUP BY m.country""")
 
-COUNTRY_RSI_ZONES_SQL = _sql("""
-SELECT m.country, p.rsi_zone, count(*) AS day_count
-FROM prices p JOIN ticker_metadata m ON m.ticker = p.ticker
-WHERE p.rsi_zone IS NOT NULL
-GROUP BY m.country, p.rsi_zone ORDER BY m.country, day_count DESC, p.rsi_zone""")
-
 MONTHLY_COUNTRY_RETURNS_SQL = _sql(f"""
 SELECT m.country, strftime(p.date, '%Y-%m') AS month,
   {sq.mean_half_away('p.daily_return_pct', 4, 4)} AS avg_daily_return

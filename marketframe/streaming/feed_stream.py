@@ -53,7 +53,8 @@ def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(stream_path(landing))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
+def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
+    """Start a query whose micro-batches go to ``handler``; with ``available_now`` wait until all landed files are done."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -72,7 +73,7 @@ def stream_latest_bars(spark: SparkSession, landing: str, table: str, checkpoint
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_rows(batch.sparkSession, normalized_feed(batch), table, batch=f"stream-{batch_id}")
 
-    return _run(feed_stream(spark, landing, max_files_per_trigger), merge, checkpoint,
+    return run_stream(feed_stream(spark, landing, max_files_per_trigger), merge, checkpoint,
                 available_now)
 
 
@@ -114,7 +115,7 @@ def stream_run_quality(spark: SparkSession, landing: str, log: str, checkpoint:
     def record(batch: DataFrame, batch_id: int) -> None:
         log_run_quality(batch, batch_id, log)
 
-    return _run(feed_stream(spark, landing, max_files_per_trigger), record, checkpoint,
+    return run_stream(feed_stream(spark, landing, max_files_per_trigger), record, checkpoint,
                 available_now)
 
 

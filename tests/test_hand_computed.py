@@ -44,6 +44,15 @@ def test_top_moves_keep_ties(spark):
     assert found == [("A", 2), ("A", 3), ("A", 6), ("B", 1)]
 
 
+def test_rsi_zones_are_counted_by_country(spark, metadata):
+    """Country X has 3 Neutral days and one each in two other zones; a ticker without a zone or country counts nowhere."""
+    zones = [("A", "Neutral-Low"), ("A", "Neutral-Low"), ("A", "Oversold"), ("A", "Neutral-High"), ("A", "Neutral-Low"), ("B", "Oversold"),
+             ("B", None)]
+    prices = spark.createDataFrame(zones, "ticker string, rsi_zone string")
+    assert [tuple(r) for r in reports.country_rsi_zones(prices, metadata).collect()] == [
+        ("X", "Neutral-Low", 3), ("X", "Neutral-High", 1), ("X", "Oversold", 1), ("Y", "Oversold", 1)]
+
+
 def test_histogram_refuses_bins_finer_than_returns(spark):
     with pytest.raises(ValueError):
         dashboard.return_histogram(spark.range(0), 0.00015)

@@ -42,7 +42,6 @@ CASES = {
     "volatility_ranking": (jobs.volatility_ranking, reports.VOLATILITY_RANKING_SQL),
     "country_returns": (jobs.country_returns, reports.COUNTRY_RETURNS_SQL),
     "country_volatility": (jobs.country_volatility, reports.COUNTRY_VOLATILITY_SQL),
-    "country_rsi_zones": (jobs.country_rsi_zones, reports.COUNTRY_RSI_ZONES_SQL),
     "monthly_country_returns": (jobs.monthly_country_returns,
                                 reports.MONTHLY_COUNTRY_RETURNS_SQL),
     "price_vs_average": (jobs.price_vs_average, reports.PRICE_VS_AVERAGE_SQL),
@@ -69,7 +68,7 @@ CASES = {
 }
 
 ORDERED = {"portfolio_snapshot", "best_performers", "worst_performers", "current_rsi",
-           "volatility_ranking", "country_rsi_zones", "monthly_country_returns",
+           "volatility_ranking", "monthly_country_returns",
            "signal_counts", "price_vs_average", "top_moves", "signal_change_points",
            "latest_signal_distribution", "signal_distribution", "rsi_zone_distribution",
            "preview_features", "ticker_trends"}
