@@ -24,7 +24,7 @@ from marketframe.operators import adjusted, bad_ticks, company_names, feed_histo
 from marketframe.operators.bar_history import bar_history as _history
 from marketframe.operators.bars import extract_raw_bars as _extract, lookback, trading_day
 from marketframe.operators.exponential import exponential_indicators as _exponential
-from marketframe.operators.indicators import compute_features as _features
+from marketframe.operators.indicators import add_indicators, compute_features as _features
 from marketframe.plans import dashboard, feature_store, refresh, reports, upsert
 from marketframe.plans import warehouse as wh
 from marketframe.sources import versions
@@ -352,8 +352,10 @@ def settle_company_names(spark: SparkSession, source: str) -> DataFrame:
 
 
 def backtest_signals(spark: SparkSession, source: str) -> DataFrame:
-    p = Pipeline(spark, source)
-    return adjusted.backtest_signals(adjusted.adjust_price_basis(p.bars()), p.features())
+    marked = add_indicators(Pipeline(spark, source).bars())
+    # days without a return have no features and thus no signal
+    signal = F.when(F.col("daily_return_pct").isNotNull(), F.col("signal"))
+    return adjusted.backtest_signals(adjusted.adjust_price_basis(marked.withColumn("signal", signal)))
 
 
 def market_risk(spark: SparkSession, source: str) -> DataFrame:

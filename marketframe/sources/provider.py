@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe import schemas
+from marketframe.operators.bars import combine_bars, normalize_columns
 from marketframe.sources import versions
+from marketframe.sources.exports import CSV_OPTIONS
+from marketframe.sources.tables import conform
 
 _OUT = ("kind string, ticker string, company_name string, Date string, Open double, "
         "High double, Low double, Close double, Volume double, Dividends double, "
@@ -139,6 +142,19 @@ def land_answers(answers: DataFrame, run: dt.datetime, landing: str, errors: str
         raise NoBars(f"no ticker delivered bars in the run of {run}")
 
 
+def land_history_files(spark: SparkSession, folders: list[str], run: dt.datetime, landing: str, errors: str) -> None:
+    """Land histories that a provider exported as CSV files, as one run.
+
+    A folder's files share one header, in the provider's own spelling and order; folders
+    may differ, and columns that one lacks are NULL.  Each row names its ticker and company.
+    Land a run again under the same ``run`` if it stopped: see ``land_answers``.
+    """
+    histories = [normalize_columns(spark.read.options(**CSV_OPTIONS).csv(folder)) for folder in folders]
+    bars = conform(combine_bars(*histories), schemas.FEED).drop("extracted_at")
+    none = F.lit(None).cast("string")
+    land_answers(bars.withColumns({"kind": F.lit("bar"), "error_kind": none, "message": none}), run, landing, errors)
+
+
 def run_outcome(spark: SparkSession, run: dt.datetime, landing: str, errors: str) -> DataFrame:
     """One row per ticker asked in a run: status, landed bars, missing closes and the failure."""
     missing = F.col("Close").isNull() | F.isnan("Close")

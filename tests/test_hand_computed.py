@@ -137,11 +137,10 @@ def test_prices_move_to_todays_basis(spark):
 
 def test_backtest_earns_the_day_after_the_signal(spark):
     closes = [(1, 10.0, "Buy"), (2, 20.0, "Buy"), (3, 10.0, "Hold"), (6, 40.0, "Buy"), (7, 60.0, None)]
-    bars = spark.createDataFrame([("A", D(2025, 1, d), c) for d, c, _ in closes] + [("B", D(2025, 1, 1), 5.0)],
-                                 "ticker string, date date, close double")
-    signals = spark.createDataFrame([("A", D(2025, 1, d), s) for d, _, s in closes], "ticker string, date date, signal string")
+    bars = spark.createDataFrame([("A", D(2025, 1, d), c, s) for d, c, s in closes] + [("B", D(2025, 1, 1), 5.0, None)],
+                                 "ticker string, date date, close double, signal string")
     # held on days 2, 3 and 7: growths 2, 0.5 and 1.5
-    assert [tuple(r) for r in adjusted.backtest_signals(bars, signals).collect()] == [("A", 4, 3, 2, 1.5, 6.0)]
+    assert [tuple(r) for r in adjusted.backtest_signals(bars).collect()] == [("A", 4, 3, 2, 1.5, 6.0)]
 
 
 def test_market_risk_of_a_ticker_that_doubles_its_market(spark):

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from marketframe.operators.bars import extract_raw_bars
-from marketframe.sources.provider import NoBars, failures_table, ingest_history, land_answers, run_outcome
+from marketframe.sources.provider import (NoBars, failures_table, ingest_history, land_answers, land_history_files,
+                                          run_outcome)
 from marketframe.sources.tables import read_price_feed
 from tests.helpers import universe
 
@@ -101,3 +102,21 @@ def test_an_answer_without_a_price_column_is_a_failure(spark, scratch):
     assert ingest_history(uni, without_close, "2025-01-06", "2025-01-10", RUN, *places, partitions=2) == (5, 1)
     bad = run_outcome(spark, RUN, *places).where("status = 'FAILED'").first()
     assert (bad.ticker, bad.error_kind) == ("BAD", "MissingPrices") and "Close" in bad.message
+
+
+def test_exported_histories_land_as_one_run(spark, scratch):
+    root = tempfile.mkdtemp(prefix="files-", dir=scratch)
+    # made-up exports of two providers, one without dividends and splits
+    spark.createDataFrame([("2025-01-06 00:00:00+05:30", 1.0, 2.0, 0.5, 1.5, 7, "A, \nplc", "AAA", 0.1, 2.0)],
+                          "Date string, Open double, High double, Low double, Close double, Volume long, Company_Name string, "
+                          "Ticker string, Dividends double, `Stock Splits` double").write.option("header", True).csv(f"{root}/one")
+    spark.createDataFrame([("BBB", "B", "2025-01-07 00:00:00+00:00", 3.0, 3.0, 3.0, None, 5.5)] * 2,
+                          "ticker string, `Company Name` string, date string, open double, high double, low double, close double, "
+                          "volume double").write.option("header", True).csv(f"{root}/two")
+    places = f"{root}/price_feed", f"{root}/fetch_errors"
+    for _ in range(2):
+        land_history_files(spark, [f"{root}/one", f"{root}/two"], RUN, *places)
+    rows = sorted(map(tuple, read_price_feed(spark, places[0]).collect()))
+    assert rows == [("AAA", "A, \nplc", "2025-01-06 00:00:00+05:30", 1.0, 2.0, 0.5, 1.5, 7.0, 0.1, 2.0, RUN),
+                    ("BBB", "B", "2025-01-07 00:00:00+00:00", 3.0, 3.0, 3.0, None, 5.5, None, None, RUN)]
+    assert extract_raw_bars(read_price_feed(spark, places[0]), "2025-01-08").count() == 2
