@@ -25,6 +25,7 @@ from marketframe.operators.bar_history import bar_history as _history
 from marketframe.operators.bars import extract_raw_bars as _extract, lookback, trading_day
 from marketframe.operators.exponential import exponential_indicators as _exponential
 from marketframe.operators.indicators import add_indicators, compute_features as _features
+from marketframe.operators.published import published_signals as _published
 from marketframe.plans import dashboard, feature_store, refresh, reports, upsert
 from marketframe.plans import warehouse as wh
 from marketframe.sources import versions
@@ -534,6 +535,10 @@ def bar_history(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def published_signals(spark: SparkSession, source: str) -> DataFrame:
+    return _published(_history(Pipeline(spark, source).feed))
+
+
 def upsert_feed_runs(spark: SparkSession, source: str) -> DataFrame:
     """Merge every landed file not merged yet into the stored bars table."""
     table = f"{_storage(spark, source, 'upsert_feed_runs')}/bars"

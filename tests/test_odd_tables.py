@@ -19,7 +19,7 @@ KEYS = {name: ["ticker"] for name in (
     "country_rsi_zones": ["country", "rsi_zone"], "monthly_country_returns": ["country", "month"],
     "signal_counts": ["ticker", "signal"], "extract_raw_bars": ["ticker", "date"],
     "upsert_feed_runs": ["ticker", "date"], "stream_latest_bars": ["ticker", "date"],
-    "update_features": ["ticker", "date"], "exponential_indicators": ["ticker", "date"],
+    "published_signals": ["ticker", "date"], "update_features": ["ticker", "date"], "exponential_indicators": ["ticker", "date"],
     "quarantine_bad_ticks": ["ticker", "date"], "settle_company_names": ["ticker"], "country_index": ["country", "date"],
     "sector_peers": ["ticker", "peer_rank"], "volatility_regimes": ["ticker", "from_date"], "forecast_volatility": ["ticker"],
     "trace_feed_rows": ["extracted_at", "outcome"], "stream_silent_tickers": ["ticker", "silent_since"],
@@ -29,7 +29,7 @@ KEYS = {name: ["ticker"] for name in (
     "stream_run_quality": ["extracted_at"], "refresh_lag": ["extracted_at"]}
 
 NAMES = [
-    "update_features", "exponential_indicators", "quarantine_bad_ticks", "settle_company_names", "country_index",
+    "published_signals", "update_features", "exponential_indicators", "quarantine_bad_ticks", "settle_company_names", "country_index",
     "sector_peers", "volatility_regimes", "forecast_volatility", "trace_feed_rows", "stream_silent_tickers",
     "bar_history", "refresh_lag", "refetch_plan", "adjust_price_basis", "backtest_signals", "market_risk", "export_features",
     "extract_raw_bars", "compute_features", "constraint_violations", "upsert_feed_runs",
