@@ -6,7 +6,9 @@ while the differing bits add up, and a pair is given up once they exceed the
 limit.  To spread the trie over tasks, the bits are cut into blocks.  With
 ``d`` differing bits allowed and ``d + 3`` blocks, at least three blocks agree in
 every linked pair, so each choice of three blocks gives a trie that starts with
-them, and only nodes below an equal start need to meet.
+them, and only nodes below an equal start need to meet.  A start with too many
+fingerprints below it is extended in the same way: the other bits are cut into
+``d + 1`` blocks, of which one more agrees.
 """
 
 from __future__ import annotations
@@ -21,11 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.components import connected_components
-from marketframe.llm.steps import fresh, stored
+from marketframe.llm.steps import fresh, stored, written
 
 SEED = 42
 #: Fingerprints that one task joins at a time, and node pairs that it walks at once.
 SHARD_ROWS = 50_000
+#: A start with more fingerprints than this below it is extended.
+GROUP_ROWS = 50_000
 FRONTIER = 1 << 20
 _AGREEING = 3
 
@@ -58,14 +62,11 @@ def fingerprints(text: Column, shingle_words: int) -> Column:
     return F.pandas_udf(compute, "long")(text)
 
 
-def bit_orders(max_bits: int) -> list[tuple[list[int], int]]:
-    """For every choice of agreeing blocks, the 64 bits with those first, and how many those are."""
-    blocks = [b.tolist() for b in np.array_split(np.arange(64), max_bits + _AGREEING)]
-    orders = []
-    for chosen in combinations(range(len(blocks)), _AGREEING):
-        start = [bit for i in chosen for bit in blocks[i]]
-        orders.append((start + [bit for bit in range(64) if bit not in start], len(start)))
-    return orders
+def longer_starts(start: int, max_bits: int, agreeing: int) -> list[int]:
+    """``start``, a mask of bits, with every choice of ``agreeing`` blocks of the other bits added."""
+    free = [bit for bit in range(64) if not start >> bit & 1]
+    blocks = [sum(1 << bit for bit in b.tolist()) for b in np.array_split(np.array(free), max_bits + agreeing)]
+    return [start | sum(chosen) for chosen in combinations(blocks, agreeing)]
 
 
 def reorder(values: np.ndarray, order: list[int]) -> np.ndarray:
@@ -143,33 +144,61 @@ def trie_components(trie: np.ndarray, values: np.ndarray, starts: np.ndarray, ma
     return labels
 
 
+def trie_starts(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each fingerprint with the starts (``agreed``, masks of bits) under which it meets others.
+
+    Any two fingerprints within ``max_bits`` of each other agree in a start that both
+    have.  No more than ``GROUP_ROWS`` agree in one, or 2 to the power of ``max_bits``.
+    """
+    def signed(masks: list[int]) -> list[int]:
+        return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+    first = signed(longer_starts(0, max_bits, _AGREEING))
+    rows = prints.select("fingerprint", F.explode(F.array(*map(F.lit, first))).alias("agreed"))
+    fitting = []
+    while True:
+        rows = rows.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("agreed")))
+        large = written(rows.groupBy("agreed", "bits").agg(F.count("*").alias("n"))
+                        .where((F.col("n") > GROUP_ROWS) & (F.bit_count("agreed") < 64 - max_bits)).drop("n"))
+        if large.isEmpty():
+            break
+        fitting.append(rows.join(large, ["agreed", "bits"], "left_anti").select("fingerprint", "agreed"))
+        # there are only so many masks, however many starts are too large
+        steps = [(m, signed(longer_starts(m % (1 << 64), max_bits, 1))) for m, in large.select("agreed").distinct().collect()]
+        longer = prints.sparkSession.createDataFrame(steps, "agreed long, longer array<long>")
+        rows = written(rows.join(large, ["agreed", "bits"], "left_semi").join(longer, "agreed")
+                       .select("fingerprint", F.explode("longer").alias("agreed")).distinct())
+    rows = rows.select("fingerprint", "agreed")
+    for more in fitting:
+        rows = rows.union(more)
+    return rows.distinct() if fitting else rows
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (u, v) that connect all fingerprints within ``max_bits`` of each other, as stars.
 
     ``prints`` has distinct values in column ``fingerprint``.  A group of near
     fingerprints gives one link for each member, not one for each pair.
     """
-    orders = bit_orders(max_bits)
-    shards = prints.count() * len(orders) // SHARD_ROWS + 1
-    masks = [sum(1 << bit for bit in order[:start]) for order, start in orders]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keyed = prints.select("fingerprint", F.posexplode(F.array(*[
-        F.pmod(F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))), F.lit(shards)).cast("int")
-        for i, m in enumerate(signed)])).alias("choice", "shard"))
+    met = trie_starts(prints, max_bits)
+    shards = met.count() // SHARD_ROWS + 1
+    shard = F.pmod(F.xxhash64("agreed", F.col("fingerprint").bitwiseAND(F.col("agreed"))), F.lit(shards)).cast("int")
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("choice")
-        choice, values = rows["choice"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
-        cuts = np.searchsorted(choice, np.arange(1, len(orders)))
-        turned = np.concatenate([reorder(v, order) for v, (order, _) in zip(np.split(values, cuts), orders)])
-        rank = np.lexsort((turned, choice))
-        starts = np.array([start for _, start in orders])[choice]
-        labels = trie_components(choice, turned[rank], starts, max_bits)
+        masks, trie = np.unique(rows["agreed"].to_numpy(), return_inverse=True)
+        values = rows["fingerprint"].to_numpy().view(np.uint64)
+        turned = np.empty_like(values)
+        for i, mask in enumerate(masks.tolist()):
+            order = sorted(range(64), key=lambda bit: not mask >> bit & 1)
+            turned[trie == i] = reorder(values[trie == i], order)
+        rank = np.lexsort((turned, trie))
+        starts = np.bitwise_count(masks.view(np.uint64)).astype(np.int64)[trie]
+        labels = trie_components(trie[rank], turned[rank], starts[rank], max_bits)
         values = values[rank].view(np.int64)
         linked = labels != np.arange(len(labels))
         return pd.DataFrame({"u": values[linked], "v": values[labels[linked]]}).drop_duplicates()
 
-    return keyed.groupBy("shard").applyInPandas(join, "u long, v long")
+    return met.withColumn("shard", shard).groupBy("shard").applyInPandas(join, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id",

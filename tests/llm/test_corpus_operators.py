@@ -133,6 +133,35 @@ def test_simhash_groups_match_brute_force(texts, docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_a_dense_family_of_fingerprints_is_spread_over_many_groups(spark, monkeypatch, texts, docs, no_docs):
+    rng = random.Random(12)
+    family = {0}
+    while len(family) < 3000:  # all within four bits of zero, so many agree in any three of six blocks
+        family.add(sum({1 << rng.randrange(64) for _ in range(rng.randint(1, 4))}))
+    prints = spark.createDataFrame([(v - (1 << 64) if v >> 63 else v,) for v in family], "fingerprint long")
+    once = {frozenset(r) for r in simhash.link_fingerprints(prints, 3).collect()}
+    monkeypatch.setattr(simhash, "GROUP_ROWS", 100)
+    starts = simhash.trie_starts(prints, 3).withColumn("bits", F.expr("fingerprint & agreed"))
+    assert starts.groupBy("agreed", "bits").count().agg(F.max("count")).first()[0] <= 100
+    spread = {frozenset(r) for r in simhash.link_fingerprints(prints, 3).collect()}
+
+    def classes(links):
+        root = {}
+
+        def find(x):
+            while root.setdefault(x, x) != x:
+                x = root[x]
+            return x
+
+        for a, b in links:
+            root[find(a)] = find(b)
+        return {frozenset(y for y in root if find(y) == x) for x in root if find(x) == x}
+
+    assert classes(once) == classes(spread) and len(once) > 1000
+    monkeypatch.setattr(simhash, "GROUP_ROWS", 20)
+    test_simhash_groups_match_brute_force(texts, docs, no_docs)
+
+
 def test_benchmark_items_are_found_by_containment(spark, texts, docs, no_docs):
     rng = random.Random(9)
     long_item, short_item = sentence(rng, 50).split(), sentence(rng, 16).split()
