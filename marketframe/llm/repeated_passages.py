@@ -24,10 +24,11 @@ from marketframe.llm.steps import fresh, written
 from marketframe.llm.words import blocks, mixed, span_hashes, word_spans
 
 ANCHOR_WORDS = 5
-#: Documents for each shard of the index.
-SHARD_DOCS = 2000
-#: An anchor with more contexts than this, about as many as a shard has in all, is spread over the shards.
+#: Contexts in each shard of the index.
+SHARD_CONTEXTS = 50_000
+#: An anchor with more contexts than this is spread over the shards.
 ANCHOR_CONTEXTS = 50_000
+_NO_ID = (1 << 63) - 1
 _PIECE = 1 << 22
 _AT = (1 << 24) - 1
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -221,22 +222,28 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     of their texts; rows that repeat both are judged as one document.  Null texts
     stay null.  Texts that repeat as a whole become empty, and their rows stay.
     """
-    doc, key, wanted_doc, anchors, common, found_doc, hits, new = fresh(
-        docs, "repeat_doc", "repeat_key", "wanted_doc", "anchors", "common", "found_doc", "found", "repeat_result")
-    keyed = docs.withColumns({doc: F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)),
-                              key: F.xxhash64(text_col)})
-    shards = docs.count() // SHARD_DOCS + 1
+    doc, key, spot, wanted_spot, anchors, common, found_spot, hits, new = fresh(
+        docs, "repeat_doc", "repeat_key", "repeat_spot", "wanted_spot", "anchors", "common", "found_spot", "found",
+        "repeat_result")
 
-    marks = written(keyed.select(F.col(doc).alias("doc"), F.col(text_col).alias("text"))
+    def meeting(doc_col: str, key_col: str):
+        """What joins go by: the id, or the text's hash, as rows without an id may be many."""
+        return F.when(F.col(doc_col) == _NO_ID, F.col(key_col)).otherwise(F.col(doc_col))
+
+    keyed = docs.withColumns({doc: F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)),
+                              key: F.xxhash64(text_col)}).withColumn(spot, meeting(doc, key))
+
+    marks = written(keyed.select(F.col(spot).alias("doc"), F.col(text_col).alias("text"))
                     .mapInPandas(lambda parts: anchors_of(parts, window), "doc long, anchor long"))
     # written first, so that the join deals out both sides and Spark can split a very common anchor
     repeated = written(marks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-                       .select("anchor", (F.col("n") > ANCHOR_CONTEXTS).alias("common")))
-    wanted = (marks.join(repeated, "anchor").groupBy(F.col("doc").alias(wanted_doc))
+                       .select("anchor", "n", (F.col("n") > ANCHOR_CONTEXTS).alias("common")))
+    shards = (repeated.agg(F.sum("n")).first()[0] or 0) // SHARD_CONTEXTS + 1
+    wanted = (marks.join(repeated.drop("n"), "anchor").groupBy(F.col("doc").alias(wanted_spot))
               .agg(F.collect_set("anchor").alias(anchors), F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias(common)))
 
     # both joins of the texts deal them out alike, so that Spark shuffles them once
-    near = keyed.join(wanted.hint("shuffle_hash"), F.col(doc) == F.col(wanted_doc), "left")
+    near = keyed.join(wanted.hint("shuffle_hash"), F.col(spot) == F.col(wanted_spot), "left")
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     contexts = near.select(F.col(doc).alias("doc"), F.col(key).alias("text_key"), F.col(text_col).alias("text"),
                            F.col(anchors).alias("anchors"), F.col(common).alias("common"),
@@ -245,7 +252,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
         "shard int, doc long, text_key long, start int, count int, words binary, flags long")
     found = contexts.groupBy("shard").applyInPandas(
         lambda rows: repeats_in_shard(rows, window), "doc long, text_key long, start int, flags long")
-    found = found.groupBy(F.col("doc").alias(found_doc)).agg(
+    found = found.groupBy(meeting("doc", "text_key").alias(found_spot)).agg(
         F.collect_list(F.struct("text_key", "start", "flags")).alias(hits))
 
     def rebuild(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -256,7 +263,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
 
     mine = F.filter(hits, lambda f: f["text_key"] == F.col(key))
     made = F.pandas_udf(rebuild, "text string, words long, removed long")(F.col(text_col), mine)
-    joined = keyed.join(found.hint("shuffle_hash"), F.col(doc) == F.col(found_doc), "left").withColumn(new, made)
+    joined = keyed.join(found.hint("shuffle_hash"), F.col(spot) == F.col(found_spot), "left").withColumn(new, made)
     kept = [F.col(new)["text"].alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns
             if c.lower() not in (words_col.lower(), removed_col.lower())]
     return joined.select(*kept, F.col(new)["words"].alias(words_col), F.col(new)["removed"].alias(removed_col))

@@ -94,9 +94,19 @@ def test_a_very_common_anchor_is_spread_over_the_shards(monkeypatch, texts, docs
     told = sent[sent["words"].notna()].groupby("shard").size()
     assert len(told) == 8 and told.max() < 0.25 * told.sum()
     monkeypatch.setattr(repeated_passages, "ANCHOR_CONTEXTS", 2)
+    monkeypatch.setattr(repeated_passages, "SHARD_CONTEXTS", 20)
     test_repeated_passages_match_brute_force(texts, docs, no_docs)
 
 
+def test_passages_of_texts_without_ids_are_found(spark):
+    rng = random.Random(7)
+    passage = sentence(rng, 30)
+    rows = [(None, f"{sentence(rng, 25)} before{i} {passage} {i}") for i in range(50)] + [(3, passage), (None, None)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(r["n_removed"] for r in found) == {30: 50, 0: 2}
+    assert [r["text"] for r in found if r["doc_id"] == 3] == [passage]
+
+
 def reference_fingerprint(text, n=3):
     w = (text or "").encode().lower().split()
     runs = [b" ".join(w[i:i + n]) for i in range(max(len(w) - n + 1, 1))] if w else []
