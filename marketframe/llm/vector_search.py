@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-QUERY_BLOCK = 4096
+QUERY_BLOCK = 16384
 CANDIDATE_BLOCK = 16384
 #: Segments at each resolution, coarse to fine.
 LEVELS = (4, 16)
