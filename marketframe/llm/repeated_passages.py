@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.fm_index import FmIndex
@@ -222,16 +222,16 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     of their texts; rows that repeat both are judged as one document.  Null texts
     stay null.  Texts that repeat as a whole become empty, and their rows stay.
     """
-    doc, key, spot, wanted_spot, anchors, common, found_spot, hits, new = fresh(
-        docs, "repeat_doc", "repeat_key", "repeat_spot", "wanted_spot", "anchors", "common", "found_spot", "found",
+    key, spot, wanted_spot, anchors, common, found_spot, hits, new = fresh(
+        docs, "repeat_key", "repeat_spot", "wanted_spot", "anchors", "common", "found_spot", "found",
         "repeat_result")
 
-    def meeting(doc_col: str, key_col: str):
+    def meeting(doc_id: Column, text_key: Column) -> Column:
         """What joins go by: the id, or the text's hash, as rows without an id may be many."""
-        return F.when(F.col(doc_col) == _NO_ID, F.col(key_col)).otherwise(F.col(doc_col))
+        return F.when(doc_id == _NO_ID, text_key).otherwise(doc_id)
 
-    keyed = docs.withColumns({doc: F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)),
-                              key: F.xxhash64(text_col)}).withColumn(spot, meeting(doc, key))
+    doc = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))
+    keyed = docs.withColumns({key: F.xxhash64(text_col), spot: meeting(doc, F.xxhash64(text_col))})
 
     marks = written(keyed.select(F.col(spot).alias("doc"), F.col(text_col).alias("text"))
                     .mapInPandas(lambda parts: anchors_of(parts, window), "doc long, anchor long"))
@@ -245,14 +245,14 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     # both joins of the texts deal them out alike, so that Spark shuffles them once
     near = keyed.join(wanted.hint("shuffle_hash"), F.col(spot) == F.col(wanted_spot), "left")
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    contexts = near.select(F.col(doc).alias("doc"), F.col(key).alias("text_key"), F.col(text_col).alias("text"),
+    contexts = near.select(doc.alias("doc"), F.col(key).alias("text_key"), F.col(text_col).alias("text"),
                            F.col(anchors).alias("anchors"), F.col(common).alias("common"),
                            F.struct(F.lit(0), *others).alias("rest")).mapInPandas(
         lambda parts: contexts_of(parts, window, shards),
         "shard int, doc long, text_key long, start int, count int, words binary, flags long")
     found = contexts.groupBy("shard").applyInPandas(
         lambda rows: repeats_in_shard(rows, window), "doc long, text_key long, start int, flags long")
-    found = found.groupBy(meeting("doc", "text_key").alias(found_spot)).agg(
+    found = found.groupBy(meeting(F.col("doc"), F.col("text_key")).alias(found_spot)).agg(
         F.collect_list(F.struct("text_key", "start", "flags")).alias(hits))
 
     def rebuild(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
