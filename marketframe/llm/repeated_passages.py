@@ -238,7 +238,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     # written first, so that the join deals out both sides and Spark can split a very common anchor
     repeated = written(marks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
                        .select("anchor", "n", (F.col("n") > ANCHOR_CONTEXTS).alias("common")))
-    shards = (repeated.agg(F.sum("n")).first()[0] or 0) // SHARD_CONTEXTS + 1
+    # a context that is cut into windows counts once for each of them
+    sent = F.sum(F.col("n") * F.when(F.col("common"), window - ANCHOR_WORDS + 1).otherwise(1))
+    shards = (repeated.agg(sent).first()[0] or 0) // SHARD_CONTEXTS + 1
     wanted = (marks.join(repeated.drop("n"), "anchor").groupBy(F.col("doc").alias(wanted_spot))
               .agg(F.collect_set("anchor").alias(anchors), F.collect_set(F.when(F.col("common"), F.col("anchor"))).alias(common)))
 
