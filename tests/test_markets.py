@@ -96,3 +96,13 @@ def test_traced_rows_add_up(spark, small_source):
     totals = {r[0]: r[1] for r in jobs.trace_feed_rows(spark, small_source).groupBy("outcome").sum("rows").collect()}
     assert sum(totals.values()) == load_source(spark, small_source, "price_feed").count()
     assert totals["kept"] == jobs.Pipeline(spark, small_source).features().count()
+
+
+def test_no_tile_holds_a_whole_large_sector(spark, monkeypatch):
+    monkeypatch.setattr(markets, "BLOCK_TICKERS", 5)
+    tickers = [f"T{i:02d}" for i in range(60)]
+    tiles = markets.sector_tiles(spark.createDataFrame([(t, DAYS[0], 0.1) for t in tickers], RETURNS), listed(spark, [(t, "X", "S") for t in tickers]))
+    held = [{r.ticker for r in rows} for _, rows in tiles.toPandas().groupby(["first", "second"]).apply(
+        lambda tile: list(tile.itertuples()), include_groups=False).items()]
+    assert max(map(len, held)) < 30
+    assert all(any({a, b} <= tile for tile in held) for a in tickers for b in tickers)
