@@ -3,8 +3,10 @@
 import datetime as dt
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from marketframe.operators import published
 from marketframe.operators.bar_history import bar_history
 from marketframe.operators.bars import newest_bars
 from marketframe.operators.indicators import compute_features
@@ -31,3 +33,13 @@ def test_signals_are_those_of_the_first_run_that_held_the_day(spark):
     found = {(r.ticker, r.date): tuple(r)[2:] for r in published_signals(bar_history(feed)).collect()}
     assert found == {k: (*v, now.get(k)) for k, v in want.items()}
     assert any(v[1] != v[2] for v in found.values())
+
+
+def test_a_series_is_derived_once_and_not_for_every_run(monkeypatch):
+    derived, signals = [], published.signals
+    monkeypatch.setattr(published, "signals", lambda closes: derived.append(len(closes)) or signals(closes))
+    days = weekdays(60)
+    found = published._replay(pd.DataFrame({"ticker": "AAA", "date": days, "close": [float(i + 1) for i in range(60)],
+                                            "valid_from": pd.to_datetime(days)}))
+    assert derived == [60]
+    assert list(found["published_signal"]) == ["Insufficient Data"] * 19 + ["Buy"] * 40 == list(found["current_signal"])
