@@ -66,13 +66,16 @@ def update_features(spark: SparkSession, bars_table: str, store: str, universe:
     known = {part[5:]: folder for part, folder in parts.items() if part.startswith("bars/")}
     months = [m for m in bars if bars[m] != known.get(m)]
     if months:
-        before = read_months(spark, [known[m] for m in months if m in known])
+        # every bar of a month that the store has never seen is new; only the others are compared
+        fresh, seen = [m for m in months if m not in known], [m for m in months if m in known]
         folder = versions.new_folder(store)
-        read_months(spark, [bars[m] for m in months]).subtract(before).write.parquet(f"{folder}/changed")
-        changed = spark.read.schema(schemas.BARS).parquet(f"{folder}/changed")
+        (read_months(spark, [bars[m] for m in seen]).subtract(read_months(spark, [known[m] for m in seen]))
+         .write.parquet(f"{folder}/changed"))
+        revised = spark.read.schema(schemas.BARS).parquet(f"{folder}/changed")
+        changed = revised.unionByName(read_months(spark, [bars[m] for m in fresh]))
         _first_bars(spark, parts, changed).write.parquet(f"{folder}/first")
         first = spark.read.parquet(f"{folder}/first")
-        _derive(spark, bars, changed, first, run_ts).write.parquet(f"{folder}/derived")
+        _derive(spark, bars, fresh, revised, changed, first, run_ts).write.parquet(f"{folder}/derived")
         derived = spark.read.parquet(f"{folder}/derived")
         touched = [r[0] for r in derived.select(_month("date")).distinct().collect()]
         kept = _stored(spark, parts, touched).join(derived.select("ticker", "date"), ["ticker", "date"], "left_anti")
@@ -86,8 +89,12 @@ def update_features(spark: SparkSession, bars_table: str, store: str, universe:
     return read_features(spark, store, universe)
 
 
-def _derive(spark: SparkSession, bars: dict[str, str], changed: DataFrame, first: DataFrame, run_ts) -> DataFrame:
-    """The rows that depend on changed bars, those without a return included."""
+def _derive(spark: SparkSession, bars: dict[str, str], fresh: list[str], revised: DataFrame, changed: DataFrame,
+            first: DataFrame, run_ts) -> DataFrame:
+    """The rows that depend on changed bars, those without a return included.
+
+    Changed bars are all those of the ``fresh`` months and the ``revised`` ones of the others.
+    """
     since = changed.groupBy("ticker").agg(F.min("date").alias("since"))
     start = since.agg(F.date_format(F.add_months(F.min("since"), -NEAR_MONTHS), "yyyy-MM")).first()[0] or ""
     near = read_months(spark, [f for m, f in bars.items() if m >= start])
@@ -97,9 +104,12 @@ def _derive(spark: SparkSession, bars: dict[str, str], changed: DataFrame, first
     held = near.join(since, "ticker").groupBy("ticker").agg(F.count_if(F.col("date") < F.col("since")).alias("held"))
     whole = asked.join(held, "ticker", "left").where(
         (F.col("first_date") < F.lit(f"{start}-01").cast("date")) & (F.col("replaced") | (F.coalesce("held", F.lit(0)) < REACH)))
-    rows = near.unionByName(older.join(whole.select("ticker"), "ticker", "left_semi")) if start else near
-    marks = changed.select("ticker", "date", F.lit(True).alias("changed"))
-    rows = rows.join(marks, ["ticker", "date"], "left").join(asked.drop("since"), "ticker")
+    rows = read_months(spark, [f for m, f in bars.items() if m >= start and m not in fresh])
+    if start:
+        rows = rows.unionByName(older.join(whole.select("ticker"), "ticker", "left_semi"))
+    marks = revised.select("ticker", "date", F.lit(True).alias("changed"))
+    added = read_months(spark, [bars[m] for m in fresh]).withColumn("changed", F.lit(True))
+    rows = rows.join(marks, ["ticker", "date"], "left").unionByName(added).join(asked.drop("since"), "ticker")
     reach = Window.partitionBy("ticker").orderBy("date").rowsBetween(-REACH, 0)
     rows = add_indicators(rows.withColumn("dirty", F.col("replaced") | F.coalesce(F.max("changed").over(reach), F.lit(False))))
     cumulative = half_even(F.lit(100.0) * (F.try_divide("close", "first_close") - F.lit(1.0)), 4)

@@ -81,3 +81,14 @@ def test_a_stopped_update_is_done_again(spark, scratch, walks, monkeypatch):
     assert feature_store.update_features(spark, *places, listed, RUN).count() == 59
     later = feature_store.update_features(spark, *places, listed, RUN + dt.timedelta(days=1))
     assert {r.transformed_at for r in later.collect()} == {RUN}  # nothing changed, nothing derived
+
+
+def test_only_bars_of_known_months_are_compared(spark, scratch):
+    root = tempfile.mkdtemp(prefix="months-", dir=scratch)
+    compared = []
+    for rows in ([bar("AAA", d, 5.0) for d in DAYS[:30]], [bar("AAA", DAYS[3], 6.0, 1)] + [bar("AAA", d, 7.0, 1) for d in DAYS[50:60]]):
+        upsert.merge_rows(spark, normalized_feed(feed_rows(spark, rows)), f"{root}/bars")
+        feature_store.update_features(spark, f"{root}/bars", f"{root}/features", universe(spark, []), RUN)
+        folder = versions.current(spark, f"{root}/features")["first"].rsplit("/", 1)[0]
+        compared.append([r.date for r in spark.read.parquet(f"{folder}/changed").collect()])
+    assert compared == [[], [DAYS[3]]]
