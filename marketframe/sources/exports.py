@@ -9,6 +9,12 @@ NULL as an empty field.
 
 from __future__ import annotations
 
+import os
+import re
+from itertools import groupby
+from operator import itemgetter
+
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,11 +48,18 @@ def write_bars_by_ticker(bars: DataFrame, path: str, fmt: str = "csv",
     folders (skipped when ``clustered``: the input already holds each
     ticker in one partition, as a sorted export does); within a folder rows
     are in date order.
+
+    New CSV folders on a local or mounted file system are written by
+    ``_write_local_folders``, as Spark's writer is slow at many of them there.
     """
     keyed = bars.withColumn("ticker_key", ticker_folder_key())
     if not clustered:
         keyed = keyed.repartition("ticker_key")
     out = keyed.sortWithinPartitions("ticker_key", "date")
+    folder = local_path(bars.sparkSession, path) if fmt == "csv" and mode == "errorifexists" else None
+    if folder:
+        _write_local_folders(out, folder, "ticker_key")
+        return
     writer = out.write.mode(mode).partitionBy("ticker_key")
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
@@ -54,6 +67,54 @@ def write_bars_by_ticker(bars: DataFrame, path: str, fmt: str = "csv",
         writer.parquet(path)
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the machine's own file system knows it; None if it is on another one."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+#: How Spark names the folder of NULL, and the characters that it escapes in folder names.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+
+
+def _write_local_folders(rows: DataFrame, root: str, key: str) -> None:
+    """Write ``rows``, sorted by ``key`` within partitions, as Spark's CSV writer would with ``partitionBy(key)``.
+
+    Without its native library, Hadoop starts a ``chmod`` process for every folder and
+    file that it makes on a local file system.  With a folder per key that takes far
+    longer than the rows do, so here the tasks make the folders and files themselves.
+    Spark still formats the lines.  ``_SUCCESS`` appears once all files are complete.
+    """
+    spark = rows.sparkSession
+    columns = [c for c in rows.columns if c != key]
+    header = spark.range(1).select(F.to_csv(F.struct(*[F.lit(c).alias(c) for c in columns]), CSV_OPTIONS)).first()[0]
+
+    def write(batches):
+        task = TaskContext.get()
+        name = f"part-{task.partitionId():05d}.csv"
+        lines = (line for batch in batches for line in zip(*(column.to_pylist() for column in batch.columns)))
+        for value, group in groupby(lines, itemgetter(0)):
+            value = NULL_FOLDER if value is None else re.sub(ESCAPED, lambda c: f"%{ord(c[0]):02X}", value)
+            folder = f"{root}/{key}={value}"
+            os.makedirs(folder, exist_ok=True)
+            # readers skip hidden files, so a stopped attempt leaves nothing that they see
+            unfinished = f"{folder}/.{name}.{task.taskAttemptId()}"
+            with open(unfinished, "wb") as file:
+                file.write(f"{header}\n".encode())
+                file.writelines(line + b"\n" for _, line in group)
+            os.replace(unfinished, f"{folder}/{name}")
+        yield from ()
+
+    os.makedirs(root)
+    # an empty key shares the folder of NULL
+    value = F.nullif(F.col(key), F.lit("")).alias(key)
+    line = F.to_csv(F.struct(*columns), CSV_OPTIONS).cast("binary").alias("line")
+    rows.select(value, line).mapInArrow(write, "done boolean").collect()
+    open(f"{root}/_SUCCESS", "x").close()
+
+
 #: Rows in a CSV file at most, as one task reads a whole file.
 CSV_FILE_ROWS = 1_000_000
 

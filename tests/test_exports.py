@@ -41,6 +41,39 @@ def test_per_ticker_folders(spark, scratch):
     assert sorted(r.ticker for r in back.collect()) == ["AB.Q", "AB.Q", "CD"] + ["LB"] * 6
 
 
+def test_ticker_folders_equal_those_of_sparks_writer(spark, scratch):
+    # made-up tickers with characters that folder names escape
+    tickers = ["^GS/PC", "EUR=X", "A B", "B%41", "[x]{y}", "a\\b", "'\"#*?:", "A.B", "A_B", "", None]
+    bars = spark.createDataFrame([(t, *ROWS[i % len(ROWS)][1:]) for i, t in enumerate(tickers * 2)], schemas.BARS)
+    path = tempfile.mkdtemp(prefix="own-", dir=scratch)
+    write_bars_by_ticker(bars, f"{path}/new")
+    write_bars_by_ticker(bars, f"{path}/spark", mode="append")
+
+    def content(root):
+        """The lines of every folder; rows of the same day may stand in any order."""
+        found = {}
+        for folder in os.listdir(root):
+            if folder.startswith("ticker_key="):
+                files = [f"{root}/{folder}/{f}" for f in os.listdir(f"{root}/{folder}") if f.startswith("part-")]
+                found[folder] = sorted(line for f in files for line in open(f, "rb").read().split(b"\n"))
+        return found
+
+    assert content(f"{path}/new") == content(f"{path}/spark")
+    assert os.path.exists(f"{path}/new/_SUCCESS")
+
+
+def test_new_ticker_folders_hold_one_file_each(spark, scratch):
+    """Hadoop would add a checksum file to each, and may start a process for every file that it makes."""
+    bars = spark.range(300).selectExpr("concat('T', id) AS ticker", "'Some Co' AS company_name", "date'2025-01-06' AS date")
+    path = tempfile.mkdtemp(prefix="many-", dir=scratch) + "/by_ticker"
+    write_bars_by_ticker(bars, path)
+    folders = [d for d in os.listdir(path) if d.startswith("ticker_key=")]
+    assert len(folders) == 300
+    assert all(os.listdir(f"{path}/{d}")[0].endswith(".csv") and len(os.listdir(f"{path}/{d}")) == 1 for d in folders)
+    with pytest.raises(FileExistsError):
+        write_bars_by_ticker(bars, path)
+
+
 def test_missing_required_column_is_fatal(spark, scratch):
     bars = spark.createDataFrame(ROWS, schemas.BARS).drop("close")
     path = tempfile.mkdtemp(prefix="bad-", dir=scratch) + "/bars"
