@@ -188,3 +188,12 @@ def test_bar_warnings_agree_with_the_separate_checks(spark, small_source):
     assert got["invalid_closes"] == sum(r.invalid_rows for r in quality.invalid_closes(dup).collect())
     assert got["null_columns"] == quality.null_profile(dup).where("warning").count()
     assert got["duplicate_keys"] == 3
+
+
+
+def test_only_whole_iso_days_are_trading_days(spark):
+    # made-up texts that a cast alone would take for a day
+    texts = ["2025-1-07", "2025-01-7", "2025-01-1T", "2025-01-1 ", "12025-1-01", "2025-02-29", "2025-01", "", None]
+    good = ["2025-01-07 00:00:00+05:30", "2024-02-29"]
+    rows = spark.createDataFrame([(t,) for t in texts + good], "t string").select("t", trading_day("t")).collect()
+    assert {t: day for t, day in rows if day is not None} == {good[0]: dt.date(2025, 1, 7), good[1]: dt.date(2024, 2, 29)}

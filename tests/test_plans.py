@@ -43,3 +43,8 @@ def test_universe_lookup_is_broadcast(spark, small_source):
 def test_lookback_reaches_the_parquet_scan(spark, small_source):
     plan = _plan(jobs.Pipeline(spark, small_source).bars())
     assert "GreaterThanOrEqual(Date," in plan and "LessThan(Date," in plan
+
+
+
+def test_days_are_read_without_a_date_pattern(spark, small_source):
+    assert "gettimestamp" not in _plan(jobs.Pipeline(spark, small_source).bars()).lower()
