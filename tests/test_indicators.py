@@ -190,6 +190,11 @@ def test_bar_warnings_agree_with_the_separate_checks(spark, small_source):
     assert got["duplicate_keys"] == 3
 
 
+def test_means_of_prices_whose_total_exceeds_a_long(spark):
+    closes = [2e13 + i for i in range(60)]
+    row = add_indicators(bars_frame(spark, "BIG", closes)).orderBy("date").collect()[-1]
+    assert (row.ma_7, row.ma_21, row.ma_50) == pytest.approx((2e13 + 56, 2e13 + 49, 2e13 + 34.5), abs=0.01, rel=0)
+
 
 def test_only_whole_iso_days_are_trading_days(spark):
     # made-up texts that a cast alone would take for a day

@@ -45,6 +45,11 @@ def test_lookback_reaches_the_parquet_scan(spark, small_source):
     assert "GreaterThanOrEqual(Date," in plan and "LessThan(Date," in plan
 
 
+def test_no_window_goes_over_the_long_means_again_for_every_row(spark, small_source):
+    plan = _plan(add_indicators(newest_bars(load_source(spark, small_source, "price_feed"))))
+    # a sliding frame of n rows costs n steps a row; running sums cost one
+    assert "RowFrame, -20," in plan and "RowFrame, -49," not in plan
+
 
 def test_days_are_read_without_a_date_pattern(spark, small_source):
     assert "gettimestamp" not in _plan(jobs.Pipeline(spark, small_source).bars()).lower()
