@@ -51,7 +51,7 @@ def extract_stage(feed: DataFrame, universe: DataFrame, exports: str, as_of=None
                   days: int = 365, fmt: str = "parquet") -> tuple[str, DataFrame]:
     """Check the landed feed, write the combined and per-ticker bar exports,
     record which universe tickers delivered bars in the newest run (failing
-    when none did) and return the combined export's path with that summary."""
+    when none did) and return the combined export's path with that stored summary."""
     quality.require_input(feed, schemas.FEED_REQUIRED, "price_feed")
     path = f"{exports}/bars"
     write_sorted(extract_raw_bars(feed, as_of, days, by_range=True), path, fmt)
@@ -59,8 +59,9 @@ def extract_stage(feed: DataFrame, universe: DataFrame, exports: str, as_of=None
     # derived once, and the export is already clustered by ticker
     stored = read_export(feed.sparkSession, path, schemas.BARS, schemas.BARS_REQUIRED, fmt)
     write_bars_by_ticker(stored, f"{exports}/bars_by_ticker", fmt="csv", clustered=True)
-    summary = ingest_summary(feed, universe)
-    summary.write.mode("errorifexists").parquet(f"{exports}/ingest_summary")
+    delivered = ingest_summary(feed, universe)
+    delivered.write.mode("errorifexists").parquet(f"{exports}/ingest_summary")
+    summary = feed.sparkSession.read.schema(delivered.schema).parquet(f"{exports}/ingest_summary")
     require_some_success(summary)
     return path, summary
 

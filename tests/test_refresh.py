@@ -83,3 +83,11 @@ def test_landed_file_missing_a_column_is_an_audited_extract_failure(spark, scrat
     assert "Close" in row.notes
     check = jobs.input_check(spark, source).first()
     assert check.missing_columns == ["Close"] and check.fatal
+
+
+def test_the_feed_is_summarised_once(spark, scratch, inputs):
+    feed, uni = inputs
+    exports = tempfile.mkdtemp(prefix="ex-", dir=scratch)
+    _, summary = refresh.extract_stage(feed, uni, exports)
+    assert all("/ingest_summary/" in file for file in summary.inputFiles())
+    assert sorted(summary.collect()) == sorted(refresh.ingest_summary(feed, uni).collect())
