@@ -131,14 +131,23 @@ def country_scorecard(prices: DataFrame, metadata: DataFrame) -> DataFrame:
         F.count_if(F.col("signal") == SELL).alias("sell_tickers"))
 
 
-def dashboard_datasets(prices: DataFrame, metadata: DataFrame) -> dict[str, DataFrame]:
-    """Every dataset of the three pages, by name."""
+#: What the datasets about latest rows need of them.
+LATEST_COLUMNS = ("ticker", "date", "close", "cumulative_return_pct", "volatility_21", "rsi_14", "rsi_zone", "signal")
+
+
+def dashboard_datasets(prices: DataFrame, metadata: DataFrame, latest: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every dataset of the three pages, by name.
+
+    ``latest`` may hold each ticker's latest row, stored.  Datasets about these rows
+    alone then read it instead of the whole history.
+    """
+    latest = prices if latest is None else latest
     return {
         # overview page
-        "portfolio_kpis": portfolio_kpis(prices),
-        "latest_signal_distribution": reports.latest_signal_distribution(prices),
-        "current_rsi": reports.current_rsi(prices, metadata),
-        "portfolio_snapshot": reports.portfolio_snapshot(prices, metadata),
+        "portfolio_kpis": portfolio_kpis(latest),
+        "latest_signal_distribution": reports.latest_signal_distribution(latest),
+        "current_rsi": reports.current_rsi(latest, metadata),
+        "portfolio_snapshot": reports.portfolio_snapshot(latest, metadata),
         "signal_distribution": reports.signal_distribution(prices),
         # per-stock page
         "ticker_kpis": ticker_kpis(prices),
@@ -146,13 +155,13 @@ def dashboard_datasets(prices: DataFrame, metadata: DataFrame) -> dict[str, Data
         "return_histogram": return_histogram(prices),
         "feature_summary": reports.feature_summary(prices),
         # cross-market page
-        "market_leaders": market_leaders(prices, metadata),
-        "country_returns": reports.country_returns(prices, metadata),
-        "country_volatility": reports.country_volatility(prices, metadata),
+        "market_leaders": market_leaders(latest, metadata),
+        "country_returns": reports.country_returns(latest, metadata),
+        "country_volatility": reports.country_volatility(latest, metadata),
         "monthly_country_returns": reports.monthly_country_returns(prices, metadata),
         "country_rsi_zones": reports.country_rsi_zones(prices, metadata),
         "price_vs_average": reports.price_vs_average(prices, metadata),
-        "country_scorecard": country_scorecard(prices, metadata),
+        "country_scorecard": country_scorecard(latest, metadata),
     }
 
 
@@ -163,11 +172,15 @@ def publish_dashboard_datasets(prices: DataFrame, metadata: DataFrame, location:
 
     Pass the stored tables: each dataset then scans only the fact columns it
     needs from files sorted by (ticker, date), which is cheaper than caching
-    all 25 columns of a large fact table.
+    all 25 columns of a large fact table.  The latest row of each ticker, which
+    half of the datasets are about, is looked up once and kept in ``latest_rows``.
     """
     spark = prices.sparkSession
+    rows = latest_per_ticker(prices.select(*LATEST_COLUMNS))
+    rows.write.mode(mode).parquet(f"{location}/latest_rows")
+    latest = spark.read.schema(rows.schema).parquet(f"{location}/latest_rows")
     out = []
-    for name, df in dashboard_datasets(prices, metadata).items():
+    for name, df in dashboard_datasets(prices, metadata, latest).items():
         obs = Observation(f"publish_{name}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(
             f"{location}/{name}")
