@@ -101,20 +101,33 @@ def _pct_half_even(part: int, whole: int) -> float:
     return q / 100
 
 
+def by_days(rows: DataFrame, *sums) -> DataFrame:
+    """``sums`` for every 64 days of a ticker, with ``_surplus``: rows beyond the first of each (ticker, date).
+
+    Each day sets its bit in a long, so that the days are counted without a group for each of them.
+    """
+    day = F.unix_date("date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day.bitwiseAND(F.lit(63)))
+    # rows without a date share one key
+    keys = F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(1))
+    return rows.groupBy("ticker", F.shiftright(day, 6).alias("_days")).agg(
+        (F.count(F.lit(1)) - keys).alias("_surplus"), *sums)
+
+
 def bar_warnings(bars: DataFrame, threshold: float = 5.0) -> dict[str, int]:
     """The warning-level checks on bars in one pass: bars with a close of
     zero or below, columns over ``threshold`` percent NULL, and surplus rows
-    of repeated (ticker, date) keys.  Per-key partial counts first, so the
+    of repeated (ticker, date) keys.  Partial counts per ticker first, so the
     final single row only sums them."""
     cols = list(bars.columns)
-    per_key = bars.groupBy("ticker", "date").agg(
-        F.count(F.lit(1)).alias("_n"),
+    per_ticker = by_days(
+        bars, F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("close") <= 0).alias("_bad"),
         *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_null{i}") for i, c in enumerate(cols)])
-    row = per_key.agg(
+    row = per_ticker.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum("_bad"), F.lit(0)).alias("invalid"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("surplus"),
+        F.coalesce(F.sum("_surplus"), F.lit(0)).alias("surplus"),
         *[F.coalesce(F.sum(f"_null{i}"), F.lit(0)).alias(f"null{i}")
           for i in range(len(cols))]).first()
     rows = row["rows"]
